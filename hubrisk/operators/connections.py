@@ -26,6 +26,7 @@ def pair_legs(
     high_min: float | None = None,
     inbound: Mapping[str, str] | None = None,
     outbound: Mapping[str, str] | None = None,
+    outbound_legs: DataFrame | None = None,
 ) -> DataFrame:
     """Every pair (inbound a, outbound b) of operated silver legs of one carrier.
 
@@ -35,6 +36,7 @@ def pair_legs(
     both flight numbers, a's actual arrival, b's scheduled departure and the
     gap ``janela_conexao_min``, plus ``inbound``/``outbound`` extra columns given
     as ``{output name: silver column}``. Repeated legs multiply pairs.
+    Outbound legs come from ``outbound_legs`` when given, else from ``legs``.
     """
     low = rules.min_gap if low_min is None else low_min
     high = rules.max_gap if high_min is None else high_min
@@ -48,7 +50,8 @@ def pair_legs(
         epoch_seconds("dt_chegada_real").alias(_T_IN),
         *[F.col(src).alias(dst) for dst, src in inbound.items()],
     )
-    dep = departures(flown, rules.hub).filter(F.col("cd_icao_empresa").isNotNull()).select(
+    out_flown = flown if outbound_legs is None else operated(outbound_legs, rules.status)
+    dep = departures(out_flown, rules.hub).filter(F.col("cd_icao_empresa").isNotNull()).select(
         "cd_icao_empresa",
         F.col("nr_voo").alias("nr_voo_partida"),
         "dt_partida_prevista",
@@ -83,9 +86,10 @@ def fact_connections(
     rules: R.ConnectionRules = DEFAULT_RULES,
     inbound: Mapping[str, str] | None = None,
     outbound: Mapping[str, str] | None = None,
+    outbound_legs: DataFrame | None = None,
 ) -> DataFrame:
     """The connection fact: graded pairs in the fact's seven columns (plus any extras)."""
-    return grade(pair_legs(legs, rules, inbound=inbound, outbound=outbound), rules)
+    return grade(pair_legs(legs, rules, inbound=inbound, outbound=outbound, outbound_legs=outbound_legs), rules)
 
 
 def too_tight_pairs(legs: DataFrame, rules: R.ConnectionRules = DEFAULT_RULES) -> DataFrame:
