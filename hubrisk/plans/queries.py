@@ -271,3 +271,112 @@ def dim_airports_register(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_carriers_register(spark: SparkSession, root: str) -> DataFrame:
     return Q.carriers_with_register(T.silver_legs(spark, root), T.carrier_register(spark, root))
+
+
+# --- route network ----------------------------------------------------------
+
+
+def route_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected parts of the operated route network, to spot airports cut off from the hub."""
+    from hubrisk.operators.graph import connected_components, operated_edges
+
+    return connected_components(operated_edges(T.extract_lines(spark, root)), RULES.hub)
+
+
+def airport_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Airports ranked by a damped random walk over operated line counts."""
+    from hubrisk.operators.graph import operated_edges, rank_airports
+
+    return rank_airports(operated_edges(T.extract_lines(spark, root)))
+
+
+def hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest operated legs from the hub to each reachable airport."""
+    from hubrisk.operators.graph import hops_from, operated_edges
+
+    return hops_from(operated_edges(T.extract_lines(spark, root)), RULES.hub)
+
+
+def earliest_arrival_from_hub(spark: SparkSession, root: str, start: str = "2025-01-15 06:00:00") -> DataFrame:
+    """Earliest reachable arrival per airport leaving the hub at ``start``, with 30-minute connections."""
+    from hubrisk.operators.graph import earliest_arrivals, usable_legs
+
+    return earliest_arrivals(usable_legs(T.extract_lines(spark, root)), start, RULES.hub, RULES.min_gap)
+
+
+# --- approximate answers ----------------------------------------------------
+
+
+def approx_distinct_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct flight numbers per carrier at the hub."""
+    from hubrisk.operators.sketches import approx_distinct
+
+    out = approx_distinct(T.silver_legs(spark, root), "cd_icao_empresa", "nr_voo", 0.01)
+    return out.select("cd_icao_empresa", F.col("n_aprox").alias("n_voos_aprox"))
+
+
+def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile arrival delay into the hub per carrier."""
+    from hubrisk.operators.sketches import approx_quantiles
+
+    legs = T.silver_legs(spark, root).filter(
+        (F.col("nm_situacao_voo") == RULES.status) & (F.col("cd_icao_destino") == RULES.hub)
+    )
+    return approx_quantiles(legs, "cd_icao_empresa", "vl_atraso_chegada_min", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """10th percentile and median connection gap per carrier."""
+    from hubrisk.operators.sketches import approx_quantiles
+
+    return approx_quantiles(T.connections(spark, root, RULES), "cd_icao_empresa", "janela_conexao_min",
+                            {"p10": 0.1, "p50": 0.5})
+
+
+def sample_connections(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A repeatable one-percent Bernoulli sample of connections."""
+    from hubrisk.operators.sketches import bernoulli_sample
+
+    return bernoulli_sample(T.connections(spark, root, RULES), 0.01, seed)
+
+
+def heavy_hitter_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Hub routes carrying at least two percent of hub lines."""
+    from hubrisk.operators.sketches import heavy_hitters
+
+    return heavy_hitters(T.silver_legs(spark, root), ["cd_icao_origem", "cd_icao_destino"], 0.02)
+
+
+# --- models -----------------------------------------------------------------
+
+
+def predict_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares arrival delay by carrier and scheduled hour, fitted on January-March, applied to April."""
+    from hubrisk.operators.models import predict_arrival_delay as predict
+
+    return predict(T.silver_legs(spark, root), "2025-04-01", RULES.hub)
+
+
+def predict_connection_miss(spark: SparkSession, root: str) -> DataFrame:
+    """Each connection's chance of being missed, from a logistic model over realized outcomes."""
+    from hubrisk.operators.models import connection_miss_scores
+
+    legs = T.silver_legs(spark, root)
+    split_at = "2025-04-01"
+    history = (
+        legs.filter(
+            (F.col("cd_icao_destino") == RULES.hub)
+            & (F.col("dt_chegada_prevista") < F.lit(split_at).cast("timestamp_ntz"))
+        )
+        .groupBy("cd_icao_empresa", F.col("nr_voo").alias("nr_voo_chegada"))
+        .agg(F.avg("vl_atraso_chegada_min").alias("atraso_medio_hist"))
+    )
+    fact = fact_connections(legs, RULES, outbound={"dt_partida_real_saida": "dt_partida_real"})
+    return connection_miss_scores(fact, history, split_at, RULES.min_gap)
+
+
+def cluster_airport_delay_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Origin airports grouped by their hourly arrival-delay profile into the hub."""
+    from hubrisk.operators.models import cluster_delay_profiles
+
+    return cluster_delay_profiles(T.silver_legs(spark, root), 4, 7, RULES.hub)
