@@ -122,6 +122,7 @@ def read_months(
     default_encoding: str = "UTF-8",
     sep: str = ";",
     with_file: bool = True,
+    required: Iterable[str] = R.RAW_COLUMNS,
 ) -> DataFrame:
     """Read the files of the given (year, month) periods from a landing folder as one frame.
 
@@ -137,7 +138,7 @@ def read_months(
         charset = encodings.get(path.rsplit("/", 1)[-1], default_encoding)
         by_charset.setdefault(charset, []).append(path)
     frames = [
-        read_extract(spark, group, sep=sep, encoding=charset, with_file=with_file)
+        read_extract(spark, group, sep=sep, encoding=charset, with_file=with_file, required=required)
         for charset, group in by_charset.items()
     ]
     first = frames[0].columns
