@@ -35,16 +35,28 @@ def write_layer(
     never publishes a partial set of rows, and a rerun replaces what is there.
     """
     by = [c for c in partition_if_present if c in df.columns]
+    if by:
+        df = rebalanced(df, by)
     writer = df.write.mode("overwrite").option("compression", compression)
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(path)
 
 
+def rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Group rows of each output partition into few tasks before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a partition value that
+    holds many rows across tasks and merge small ones, so a partitioned write
+    produces few files per value without one task taking a hot value whole.
+    """
+    return df.hint("rebalance", *by)
+
+
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], compression: str = "snappy") -> None:
     """Replace only the partitions present in ``df``; other partitions keep their files."""
     (
-        df.write.mode("overwrite")
+        rebalanced(df, by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
         .partitionBy(*by)
@@ -91,6 +103,8 @@ def publish_table(
     spark = df.sparkSession
     full = f"{schema}.{name}"
     by = [c for c in partition_if_present if c in df.columns]
+    if by:
+        df = rebalanced(df, by)
     writer = df.write.mode("overwrite").format("parquet").option("path", path).option("compression", compression)
     if by:
         writer = writer.partitionBy(*by)
