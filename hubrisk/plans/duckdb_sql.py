@@ -463,3 +463,63 @@ SELECT id_arquivo, {_ALL_FIELDS},
 FROM flags
 WHERE {' OR '.join(_LINE_RULES)}
 """
+
+ALL_LINES = "SELECT * FROM vra_voos"
+
+LINE_CODES_AND_TIMES = (
+    "SELECT id_arquivo, sigla_icao_empresa, numero_voo, sigla_icao_origem, sigla_icao_destino, partida_prevista, "
+    "partida_real, chegada_prevista, chegada_real, situacao_voo FROM vra_voos"
+)
+
+HUB_LINES = f"SELECT * FROM vra_voos WHERE {HUB_FILTER}"
+
+OPERATED_LEGS = f"SELECT {SILVER_COLUMNS} FROM ({SILVER_LEGS}) WHERE nm_situacao_voo = 'REALIZADO'"
+
+LEGS_BY_DIRECTION = f"""
+SELECT {SILVER_COLUMNS}, 'chegada' AS sentido FROM ({SILVER_LEGS}) WHERE cd_icao_destino = 'SBGR'
+UNION ALL
+SELECT {SILVER_COLUMNS}, 'partida' FROM ({SILVER_LEGS}) WHERE cd_icao_origem = 'SBGR'
+"""
+
+CONNECTION_PAIRS = (
+    "SELECT cd_icao_empresa, nr_voo_chegada, nr_voo_partida, dt_chegada_real, dt_partida_prevista, "
+    f"janela_conexao_min FROM ({PAIRS})"
+)
+
+CONNECTIONS_PER_RISK = f"SELECT desc_status_risco, count(*) AS n FROM ({FACT_CONNECTIONS}) GROUP BY ALL"
+
+CARRIER_CODES = f"SELECT DISTINCT cd_icao_empresa FROM ({SILVER_LEGS})"
+
+DEPARTURE_DATES = f"SELECT DISTINCT CAST(dt_partida_prevista AS DATE) AS sk_data FROM ({SILVER_LEGS})"
+
+AIRPORT_CODES = f"""
+SELECT cd_icao_origem AS cd_icao FROM ({SILVER_LEGS})
+UNION
+SELECT cd_icao_destino FROM ({SILVER_LEGS})
+"""
+
+TEN_TIGHTEST = f"""
+SELECT janela_conexao_min, cd_icao_empresa, nr_voo_chegada, nr_voo_partida, desc_status_risco
+FROM ({FACT_CONNECTIONS})
+ORDER BY janela_conexao_min NULLS FIRST, cd_icao_empresa NULLS FIRST, nr_voo_chegada NULLS FIRST,
+         nr_voo_partida NULLS FIRST
+LIMIT 10
+"""
+
+PARSED_TIMES = f"""
+SELECT partida_prevista, partida_real, chegada_prevista, chegada_real,
+       {_parse('partida_prevista')} AS dt_partida_prevista, {_parse('partida_real')} AS dt_partida_real,
+       {_parse('chegada_prevista')} AS dt_chegada_prevista, {_parse('chegada_real')} AS dt_chegada_real
+FROM vra_voos
+"""
+
+LINE_ARRIVAL_DELAY = f"""
+SELECT id_arquivo, sigla_icao_empresa, numero_voo,
+       (epoch({_parse('chegada_real')}) - epoch({_parse('chegada_prevista')})) / 60 AS vl_atraso_chegada_min
+FROM vra_voos
+"""
+
+CONNECTION_GAPS = (
+    "SELECT cd_icao_empresa, nr_voo_chegada, nr_voo_partida, janela_conexao_min, desc_status_risco "
+    f"FROM ({FACT_CONNECTIONS})"
+)
