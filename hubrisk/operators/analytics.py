@@ -68,21 +68,16 @@ def nearest_onward(pairs: DataFrame, inbound_id: str = "_inbound_id") -> DataFra
     )
 
 
-def top_per_group(df: DataFrame, group: str, order, k: int, salt_buckets: int = 64, rank_col: str = "rank") -> DataFrame:
+def top_per_group(df: DataFrame, group: str, order, k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under ``order`` (ascending, NULLs first), numbered 1..k.
 
-    Two rounds keep a hot group from landing whole in one task: first the top
-    ``k`` of each (group, salt) slice, where the salt spreads a group's rows
-    over ``salt_buckets`` slices, then the top ``k`` among those few candidates.
+    Spark plans a rank filter over a window as a group limit: every task keeps
+    only its own first ``k`` rows per group before the shuffle, so a hot
+    group sends ``k`` rows per task, not its raw rows, to the final window.
     """
     ordering = [F.col(c).asc_nulls_first() for c in order]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
-    salted = df.withColumn("_salt", salt)
-    first = salted.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*ordering))
-    ).filter(F.col("_r") <= k)
-    final = first.withColumn(rank_col, F.row_number().over(Window.partitionBy(group).orderBy(*ordering)))
-    return final.filter(F.col(rank_col) <= k).drop("_salt", "_r")
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(group).orderBy(*ordering)))
+    return ranked.filter(F.col(rank_col) <= k)
 
 
 def tightest_per_carrier(fact: DataFrame, k: int = 3) -> DataFrame:
