@@ -79,8 +79,10 @@ def validate(lines: DataFrame, fields=R.RAW_COLUMNS) -> DataFrame:
 def with_reasons(lines: DataFrame) -> DataFrame:
     """Lines with ``reasons``: the names of the line rules they fail, sorted, no repeats."""
     rules = line_rules()
+    # Rule names are distinct and listed in ascending order, so dropping the
+    # NULLs of passed rules already leaves a sorted list without repeats.
     names = F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(rules.items())])
-    return lines.withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(names))))
+    return lines.withColumn("reasons", F.array_compact(names))
 
 
 def quarantine_split(lines: DataFrame) -> DataFrame:

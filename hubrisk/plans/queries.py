@@ -240,7 +240,7 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Store all lines split into quarantined and clean folders; return the quarantined ones."""
     path = f"{work_dir(spark, 'quarantine')}/linhas"
     split = Q.quarantine_split(T.extract_lines(spark, root))
-    write_layer(split, path, partition_if_present=("quarentena",))
+    write_layer(split, path, partition_if_present=("quarentena",), rebalance=False)
     stored = read_layer(spark, path).filter(F.col("quarentena").cast("boolean"))
     return stored.select("id_arquivo", *R.RAW_COLUMNS, "reasons")
 

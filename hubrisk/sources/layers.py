@@ -28,14 +28,18 @@ def write_layer(
     path: str,
     compression: str = "snappy",
     partition_if_present: Sequence[str] = (R.PARTITION_COLUMN,),
+    rebalance: bool = True,
 ) -> None:
     """Replace a layer with Parquet files, partitioned by any of ``partition_if_present`` the frame has.
 
     Files become visible only when the write job commits, so a stopped write
     never publishes a partial set of rows, and a rerun replaces what is there.
+    ``rebalance`` groups rows by partition value first; turn it off for a
+    partition column with only a few values, where each task writes few
+    files anyway and the extra shuffle would move every row.
     """
     by = [c for c in partition_if_present if c in df.columns]
-    if by:
+    if by and rebalance:
         df = rebalanced(df, by)
     writer = df.write.mode("overwrite").option("compression", compression)
     if by:
