@@ -41,6 +41,8 @@ def write_layer(
     by = [c for c in partition_if_present if c in df.columns]
     if by and rebalance:
         df = rebalanced(df, by)
+    elif by:
+        df = spread_few_partitions(df)
     writer = df.write.mode("overwrite").option("compression", compression)
     if by:
         writer = writer.partitionBy(*by)
@@ -57,6 +59,20 @@ def rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *by)
 
 
+def spread_few_partitions(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the frame has fewer partitions than cores.
+
+    A scan of a few large files can yield fewer tasks than there are cores,
+    and a costly write would then run on those few. The round-robin spread
+    only happens for such small inputs; a frame with enough partitions, as
+    every large input has, is written as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], compression: str = "snappy") -> None:
     """Replace only the partitions present in ``df``; other partitions keep their files."""
     (
