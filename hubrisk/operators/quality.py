@@ -112,16 +112,20 @@ def duplicate_lines(lines: DataFrame, fields=R.RAW_COLUMNS, hub: str = R.HUB) ->
 
 
 def late_reported(lines: DataFrame, manifest: DataFrame, hub: str = R.HUB) -> DataFrame:
-    """Lines whose scheduled departure month is earlier than their file's month, per file and month."""
+    """Lines whose scheduled departure month is earlier than their file's month, per file and month.
+
+    Lines are counted per (file, flight month) first, with a map-side partial
+    count, so only those few counts meet the manifest in the join.
+    """
     months = manifest.select("id_arquivo", F.make_date("ano", "mes", F.lit(1)).alias("_mes_arquivo"))
     flight_month = F.trunc(F.to_date(parse_time("partida_prevista")), "month")
     dated = lines.select("id_arquivo", flight_month.alias("mes_voo"), _hub(hub=hub).alias("_hub"))
-    # The manifest holds one row per published month, a bounded size.
-    late = dated.join(F.broadcast(months), "id_arquivo").filter(F.col("mes_voo") < F.col("_mes_arquivo"))
-    return late.groupBy("id_arquivo", "mes_voo").agg(
+    counts = dated.filter(F.col("mes_voo").isNotNull()).groupBy("id_arquivo", "mes_voo").agg(
         F.count(F.lit(1)).alias("n_linhas"),
         F.sum(F.col("_hub").cast("long")).alias("n_hub"),
     )
+    late = counts.join(months, "id_arquivo").filter(F.col("mes_voo") < F.col("_mes_arquivo"))
+    return late.select("id_arquivo", "mes_voo", "n_linhas", "n_hub")
 
 
 def unknown_codes(lines: DataFrame, airports: DataFrame, carriers: DataFrame, hub: str = R.HUB) -> DataFrame:

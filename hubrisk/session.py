@@ -17,13 +17,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when none is set.
+    """Return the session's checkpoint folder, creating a local one only for local runs that set none.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is; a fresh local folder is only made for single-machine runs that set none.
+    On a cluster ``spark.checkpoint.dir`` must name a shared folder and is
+    used as is; a cluster session without one is an error, since a folder on
+    one machine is not visible to the executors of the others. A single-machine
+    session (``local`` master) that sets none gets a fresh folder of its own.
     """
     found = checkpoint_dir(spark)
     if not found:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         found = tempfile.mkdtemp(prefix="hubrisk-checkpoints-")
         spark.sparkContext.setCheckpointDir(found)
         found = spark.sparkContext.getCheckpointDir() or found

@@ -154,10 +154,12 @@ def read_months(
 def tag_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Replace ``nome_arquivo`` by the manifest's ``id_arquivo`` of that file.
 
-    The manifest has one row per published month, so it is broadcast.
+    The manifest has one row per published month; Spark broadcasts it when
+    its size estimate is under the broadcast threshold and shuffles both
+    sides otherwise.
     """
     ids = manifest.select("nome_arquivo", "id_arquivo")
     # Local spellings of a file name map to the same manifest entry.
     ids = ids.unionByName(ids.select(F.lower("nome_arquivo").alias("nome_arquivo"), "id_arquivo")).distinct()
-    tagged = lines.join(F.broadcast(ids), "nome_arquivo", "left")
+    tagged = lines.join(ids, "nome_arquivo", "left")
     return tagged.select("id_arquivo", *[c for c in lines.columns if c != "nome_arquivo"])
