@@ -108,6 +108,44 @@ def realized_misses(fact_with_actual: DataFrame, min_gap: float = 30) -> DataFra
     return out.withColumn("taxa_perda", rate)
 
 
+def missed_rate_by_route(fact_with_route_actual: DataFrame, min_gap: float = 30) -> DataFrame:
+    """Per inbound origin and outbound destination, connections whose outbound actually left too soon.
+
+    A connection counts as missed when the outbound's actual departure came
+    less than ``min_gap`` minutes after the inbound's actual arrival, earlier
+    departures included; the rate is over connections with a known actual
+    departure.
+    """
+    real_gap = (F.unix_timestamp("dt_partida_real_saida") - F.unix_timestamp("dt_chegada_real")) / 60
+    out = fact_with_route_actual.groupBy("origem", "destino").agg(
+        F.count(F.lit(1)).alias("n_conexoes"),
+        F.count("dt_partida_real_saida").alias("n_com_partida_real"),
+        _count_if(real_gap < min_gap).alias("n_perdidas"),
+    )
+    rate = F.when(F.col("n_com_partida_real") > 0, F.col("n_perdidas") / F.col("n_com_partida_real"))
+    return out.withColumn("taxa_perda", rate)
+
+
+def risk_by_carrier_wave(fact: DataFrame) -> DataFrame:
+    """Connections per carrier, hub wave (clock hour of the inbound's actual arrival) and risk label.
+
+    Each row also carries the share of critical connections in its carrier's
+    wave. The window runs over the aggregated rows of one (carrier, hour),
+    at most one per risk label.
+    """
+    wave = F.hour("dt_chegada_real").cast("int").alias("hora_onda")
+    counts = fact.groupBy("cd_icao_empresa", wave, "desc_status_risco").agg(F.count(F.lit(1)).alias("n"))
+    bank = Window.partitionBy("cd_icao_empresa", "hora_onda")
+    critical = F.sum(F.when(F.col("desc_status_risco") == R.RISK_CRITICAL, F.col("n")).otherwise(0)).over(bank)
+    return counts.select(
+        "cd_icao_empresa",
+        "hora_onda",
+        "desc_status_risco",
+        "n",
+        (critical / F.sum("n").over(bank)).alias("share_critico_onda"),
+    )
+
+
 def readme_thresholds(fact: DataFrame) -> DataFrame:
     """Connections per (code grading, published-description grading) combination."""
     return fact.groupBy(

@@ -216,6 +216,27 @@ FROM ({FACT_CONNECTIONS}) GROUP BY ALL
 
 RISK_BY_ROUTE_PAIR = f"SELECT origem, destino, desc_status_risco, count(*) AS n FROM ({PAIRS}) GROUP BY ALL"
 
+MISSED_CONNECTION_RATE_BY_ROUTE = f"""
+SELECT origem, destino, count(*) AS n_conexoes, count(dt_partida_real_saida) AS n_com_partida_real,
+       count(*) FILTER (WHERE (epoch(dt_partida_real_saida) - epoch(dt_chegada_real)) / 60 < 30) AS n_perdidas,
+       CASE WHEN count(dt_partida_real_saida) > 0 THEN
+         count(*) FILTER (WHERE (epoch(dt_partida_real_saida) - epoch(dt_chegada_real)) / 60 < 30)
+         / count(dt_partida_real_saida) END AS taxa_perda
+FROM ({PAIRS}) GROUP BY origem, destino
+"""
+
+RISK_BY_CARRIER_WAVE = f"""
+WITH counts AS (
+  SELECT cd_icao_empresa, CAST(hour(dt_chegada_real) AS INTEGER) AS hora_onda, desc_status_risco, count(*) AS n
+  FROM ({FACT_CONNECTIONS}) GROUP BY ALL
+)
+SELECT cd_icao_empresa, hora_onda, desc_status_risco, n,
+       sum(CASE WHEN desc_status_risco = 'Risco Crítico' THEN n ELSE 0 END)
+         OVER (PARTITION BY cd_icao_empresa, hora_onda)
+       / sum(n) OVER (PARTITION BY cd_icao_empresa, hora_onda) AS share_critico_onda
+FROM counts
+"""
+
 CONNECTIONS_DISTINCT_LEGS = f"""
 WITH raw AS (SELECT desc_status_risco, count(*) AS n_bruto FROM ({FACT_CONNECTIONS}) GROUP BY ALL),
 dedup AS (

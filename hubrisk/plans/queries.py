@@ -156,6 +156,23 @@ def risk_by_route_pair(spark: SparkSession, root: str) -> DataFrame:
     return A.risk_by_route_pair(fact)
 
 
+def missed_connection_rate_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Realized missed-connection rate per inbound origin and outbound destination."""
+    fact = T.connections(
+        spark,
+        root,
+        RULES,
+        inbound={"origem": "cd_icao_origem"},
+        outbound={"destino": "cd_icao_destino", "dt_partida_real_saida": "dt_partida_real"},
+    )
+    return A.missed_rate_by_route(fact, RULES.min_gap)
+
+
+def risk_by_carrier_wave(spark: SparkSession, root: str) -> DataFrame:
+    """Connections per carrier, arrival wave and risk label, with each wave's critical share."""
+    return A.risk_by_carrier_wave(T.connections(spark, root, RULES))
+
+
 def connections_distinct_legs(spark: SparkSession, root: str) -> DataFrame:
     """Connections per label from distinct lines beside those from all lines."""
     hub_lines = T.bronze_lines(spark, root).select(*R.RAW_COLUMNS)

@@ -26,6 +26,8 @@ CASES = [
     (Q.connection_gap_histogram, S.CONNECTION_GAP_HISTOGRAM),
     (Q.risk_by_route_pair, S.RISK_BY_ROUTE_PAIR),
     (Q.connections_distinct_legs, S.CONNECTIONS_DISTINCT_LEGS),
+    (Q.missed_connection_rate_by_route, S.MISSED_CONNECTION_RATE_BY_ROUTE),
+    (Q.risk_by_carrier_wave, S.RISK_BY_CARRIER_WAVE),
     (Q.risk_by_carrier, S.RISK_BY_CARRIER),
     (Q.risk_by_day, S.RISK_BY_DAY),
     (Q.risk_by_arrival_hour, S.RISK_BY_ARRIVAL_HOUR),
