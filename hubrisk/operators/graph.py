@@ -2,9 +2,10 @@
 
 Nodes are airport codes (exact text) and edges come from operated lines with
 both ends known. Each algorithm repeats a join of the current labels with the
-edges and an aggregate per node until nothing changes; every few rounds the
-labels are checkpointed to the session's checkpoint folder so the plan stays
-short and a lost executor only recomputes from the last checkpoint.
+edges and an aggregate per node until nothing changes. Every round's result
+is checkpointed to the session's checkpoint folder, so each round's plan
+holds one round and a lost executor recomputes at most that round. (Caching
+between checkpoints was measured slower on these small per-node frames.)
 """
 
 from __future__ import annotations
@@ -16,32 +17,10 @@ from hubrisk import rules as R
 from hubrisk.functions.times import parse_time
 from hubrisk.session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 1
-
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    """Checkpoint every few rounds (reliably, in the checkpoint folder), else keep the plan."""
-    if round_no % CHECKPOINT_EVERY == 0:
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
-
-
-def _materialize(df: DataFrame, round_no: int, previous: DataFrame | None = None) -> DataFrame:
-    """Keep a round's result for the next round: checkpointed every few rounds, cached in between.
-
-    A cached round is filled by the caller's next full action over it (the
-    convergence test), so each round runs as one job. The previous round's
-    cache is released.
-    """
-    if round_no % CHECKPOINT_EVERY == 0:
-        ensure_checkpoint_dir(df.sparkSession)
-        out = df.checkpoint(eager=True)
-    else:
-        out = df.cache()
-    if previous is not None and previous.is_cached:
-        previous.unpersist()
-    return out
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame reliably in the session's checkpoint folder, cutting its plan."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def operated_edges(lines: DataFrame, status: str = R.OPERATED) -> DataFrame:
@@ -65,8 +44,8 @@ def connected_components(edges: DataFrame, hub: str = R.HUB, max_rounds: int = 1
     """
     pairs = edges.select("src", "dst").distinct()
     undirected = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    undirected = _cut(undirected, 0)
-    labels = _cut(nodes_of(pairs).select("node", F.col("node").alias("label")), 0)
+    undirected = _cut(undirected)
+    labels = _cut(nodes_of(pairs).select("node", F.col("node").alias("label")))
     for round_no in range(1, max_rounds + 1):
         offered = undirected.join(labels, undirected["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
@@ -75,7 +54,7 @@ def connected_components(edges: DataFrame, hub: str = R.HUB, max_rounds: int = 1
         updated = labels.join(best, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
         )
-        updated = _materialize(updated, round_no, labels)
+        updated = _cut(updated)
         changed = updated.filter(F.coalesce("_changed", F.lit(False))).count()
         labels = updated.drop("_changed")
         if changed == 0:
@@ -99,11 +78,11 @@ def rank_airports(
     Iterates r <- (1 - d)/N + d * (sum of r(u) w(u,v)/W(u) + dangling mass / N)
     until the largest change is below ``tolerance``. Self-loops are ignored.
     """
-    nodes = _cut(nodes_of(edges), 0)
+    nodes = _cut(nodes_of(edges))
     weights = edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("w_total"))
     transitions = _cut(
-        weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p")), 0
+        weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p"))
     )
     n = nodes.count()
     if n == 0:
@@ -112,8 +91,7 @@ def rank_airports(
     ranks = _cut(
         nodes.join(has_out, "node", "left").select(
             "node", F.lit(1.0 / n).alias("r"), F.coalesce("_dangling", F.lit(True)).alias("dangling")
-        ),
-        0,
+        )
     )
     dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0))).first()[0] or 0.0
     for round_no in range(1, max_rounds + 1):
@@ -127,7 +105,7 @@ def rank_airports(
             "dangling",
             F.col("r").alias("_old"),
         )
-        new = _materialize(new, round_no, ranks)
+        new = _cut(new)
         # One pass over the round's ranks gives both the largest change and the next dangling mass.
         delta, dangling = new.agg(
             F.max(F.abs(F.col("r") - F.col("_old"))),
@@ -142,18 +120,18 @@ def rank_airports(
 
 def hops_from(edges: DataFrame, source: str = R.HUB, max_rounds: int = 1000) -> DataFrame:
     """Fewest directed edges from ``source`` to every reachable node (breadth-first, one join per level)."""
-    pairs = _cut(edges.select("src", "dst").distinct(), 0)
+    pairs = _cut(edges.select("src", "dst").distinct())
     spark = edges.sparkSession
     reached = spark.createDataFrame([(source, 0)], "cd_icao string, saltos int")
     frontier = reached
     for level in range(1, max_rounds + 1):
         step = pairs.join(frontier, pairs["src"] == frontier["cd_icao"]).select(F.col("dst").alias("cd_icao")).distinct()
         fresh = step.join(reached, "cd_icao", "left_anti").select("cd_icao", F.lit(level).alias("saltos"))
-        fresh = _materialize(fresh, level)
+        fresh = _cut(fresh)
         if fresh.count() == 0:
             break
         reached = reached.unionByName(fresh)
-        reached = _cut(reached, level) if level % CHECKPOINT_EVERY == 0 else reached
+        reached = _cut(reached)
         frontier = fresh
     return reached
 
@@ -190,7 +168,7 @@ def earliest_arrivals(
     gap = F.make_dt_interval(mins=F.lit(int(min_connection_min)))
     start_ts = F.lit(start).cast("timestamp_ntz")
     usable = legs.filter(F.col("dep") >= start_ts)
-    usable = _cut(usable, 0)
+    usable = _cut(usable)
     # Ready time at an airport: when a leg may leave from it.
     best = spark.createDataFrame([(source,)], "node string").select(
         "node", start_ts.alias("arrival"), F.lit(0).alias("n_legs"), start_ts.alias("ready")
@@ -209,7 +187,7 @@ def earliest_arrivals(
             F.when(improved, F.col("offer") + gap).otherwise(F.col("ready")).alias("ready"),
             improved.alias("_improved"),
         )
-        updated = _materialize(updated, round_no, best)
+        updated = _cut(updated)
         progressed = updated.filter("_improved").count()
         best = updated.drop("_improved")
         if progressed == 0:
