@@ -29,3 +29,43 @@ def test_fact_without_broadcast_uses_sort_merge_on_bins(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_spread_only_shuffles_frames_with_few_partitions(spark):
+    from hubrisk.sources.layers import spread_few_partitions
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, cores * 2)
+    assert "Exchange" not in _plan(spread_few_partitions(many))
+    few = spark.range(0, 1000, 1, 1)
+    spread = spread_few_partitions(few)
+    assert "RoundRobinPartitioning" in _plan(spread)
+    assert spread.count() == 1000
+
+
+def test_late_legs_are_counted_before_meeting_the_manifest(spark, data_root):
+    from hubrisk.plans import queries as Q
+
+    logical = Q.late_reported_legs(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    lines = logical.splitlines()
+    join_at = next(i for i, line in enumerate(lines) if "Join" in line)
+    aggregate_at = next(i for i, line in enumerate(lines) if "Aggregate" in line)
+    assert join_at < aggregate_at
+
+
+PLANNED_JOBS = [
+    "transform_silver", "build_fact_connections", "risk_report_query", "connections_per_inbound",
+    "nearest_onward_connection", "tightest_per_carrier", "risk_by_route_pair", "risk_by_carrier_wave",
+    "missed_connection_rate_by_route", "hub_movements_per_hour", "validate_extract", "duplicate_lines_report",
+    "late_reported_legs", "unknown_codes_report", "manifest_reconciliation", "quarantine_bad_lines",
+]
+
+
+def test_jobs_plan_no_pair_products_and_no_python(spark, data_root):
+    from hubrisk.plans import queries as Q
+
+    root = str(data_root / "sf0.001")
+    for name in PLANNED_JOBS:
+        plan = _plan(getattr(Q, name)(spark, root))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, (name, bad)
