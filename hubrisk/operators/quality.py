@@ -129,19 +129,28 @@ def late_reported(lines: DataFrame, manifest: DataFrame, hub: str = R.HUB) -> Da
 
 
 def unknown_codes(lines: DataFrame, airports: DataFrame, carriers: DataFrame, hub: str = R.HUB) -> DataFrame:
-    """Carrier and airport codes the registers lack, with the lines using them."""
-    hub_flag = _hub(hub=hub).alias("_hub")
-    carrier_use = lines.select(F.col("sigla_icao_empresa").alias("code"), hub_flag).filter(F.col("code").isNotNull())
+    """Carrier and airport codes the registers lack, with the lines using them.
+
+    Lines are counted per code first (a map-side partial count), so the
+    anti-joins with the registers see one row per code, however many lines
+    a code has.
+    """
+    hub_flag = _hub(hub=hub).cast("long").alias("_hub")
+
+    def per_code(used: DataFrame) -> DataFrame:
+        return used.filter(F.col("code").isNotNull()).groupBy("code").agg(
+            F.count(F.lit(1)).alias("n_linhas"), F.sum("_hub").alias("n_hub")
+        )
+
+    carrier_counts = per_code(lines.select(F.col("sigla_icao_empresa").alias("code"), hub_flag))
     known_carriers = carriers.select(F.col("cd_icao").alias("code"))
-    unknown_carriers = carrier_use.join(known_carriers, "code", "left_anti").withColumn("kind", F.lit("carrier"))
+    unknown_carriers = carrier_counts.join(known_carriers, "code", "left_anti").withColumn("kind", F.lit("carrier"))
     ends = F.explode(F.array_distinct(F.array("sigla_icao_origem", "sigla_icao_destino"))).alias("code")
-    airport_use = lines.select(ends, hub_flag).filter(F.col("code").isNotNull())
+    airport_counts = per_code(lines.select(ends, hub_flag))
     known_airports = airports.select(F.col("cd_icao").alias("code"))
-    unknown_airports = airport_use.join(known_airports, "code", "left_anti").withColumn("kind", F.lit("airport"))
+    unknown_airports = airport_counts.join(known_airports, "code", "left_anti").withColumn("kind", F.lit("airport"))
     both = unknown_carriers.unionByName(unknown_airports)
-    return both.groupBy("kind", "code").agg(
-        F.count(F.lit(1)).alias("n_linhas"), F.sum(F.col("_hub").cast("long")).alias("n_hub")
-    )
+    return both.select("kind", "code", "n_linhas", "n_hub")
 
 
 @F.pandas_udf(T.StringType())
