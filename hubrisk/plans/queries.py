@@ -174,20 +174,25 @@ def risk_by_carrier_wave(spark: SparkSession, root: str) -> DataFrame:
 
 
 def connections_distinct_legs(spark: SparkSession, root: str) -> DataFrame:
-    """Connections per label from distinct lines beside those from all lines."""
+    """Connections per label from distinct lines beside those from all lines.
+
+    Identical hub lines are grouped once, with their number of copies, and
+    the distinct lines are paired with one band join. A pair of distinct
+    lines stands for (copies of the arrival) x (copies of the departure)
+    pairs of the raw lines, so both counts come from the same join.
+    """
     hub_lines = T.bronze_lines(spark, root).select(*R.RAW_COLUMNS)
-    raw_counts = fact_connections(standardize(hub_lines), RULES).groupBy("desc_status_risco").agg(
-        F.count(F.lit(1)).alias("n_bruto")
-    )
-    distinct_counts = fact_connections(standardize(hub_lines.distinct()), RULES).groupBy("desc_status_risco").agg(
-        F.count(F.lit(1)).alias("n")
+    distinct_lines = hub_lines.groupBy(*R.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    pairs = fact_connections(
+        standardize(distinct_lines, keep=["_copies"]),
+        RULES,
+        inbound={"_copies_in": "_copies"},
+        outbound={"_copies_out": "_copies"},
     )
-    both = distinct_counts.join(raw_counts, "desc_status_risco", "full")
-    return both.select(
-        "desc_status_risco",
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.coalesce("n_bruto", F.lit(0)).cast("long").alias("n_bruto"),
+    counts = pairs.groupBy("desc_status_risco").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("_copies_in") * F.col("_copies_out")).alias("n_bruto")
     )
+    return counts.select("desc_status_risco", F.col("n").cast("long"), F.col("n_bruto").cast("long"))
 
 
 def risk_by_carrier(spark: SparkSession, root: str) -> DataFrame:
