@@ -4,13 +4,18 @@ Nodes are airport codes (exact text) and edges come from operated lines with
 both ends known. Each algorithm repeats a join of the current labels with the
 edges and an aggregate per node until nothing changes. Every round's result
 is checkpointed to the session's checkpoint folder, so each round's plan
-holds one round and a lost executor recomputes at most that round. (Caching
-between checkpoints was measured slower on these small per-node frames.)
+holds one round and a lost executor recomputes at most that round. The
+figures that decide whether to go on (changed labels, largest change) are
+observed while the checkpoint is written, so a round costs one Spark job.
+(Caching between checkpoints was measured slower on these small per-node
+frames.)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hubrisk import rules as R
@@ -23,6 +28,21 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_observations = count()
+
+
+def _cut_measured(df: DataFrame, **metrics):
+    """Checkpoint a frame and return it with aggregate ``metrics`` computed in the same job.
+
+    The metrics are observed on the rows as the checkpoint is written (the
+    final, result stage of that job, whose task updates Spark applies once
+    per partition), so reading them takes no second pass.
+    """
+    observation = Observation(f"hubrisk_round_{next(_observations)}")
+    cut = _cut(df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()]))
+    return cut, observation.get
+
+
 def operated_edges(lines: DataFrame, status: str = R.OPERATED) -> DataFrame:
     """One row per operated line with both ends known: ``src``, ``dst``."""
     return lines.filter(
@@ -54,8 +74,10 @@ def connected_components(edges: DataFrame, hub: str = R.HUB, max_rounds: int = 1
         updated = labels.join(best, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
         )
-        updated = _cut(updated)
-        changed = updated.filter(F.coalesce("_changed", F.lit(False))).count()
+        updated, seen = _cut_measured(
+            updated, changed=F.count_if(F.coalesce("_changed", F.lit(False)))
+        )
+        changed = seen["changed"]
         labels = updated.drop("_changed")
         if changed == 0:
             break
@@ -105,13 +127,13 @@ def rank_airports(
             "dangling",
             F.col("r").alias("_old"),
         )
-        new = _cut(new)
-        # One pass over the round's ranks gives both the largest change and the next dangling mass.
-        delta, dangling = new.agg(
-            F.max(F.abs(F.col("r") - F.col("_old"))),
-            F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)),
-        ).first()
-        dangling = dangling or 0.0
+        # Writing the round's ranks also yields the largest change and the next dangling mass.
+        new, seen = _cut_measured(
+            new,
+            delta=F.max(F.abs(F.col("r") - F.col("_old"))),
+            dangling=F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)),
+        )
+        delta, dangling = seen["delta"], seen["dangling"] or 0.0
         ranks = new.drop("_old")
         if delta is not None and delta < tolerance:
             break
@@ -127,8 +149,8 @@ def hops_from(edges: DataFrame, source: str = R.HUB, max_rounds: int = 1000) ->
     for level in range(1, max_rounds + 1):
         step = pairs.join(frontier, pairs["src"] == frontier["cd_icao"]).select(F.col("dst").alias("cd_icao")).distinct()
         fresh = step.join(reached, "cd_icao", "left_anti").select("cd_icao", F.lit(level).alias("saltos"))
-        fresh = _cut(fresh)
-        if fresh.count() == 0:
+        fresh, seen = _cut_measured(fresh, n=F.count(F.lit(1)))
+        if seen["n"] == 0:
             break
         reached = reached.unionByName(fresh)
         reached = _cut(reached)
@@ -187,8 +209,8 @@ def earliest_arrivals(
             F.when(improved, F.col("offer") + gap).otherwise(F.col("ready")).alias("ready"),
             improved.alias("_improved"),
         )
-        updated = _cut(updated)
-        progressed = updated.filter("_improved").count()
+        updated, seen = _cut_measured(updated, progressed=F.count_if("_improved"))
+        progressed = seen["progressed"]
         best = updated.drop("_improved")
         if progressed == 0:
             break
