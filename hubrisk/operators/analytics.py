@@ -146,6 +146,41 @@ def risk_by_carrier_wave(fact: DataFrame) -> DataFrame:
     )
 
 
+def delay_band(delay_min: str, edges=(0, 15, 60)) -> F.Column:
+    """Label of a delay in minutes by band edges: below the first, each [edge, next), at or above the last.
+
+    A NULL delay stays NULL.
+    """
+    d = F.col(delay_min)
+    label = F.when(d < edges[0], F.lit(f"< {edges[0]} min"))
+    for low, high in zip(edges, edges[1:]):
+        label = label.when(d < high, F.lit(f"{low} a {high} min"))
+    return label.when(d >= edges[-1], F.lit(f">= {edges[-1]} min"))
+
+
+def delay_propagation_by_gap(fact_with_delays: DataFrame, width: int = 10, edges=(0, 15, 60)) -> DataFrame:
+    """How the inbound's arrival delay carries into the outbound, per scheduled-gap bin.
+
+    Groups connections by ``width``-minute bin of the scheduled gap and by the
+    inbound's arrival-delay band, and gives the connections, those whose
+    outbound has an actual departure, and the outbound's mean actual departure
+    delay (actual minus scheduled departure, in minutes) over them. Expects
+    ``vl_atraso_chegada_min`` of the inbound and ``dt_partida_real_saida`` of
+    the outbound beside the fact's columns.
+    """
+    bin_start = (F.floor(F.col("janela_conexao_min") / width) * width).cast("int")
+    departure_delay = (
+        F.unix_timestamp("dt_partida_real_saida") - F.unix_timestamp("dt_partida_prevista")
+    ) / 60
+    return fact_with_delays.groupBy(
+        bin_start.alias("bin_inicio"), delay_band("vl_atraso_chegada_min", edges).alias("faixa_atraso_chegada")
+    ).agg(
+        F.count(F.lit(1)).alias("n_conexoes"),
+        F.count("dt_partida_real_saida").alias("n_com_partida_real"),
+        F.avg(departure_delay).alias("atraso_medio_partida_min"),
+    )
+
+
 def readme_thresholds(fact: DataFrame) -> DataFrame:
     """Connections per (code grading, published-description grading) combination."""
     return fact.groupBy(

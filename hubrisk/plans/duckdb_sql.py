@@ -237,6 +237,20 @@ SELECT cd_icao_empresa, hora_onda, desc_status_risco, n,
 FROM counts
 """
 
+DELAY_PROPAGATION_BY_GAP = f"""
+SELECT CAST(floor(janela_conexao_min / 10) * 10 AS INTEGER) AS bin_inicio,
+       CASE WHEN atraso_chegada < 0 THEN '< 0 min'
+            WHEN atraso_chegada < 15 THEN '0 a 15 min'
+            WHEN atraso_chegada < 60 THEN '15 a 60 min'
+            WHEN atraso_chegada >= 60 THEN '>= 60 min' END AS faixa_atraso_chegada,
+       count(*) AS n_conexoes,
+       count(dt_partida_real_saida) AS n_com_partida_real,
+       avg((epoch(dt_partida_real_saida) - epoch(dt_partida_prevista)) / 60) AS atraso_medio_partida_min
+FROM ({PAIRS.replace('b.dt_partida_real AS dt_partida_real_saida',
+                     'b.dt_partida_real AS dt_partida_real_saida, a.vl_atraso_chegada_min AS atraso_chegada')})
+GROUP BY ALL
+"""
+
 CONNECTIONS_DISTINCT_LEGS = f"""
 WITH raw AS (SELECT desc_status_risco, count(*) AS n_bruto FROM ({FACT_CONNECTIONS}) GROUP BY ALL),
 dedup AS (

@@ -173,6 +173,18 @@ def risk_by_carrier_wave(spark: SparkSession, root: str) -> DataFrame:
     return A.risk_by_carrier_wave(T.connections(spark, root, RULES))
 
 
+def delay_propagation_by_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Outbound departure delay per scheduled-gap bin and inbound arrival-delay band."""
+    fact = T.connections(
+        spark,
+        root,
+        RULES,
+        inbound={"vl_atraso_chegada_min": "vl_atraso_chegada_min"},
+        outbound={"dt_partida_real_saida": "dt_partida_real"},
+    )
+    return A.delay_propagation_by_gap(fact)
+
+
 def connections_distinct_legs(spark: SparkSession, root: str) -> DataFrame:
     """Connections per label from distinct lines beside those from all lines.
 

@@ -28,6 +28,7 @@ CASES = [
     (Q.connections_distinct_legs, S.CONNECTIONS_DISTINCT_LEGS),
     (Q.missed_connection_rate_by_route, S.MISSED_CONNECTION_RATE_BY_ROUTE),
     (Q.risk_by_carrier_wave, S.RISK_BY_CARRIER_WAVE),
+    (Q.delay_propagation_by_gap, S.DELAY_PROPAGATION_BY_GAP),
     (Q.risk_by_carrier, S.RISK_BY_CARRIER),
     (Q.risk_by_day, S.RISK_BY_DAY),
     (Q.risk_by_arrival_hour, S.RISK_BY_ARRIVAL_HOUR),

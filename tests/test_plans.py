@@ -55,7 +55,7 @@ def test_late_legs_are_counted_before_meeting_the_manifest(spark, data_root):
 
 PLANNED_JOBS = [
     "transform_silver", "build_fact_connections", "risk_report_query", "connections_per_inbound",
-    "nearest_onward_connection", "tightest_per_carrier", "risk_by_route_pair", "risk_by_carrier_wave",
+    "nearest_onward_connection", "tightest_per_carrier", "risk_by_route_pair", "risk_by_carrier_wave", "delay_propagation_by_gap",
     "missed_connection_rate_by_route", "hub_movements_per_hour", "validate_extract", "duplicate_lines_report",
     "late_reported_legs", "unknown_codes_report", "manifest_reconciliation", "quarantine_bad_lines",
 ]
