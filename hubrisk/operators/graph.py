@@ -93,12 +93,22 @@ def connected_components(edges: DataFrame, hub: str = R.HUB, max_rounds: int = 1
 
 
 def rank_airports(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_rounds: int = 500
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    max_rounds: int = 500,
+    rounds_per_cut: int = 10,
 ) -> DataFrame:
     """Damped random-walk score (PageRank) over line counts; dangling nodes spread evenly.
 
-    Iterates r <- (1 - d)/N + d * (sum of r(u) w(u,v)/W(u) + dangling mass / N)
-    until the largest change is below ``tolerance``. Self-loops are ignored.
+    The score solves r = (1 - d)/N + d * (sum of r(u) w(u,v)/W(u) + dangling mass / N).
+    Because dangling nodes spread their mass evenly, just like the teleport
+    term, r equals the solution x of x = (1 - d)/N + d * sum of x(u) w(u,v)/W(u)
+    (dangling nodes passing nothing on) scaled to sum 1. Solving for x needs
+    no per-round total, so ``rounds_per_cut`` rounds share one plan and one
+    checkpoint; the last round of each block yields the largest change and
+    the sum of x, and iteration stops once the change relative to that sum is
+    below ``tolerance``. Self-loops are ignored.
     """
     nodes = _cut(nodes_of(edges))
     weights = edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
@@ -109,35 +119,38 @@ def rank_airports(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("cd_icao"), F.lit(0.0).alias("score"))
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("_dangling"))
-    ranks = _cut(
-        nodes.join(has_out, "node", "left").select(
-            "node", F.lit(1.0 / n).alias("r"), F.coalesce("_dangling", F.lit(True)).alias("dangling")
-        )
-    )
-    dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0))).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
-        flow = transitions.join(ranks, transitions["src"] == ranks["node"]).groupBy("dst").agg(
-            F.sum(F.col("r") * F.col("p")).alias("inflow")
+    base = (1.0 - damping) / n
+
+    zeros = nodes.select("node", F.lit(0.0).alias("c"))
+
+    def step(x: DataFrame) -> DataFrame:
+        # Each round reads the previous ranks once (the fixed node list gives
+        # nodes without inflow their base score), so a block's plan grows
+        # linearly with its rounds.
+        inflow = transitions.join(x.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("c")
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(flow, ranks["node"] == flow["dst"], "left").select(
-            "node",
-            (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("r"),
-            "dangling",
-            F.col("r").alias("_old"),
+        return inflow.unionByName(zeros).groupBy("node").agg(
+            (F.lit(base) + damping * F.sum("c")).alias("x")
         )
-        # Writing the round's ranks also yields the largest change and the next dangling mass.
-        new, seen = _cut_measured(
-            new,
-            delta=F.max(F.abs(F.col("r") - F.col("_old"))),
-            dangling=F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)),
+
+    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    total, done = 1.0, 0
+    while done < max_rounds:
+        block = min(rounds_per_cut, max_rounds - done)
+        before = x
+        for _ in range(block):
+            before, x = x, step(x)
+        compared = x.join(before.withColumnRenamed("x", "_old"), "node")
+        x, seen = _cut_measured(
+            compared, delta=F.max(F.abs(F.col("x") - F.col("_old"))), total=F.sum("x")
         )
-        delta, dangling = seen["delta"], seen["dangling"] or 0.0
-        ranks = new.drop("_old")
-        if delta is not None and delta < tolerance:
+        x = x.drop("_old")
+        done += block
+        total = seen["total"] or 1.0
+        if seen["delta"] is not None and seen["delta"] / total < tolerance:
             break
-    return ranks.select(F.col("node").alias("cd_icao"), F.col("r").alias("score"))
+    return x.select(F.col("node").alias("cd_icao"), (F.col("x") / F.lit(total)).alias("score"))
 
 
 def hops_from(edges: DataFrame, source: str = R.HUB, max_rounds: int = 1000) -> DataFrame:
