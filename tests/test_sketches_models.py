@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import duckdb
 import numpy as np
+from pyspark.sql import functions as F
 
 from hubrisk.plans import duckdb_sql as S
 from hubrisk.plans import queries as Q
@@ -132,3 +133,15 @@ def test_miss_scores_and_clusters(spark, data_root):
         "AND cd_icao_destino = 'SBGR' AND dt_chegada_prevista IS NOT NULL AND vl_atraso_chegada_min IS NOT NULL", root)}
     assert {r.cd_icao_origem for r in clusters} == origins
     assert all(0 <= r.cluster < 4 for r in clusters)
+
+
+def test_miss_scores_after_observed_metrics(spark, data_root):
+    from pyspark.sql import Observation
+
+    root = str(data_root / "sf0.001")
+    seen = Observation("rows_seen")
+    spark.range(10).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 10
+    scores = Q.predict_connection_miss(spark, root).collect()
+    assert len(scores) == Q.build_fact_connections(spark, root).count()
+    assert all(0.0 <= r.prob_perda <= 1.0 for r in scores)
