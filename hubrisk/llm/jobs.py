@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hubrisk.llm.decontamination import find_benchmark_text
 from hubrisk.llm.line_cleaning import clean_lines
+from hubrisk.llm.ngram_join import group_similar
 from hubrisk.llm.quality_classifier import fit_quality, score_quality
 from hubrisk.llm.sharding import shard_rows
 
@@ -73,3 +74,8 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of five-word n-grams and its group of documents that are three quarters alike."""
+    return group_similar(table(spark, folder, "documents"))
