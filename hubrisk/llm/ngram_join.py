@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -33,6 +33,8 @@ from hubrisk.session import ensure_checkpoint_dir
 FREQUENT_ONE_IN = 2000
 #: Sets of different groups under one n-gram, from which on pairs of n-grams are used.
 CROWDED = 50
+#: So many row numbers (16 bytes each) are sent to every executor at most; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 #: A frequent n-gram's sets are first gathered in so many parts.
 LANES = 64
 
@@ -93,43 +95,86 @@ def _prefixes(docs: DataFrame, frequent: dict[int, int], size: int, percent: int
     return docs.mapInPandas(index, "gram long, node long, n int, place int, often boolean")
 
 
-def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough, by comparing the whole sets."""
-    left = members.select(F.col("node").alias("a"), F.col("grams").alias("a_grams"))
-    right = members.select(F.col("node").alias("b"), F.col("grams").alias("b_grams"))
-    both = F.size(F.array_intersect("a_grams", "b_grams"))
-    union = F.size("a_grams") + F.size("b_grams") - both
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
+def _needed(percent: int) -> Column:
+    """How many n-grams the prefixes of sets ``a`` and ``b`` must share at least if the sets are similar.
+
+    Similar sets share a given part of both sizes, and what lies behind the
+    prefixes of the larger one can only make up for some of it.
+    """
+    shared = F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent))
+    return shared - (F.ceil(percent * F.greatest("a_n", "b_n") / 100) - 2)
+
+
+def _partners(shared: DataFrame) -> DataFrame:
+    """For each set that has a likely near copy one partner: the set that comes first under most of its n-grams.
+
+    It must do so for a tenth of the set. Near copies missed here are found by the full search.
+    """
+    first = shared.groupBy("gram").agg(F.min(F.struct("node", "n")).alias("first"))
+    return (
+        shared.join(first, "gram")
+        .where("node != first.node")
+        .groupBy(F.col("node").alias("a"), "n", F.col("first").alias("b"))
+        .agg(F.count("*").alias("times"))
+        .where(10 * F.col("times") >= F.greatest("n", "b.n"))
+        .groupBy("a")
+        .agg(F.max_by("b.node", F.struct("times", "b")).alias("b"))
+    )
 
 
 def _across_groups(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that may be similar."""
+    """Every pair of sets in different groups that may be similar."""
     rows = shared.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     grams = rows.groupBy("gram").agg(F.count("*").alias("sets"), F.min("root").alias("low"), F.max("root").alias("high"))
-    rows = rows.join(grams.where("low != high").select("gram", "sets"), "gram")
-    single = rows.where(F.col("sets") <= CROWDED).select(F.col("gram").alias("key"), "node", "root", "n", "place")
-    # Pairs of the crowded n-grams of one set; a prefix bounds how many there are.
-    common = rows.where(F.col("sets") > CROWDED).groupBy("node", "root", "n").agg(
-        F.array_sort(F.collect_list(F.struct("place", "gram"))).alias("grams")
+    crowded = F.col("sets") > CROWDED
+    rows = (
+        rows.join(grams.where("low != high").select("gram", "sets"), "gram")
+        .withColumn("common", F.sum(crowded.cast("int")).over(Window.partitionBy("node")))
+        # The smaller set of a pair shares more of itself, so a shorter prefix of it must already hold a shared n-gram.
+        .withColumn("near", F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 2)
     )
+    single = rows.where(~crowded).select(F.col("gram").alias("key"), "node", "root", "n", "common", "near")
     later = F.transform(
         "grams",
         lambda one, i: F.transform(
             F.slice("grams", i + 2, F.size("grams")),
-            lambda two: F.struct(F.xxhash64(one["gram"], two["gram"]).alias("key"), two["place"].alias("place")),
+            lambda two: F.struct(F.xxhash64(one["gram"], two["gram"]).alias("key"), two["near"].alias("near")),
         ),
     )
-    double = common.select(F.explode(F.flatten(later)).alias("pair"), "node", "root", "n").select(
-        "pair.key", "node", "root", "n", "pair.place"
+    double = (
+        rows.where(crowded)
+        .groupBy("node", "root", "n", "common")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "gram", "near"))).alias("grams"))  # at most one prefix
+        .select(F.explode(F.flatten(later)).alias("pair"), "node", "root", "n", "common")
+        .select("pair.key", "node", "root", "n", "common", "pair.near")
+    )
+    found = _meet(single, single, 1, percent).union(_meet(double.where("near"), double, 0, percent))
+    return (
+        found.groupBy("a", "b", "a_n", "b_n", "common")
+        .agg(F.sum("times").alias("times"), F.max("near").alias("near"))
+        .where(F.col("near") & (F.col("times") + F.col("common") >= _needed(percent)))
+        .select("a", "b")
+    )
+
+
+def _meet(small: DataFrame, large: DataFrame, times: int, percent: int) -> DataFrame:
+    """Pairs under one key, the smaller set as ``a``, whose groups differ and whose sizes allow similarity."""
+    a = small.select("key", "near", *(F.col(name).alias(f"a_{name}") for name in ("node", "root", "n", "common")))
+    b = large.select("key", *(F.col(name).alias(f"b_{name}") for name in ("node", "root", "n", "common")))
+    smaller = (F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a_node") < F.col("b_node")))
+    return (
+        a.join(b, "key")
+        .where(smaller & (F.col("a_root") != F.col("b_root")) & (100 * F.col("a_n") >= percent * F.col("b_n")))
+        .select(
+            F.col("a_node").alias("a"),
+            F.col("b_node").alias("b"),
+            "a_n",
+            "b_n",
+            F.least("a_common", "b_common").alias("common"),
+            F.lit(times).alias("times"),
+            "near",
+        )
     )
-    keys = single.union(double)
-    # The smaller set of a pair shares even more of itself, so a shorter prefix of it is enough.
-    reach = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 2
-    small = keys.where(F.col("place") <= reach).select("key", F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("n").alias("a_n"))
-    large = keys.select("key", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("n").alias("b_n"))
-    fits = (F.col("a_root") != F.col("b_root")) & (100 * F.col("a_n") >= percent * F.col("b_n"))
-    ordered = F.struct("a_n", "a") < F.struct(F.col("b_n").alias("a_n"), F.col("b").alias("a"))
-    return small.join(large, "key").where(fits & ordered).select("a", "b").distinct()
 
 
 def group_similar(
@@ -170,25 +215,30 @@ def group_similar(
         .distinct()
         .checkpoint()
     )
-    chosen = sets.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("row").alias("row"))
-    members = (
-        docs.withColumn("row", F.xxhash64("doc_id", "text"))
-        .join(chosen, "row")
-        .dropDuplicates(["row"])
-        .select("node", grams_of("text").alias("grams"))
-        .checkpoint()
-    )
-    least = shared.groupBy("gram").agg(F.min("node").alias("b"))
-    partners = (
-        shared.join(least, "gram")
-        .where("node != b")
-        .groupBy(F.col("node").alias("a"), "b")
-        .count()
-        .groupBy("a")
-        .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    )
-    links = _similar(partners, members, percent).checkpoint()
-    links = links.union(_similar(_across_groups(shared, connected(links), percent), members, percent))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The pairs whose whole sets are similar enough."""
+        pairs = pairs.checkpoint()
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        chosen = sets.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")).checkpoint()
+        if chosen.count() <= BROADCAST_ROWS:
+            chosen = F.broadcast(chosen)
+        members = (
+            docs.withColumn("row", F.xxhash64("doc_id", "text"))
+            .join(chosen, "row")
+            .select("node", grams_of("text").alias("grams"))
+            .dropDuplicates(["node"])
+            .checkpoint()
+        )
+        left = members.select(F.col("node").alias("a"), F.col("grams").alias("a_grams"))
+        right = members.select(F.col("node").alias("b"), F.col("grams").alias("b_grams"))
+        both = F.size(F.array_intersect("a_grams", "b_grams"))
+        union = F.size("a_grams") + F.size("b_grams") - both
+        compared = pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union)
+        return compared.select("a", "b").checkpoint()
+
+    links = similar(_partners(shared))
+    links = links.union(similar(_across_groups(shared, connected(links), percent)))
     roots = sets.join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = roots.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return roots.join(names, "root", "left").select(
