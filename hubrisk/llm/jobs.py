@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hubrisk.llm.decontamination import find_benchmark_text
 from hubrisk.llm.line_cleaning import clean_lines
+from hubrisk.llm.mixing import mix_sources
 from hubrisk.llm.ngram_join import group_similar
 from hubrisk.llm.quality_classifier import fit_quality, score_quality
 from hubrisk.llm.sharding import shard_rows
@@ -78,4 +79,10 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of five-word n-grams and its group of documents that are three quarters alike."""
-    return group_similar(table(spark, folder, "documents"))
+    return group_similar(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in a mixture that favours small sources a little, with its block's release and deadline."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mix_sources(docs).select("doc_id", "source", "mix.*")

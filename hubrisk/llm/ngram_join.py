@@ -182,6 +182,8 @@ def group_similar(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is linked to.
 
+    Two more columns, ``row`` and ``root``, number the row's content and its group.
+
     Two documents are linked if their sets of ``size``-word n-grams overlap by
     ``percent`` of their union. Copies share a set and cost one comparison. A
     document without words has no n-grams and stays alone, as does one without
@@ -242,5 +244,25 @@ def group_similar(
     roots = sets.join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = roots.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return roots.join(names, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row", "root"
     )
+
+
+def keep_one_of_each(
+    docs: DataFrame, size: int = 5, percent: int = 75, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The documents without near copies: of every group that ``group_similar`` finds, the row of the smallest id stays.
+
+    Rows equal in id and text count as copies too. Documents without words stay.
+    """
+    groups = group_similar(docs, size, percent, doc_id, text).where("root is not null").select("root", "doc_id", "row").checkpoint()
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
+    copies = groups.join(first, "root").groupBy("row").agg(F.first(F.col("row") == F.col("first")).alias("stays"), F.count("*").alias("times"))
+    copies = copies.where("not stays or times > 1").select(F.col("row").alias("copy"), "stays").checkpoint()
+    if copies.count() <= BROADCAST_ROWS:
+        copies = F.broadcast(copies)
+    row = F.xxhash64(doc_id, text)
+    alone = docs.join(copies, row == copies["copy"], "left_anti")
+    again = copies.where("stays")
+    repeated = docs.join(again, row == again["copy"], "left_semi")
+    return alone.union(repeated.dropDuplicates([doc_id, text]))
