@@ -4,8 +4,9 @@ Sets are put in one global order, rare n-grams first. Two sets can only be
 similar enough if they share an n-gram near the start of both, so only these
 prefixes are indexed. The index is searched in two steps:
 
-* each set is compared with one partner, the smallest set under most of its
-  n-grams. This joins a group of near copies with one comparison each;
+* each set is compared with two partners, which stand first and next to it
+  under most of its n-grams. This joins most of a large group of near copies
+  without comparing all its pairs;
 * sets that share an n-gram but are still in different groups are compared in
   full. An n-gram under which many such sets meet is too common to select
   them: there the prefixes are extended by one n-gram, and pairs of common
@@ -31,12 +32,14 @@ from hubrisk.session import ensure_checkpoint_dir
 
 #: An n-gram in more than one of this many documents counts as frequent.
 FREQUENT_ONE_IN = 2000
+#: Prefixes are one ``EXTRA``-th of the set longer than need be, so similar sets share as many n-grams in them.
+EXTRA = 20
 #: Sets of different groups under one n-gram, from which on pairs of n-grams are used.
 CROWDED = 50
 #: So many row numbers (16 bytes each) are sent to every executor at most; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
-#: A frequent n-gram's sets are first gathered in so many parts.
-LANES = 64
+#: The sets under one n-gram are gathered in parts of about this many.
+LANE_ROWS = 10_000
 
 
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
@@ -70,13 +73,13 @@ def frequent_shingles(docs: DataFrame, size: int, text: str) -> dict[int, int]:
 
 
 def _prefixes(docs: DataFrame, frequent: dict[int, int], size: int, percent: int) -> DataFrame:
-    """Rows (gram, node, n, place, often): where each n-gram of a set's prefix stands in the global order."""
+    """Rows (gram, node, n, place, lanes): where each n-gram of a set's prefix stands in the global order."""
     known = np.array(sorted(frequent), np.int64)
-    ranks = np.array([frequent[gram].bit_length() for gram in known.tolist()] + [0], np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast((known, ranks))
+    times = np.array([frequent[gram] for gram in known.tolist()] + [0], np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast((known, times))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, ranks = shared.value
+        known, times = shared.value
         for batch in batches:
             rows = []
             for value in batch["text"]:
@@ -86,52 +89,66 @@ def _prefixes(docs: DataFrame, frequent: dict[int, int], size: int, percent: int
                 signed, n = grams.view(np.int64), len(grams)
                 at = np.searchsorted(known, signed)
                 at[at < len(known)] = np.where(known[at[at < len(known)]] == signed[at < len(known)], at[at < len(known)], len(known))
-                rank = ranks[at]
-                first = np.lexsort((signed, rank))[: n - -(-percent * n // 100) + 2]
-                rows.append((signed[first], np.full(len(first), set_id(grams)), np.full(len(first), n), np.arange(1, len(first) + 1), rank[first] > 0))
+                often = times[at]
+                first = np.lexsort((signed, np.frexp(often)[1]))[: n - -(-percent * n // 100) + 2 + n // EXTRA]
+                rows.append((signed[first], np.full(len(first), set_id(grams)), np.full(len(first), n), np.arange(1, len(first) + 1), 1 + often[first] // LANE_ROWS))
             columns = [np.concatenate(column) for column in zip(*rows, strict=True)] or [[]] * 5
-            yield pd.DataFrame(dict(zip(["gram", "node", "n", "place", "often"], columns, strict=True)))
+            yield pd.DataFrame(dict(zip(["gram", "node", "n", "place", "lanes"], columns, strict=True)))
 
-    return docs.mapInPandas(index, "gram long, node long, n int, place int, often boolean")
+    return docs.mapInPandas(index, "gram long, node long, n int, place int, lanes int")
+
+
+def _unread(n: Column, percent: int) -> Column:
+    """How many n-grams of a set of ``n`` lie behind its prefix."""
+    return F.ceil(percent * n / 100) - 2 - F.floor(n / EXTRA)
 
 
 def _needed(percent: int) -> Column:
     """How many n-grams the prefixes of sets ``a`` and ``b`` must share at least if the sets are similar.
 
     Similar sets share a given part of both sizes, and what lies behind the
-    prefixes of the larger one can only make up for some of it.
+    prefixes can only make up for some of it.
     """
     shared = F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent))
-    return shared - (F.ceil(percent * F.greatest("a_n", "b_n") / 100) - 2)
+    return shared - F.greatest(_unread(F.col("a_n"), percent), _unread(F.col("b_n"), percent))
 
 
 def _partners(shared: DataFrame) -> DataFrame:
-    """For each set that has a likely near copy one partner: the set that comes first under most of its n-grams.
+    """For each set with likely near copies two of them: those that stand first, and next to it, under most n-grams.
 
-    It must do so for a tenth of the set. Near copies missed here are found by the full search.
+    A partner must do so for a tenth of the set. Links missed here are found by the full search.
     """
-    first = shared.groupBy("gram").agg(F.min(F.struct("node", "n")).alias("first"))
-    return (
-        shared.join(first, "gram")
-        .where("node != first.node")
-        .groupBy(F.col("node").alias("a"), "n", F.col("first").alias("b"))
-        .agg(F.count("*").alias("times"))
-        .where(10 * F.col("times") >= F.greatest("n", "b.n"))
-        .groupBy("a")
-        .agg(F.max_by("b.node", F.struct("times", "b")).alias("b"))
-    )
+
+    def most_often(place: str) -> DataFrame:
+        return (
+            shared.where(F.col("node") != F.col(place))
+            .groupBy(F.col("node").alias("a"), "n", F.col(place).alias("b"))
+            .agg(F.count("*").alias("times"))
+            .where(10 * F.col("times") >= F.col("n"))
+            .groupBy("a")
+            .agg(F.max_by("b", F.struct("times", "b")).alias("b"))
+        )
+
+    return most_often("first").union(most_often("previous")).distinct()
+
+
+def _sized(rows: DataFrame) -> DataFrame:
+    """The stored rows, sent to every executor if there are few of them."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def _across_groups(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Every pair of sets in different groups that may be similar."""
-    rows = shared.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = shared.join(_sized(groups), "node", "left").withColumn("root", F.coalesce("root", "node"))
     grams = rows.groupBy("gram").agg(F.count("*").alias("sets"), F.min("root").alias("low"), F.max("root").alias("high"))
+    grams = grams.where("low != high").select("gram", "sets").checkpoint()
     crowded = F.col("sets") > CROWDED
     rows = (
-        rows.join(grams.where("low != high").select("gram", "sets"), "gram")
+        rows.join(_sized(grams), "gram")
         .withColumn("common", F.sum(crowded.cast("int")).over(Window.partitionBy("node")))
         # The smaller set of a pair shares more of itself, so a shorter prefix of it must already hold a shared n-gram.
         .withColumn("near", F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 2)
+        .checkpoint()
     )
     single = rows.where(~crowded).select(F.col("gram").alias("key"), "node", "root", "n", "common", "near")
     later = F.transform(
@@ -142,7 +159,7 @@ def _across_groups(shared: DataFrame, groups: DataFrame, percent: int) -> DataFr
         ),
     )
     double = (
-        rows.where(crowded)
+        rows.where(crowded & (F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 2))
         .groupBy("node", "root", "n", "common")
         .agg(F.array_sort(F.collect_list(F.struct("place", "gram", "near"))).alias("grams"))  # at most one prefix
         .select(F.explode(F.flatten(later)).alias("pair"), "node", "root", "n", "common")
@@ -206,15 +223,22 @@ def group_similar(
     sets = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), set_of("text").alias("set"))
     sets = sets.select("doc_id", "row", "set.*").checkpoint()
 
-    prefixes = _prefixes(docs.select("text"), frequent_shingles(docs, size, "text"), size, percent)
-    lane = F.when(F.col("often"), F.pmod("node", F.lit(LANES))).otherwise(0)
-    under = Window.partitionBy("gram", "lane")
+    originals = sets.groupBy("node").agg(F.min("row").alias("original"))
+    copies = sets.join(originals, "node").where("row != original").select(F.col("row").alias("copy")).distinct().checkpoint()
+    texts = docs.join(_sized(copies), F.xxhash64("doc_id", "text") == F.col("copy"), "left_anti").select("text")
+
+    under = Window.partitionBy("gram", "lane").orderBy("node")
     shared = (
-        prefixes.withColumn("lane", lane)
-        .withColumns({"low": F.min("node").over(under), "high": F.max("node").over(under)})
-        .where("often or low != high")
-        .select("gram", "node", "n", "place")
-        .distinct()
+        _prefixes(texts, frequent_shingles(texts, size, "text"), size, percent)
+        .withColumn("lane", F.pmod("node", "lanes"))
+        .withColumns({"first": F.first("node").over(under), "previous": F.lag("node").over(under), "next": F.lead("node").over(under)})
+        .where("lanes > 1 or previous is not null or next is not null")
+        .select("gram", "node", "n", "place", "first", "previous")
+        .repartition("node")
+        .dropDuplicates(["node", "gram"])
+        .withColumn("times", F.count("*").over(Window.partitionBy("node")))
+        .where(F.col("times") > F.floor(F.col("n") / EXTRA))  # fewer can't do for any partner
+        .drop("times")
         .checkpoint()
     )
 
@@ -223,14 +247,11 @@ def group_similar(
         pairs = pairs.checkpoint()
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         chosen = sets.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")).checkpoint()
-        if chosen.count() <= BROADCAST_ROWS:
-            chosen = F.broadcast(chosen)
         members = (
             docs.withColumn("row", F.xxhash64("doc_id", "text"))
-            .join(chosen, "row")
+            .join(_sized(chosen), "row")
             .select("node", grams_of("text").alias("grams"))
             .dropDuplicates(["node"])
-            .checkpoint()
         )
         left = members.select(F.col("node").alias("a"), F.col("grams").alias("a_grams"))
         right = members.select(F.col("node").alias("b"), F.col("grams").alias("b_grams"))
@@ -240,7 +261,8 @@ def group_similar(
         return compared.select("a", "b").checkpoint()
 
     links = similar(_partners(shared))
-    links = links.union(similar(_across_groups(shared, connected(links), percent)))
+    groups = connected(links)
+    links = links.union(similar(_across_groups(shared, groups, percent)))
     roots = sets.join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = roots.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return roots.join(names, "root", "left").select(
@@ -259,8 +281,7 @@ def keep_one_of_each(
     first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
     copies = groups.join(first, "root").groupBy("row").agg(F.first(F.col("row") == F.col("first")).alias("stays"), F.count("*").alias("times"))
     copies = copies.where("not stays or times > 1").select(F.col("row").alias("copy"), "stays").checkpoint()
-    if copies.count() <= BROADCAST_ROWS:
-        copies = F.broadcast(copies)
+    copies = _sized(copies)
     row = F.xxhash64(doc_id, text)
     alone = docs.join(copies, row == copies["copy"], "left_anti")
     again = copies.where("stays")
