@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from hubrisk.llm.decontamination import find_benchmark_text
 from hubrisk.llm.line_cleaning import clean_lines
+from hubrisk.llm.lm_scoring import score_texts
 from hubrisk.llm.mixing import mix_sources
 from hubrisk.llm.ngram_join import group_similar
 from hubrisk.llm.quality_classifier import fit_quality, score_quality
 from hubrisk.llm.sharding import shard_rows
+from hubrisk.llm.substring_dedup import remove_repeats
 
 SHARDS = 24
 QUALITY_THRESHOLD = 0.3
@@ -86,3 +88,17 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mixture that favours small sources a little, with its block's release and deadline."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
     return mix_sources(docs).select("doc_id", "source", "mix.*")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of 50 words or more of earlier ones, and a digest of the rest."""
+    return remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a word model and a word-pair model; a seventh is never learned from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(id_remainder(7) == 2, F.lit(False))
+    return score_texts(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), "lm.*")

@@ -4,8 +4,8 @@ Sets are put in one global order, rare n-grams first. Two sets can only be
 similar enough if they share an n-gram near the start of both, so only these
 prefixes are indexed. The index is searched in two steps:
 
-* each set is compared with two partners, which stand first and next to it
-  under most of its n-grams. This joins most of a large group of near copies
+* each set is compared with up to four partners, which stand first or shortly
+  before it under most of its n-grams. This joins most of a large group of near copies
   without comparing all its pairs;
 * sets that share an n-gram but are still in different groups are compared in
   full. An n-gram under which many such sets meet is too common to select
@@ -19,6 +19,7 @@ compared n-gram by n-gram are linked.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,8 @@ EXTRA = 20
 CROWDED = 50
 #: So many row numbers (16 bytes each) are sent to every executor at most; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Where a set's partners stand under an n-gram.
+PARTNERS = ("first", "before_1", "before_2", "before_3")
 #: The sets under one n-gram are gathered in parts of about this many.
 LANE_ROWS = 10_000
 
@@ -114,7 +117,7 @@ def _needed(percent: int) -> Column:
 
 
 def _partners(shared: DataFrame) -> DataFrame:
-    """For each set with likely near copies two of them: those that stand first, and next to it, under most n-grams.
+    """For each set with likely near copies some of them: those that stand first, or shortly before it, under most n-grams.
 
     A partner must do so for a tenth of the set. Links missed here are found by the full search.
     """
@@ -129,7 +132,7 @@ def _partners(shared: DataFrame) -> DataFrame:
             .agg(F.max_by("b", F.struct("times", "b")).alias("b"))
         )
 
-    return most_often("first").union(most_often("previous")).distinct()
+    return reduce(DataFrame.union, map(most_often, PARTNERS)).distinct()
 
 
 def _sized(rows: DataFrame) -> DataFrame:
@@ -231,9 +234,10 @@ def group_similar(
     shared = (
         _prefixes(texts, frequent_shingles(texts, size, "text"), size, percent)
         .withColumn("lane", F.pmod("node", "lanes"))
-        .withColumns({"first": F.first("node").over(under), "previous": F.lag("node").over(under), "next": F.lead("node").over(under)})
-        .where("lanes > 1 or previous is not null or next is not null")
-        .select("gram", "node", "n", "place", "first", "previous")
+        .withColumns({"first": F.first("node").over(under), "next": F.lead("node").over(under)})
+        .withColumns({f"before_{i}": F.lag("node", i).over(under) for i in (1, 2, 3)})
+        .where("lanes > 1 or before_1 is not null or next is not null")
+        .select("gram", "node", "n", "place", *PARTNERS)
         .repartition("node")
         .dropDuplicates(["node", "gram"])
         .withColumn("times", F.count("*").over(Window.partitionBy("node")))
