@@ -16,6 +16,7 @@ from hubrisk.llm.lm_scoring import score_texts
 from hubrisk.llm.mixing import mix_sources
 from hubrisk.llm.ngram_join import group_similar
 from hubrisk.llm.quality_classifier import fit_quality, score_quality
+from hubrisk.llm.secret_scan import find_secrets
 from hubrisk.llm.sharding import shard_rows
 from hubrisk.llm.substring_dedup import remove_repeats
 
@@ -102,3 +103,23 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(id_remainder(7) == 2, F.lit(False))
     return score_texts(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), "lm.*")
+
+
+def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials, with counts and a digest of the three basic kinds."""
+    found = find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    basic = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(secrets, lambda span: span["kind"] == kind)).cast("long")
+
+    secrets = F.col("secrets")
+    return found.select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in basic),
+        F.sha2(listed(F.filter(secrets, lambda span: span["kind"].isin(*basic))).cast("binary"), 256).alias("base_sha256"),
+        listed(secrets).alias("spans"),
+    )

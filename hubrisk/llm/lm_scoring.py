@@ -149,8 +149,9 @@ def score_texts(
     docs = docs.withColumn(out, state)
     blocks = max(1, -(-distinct // VOCABULARY_BLOCK))
     for number in range(blocks):
-        block = words.where(F.pmod("gram", F.lit(blocks)) == number).select("gram", "n").toPandas().sort_values("gram")
-        known = spark.sparkContext.broadcast((block["gram"].to_numpy(), np.append(block["n"].to_numpy(), 0)))
+        block = words.where(F.pmod("gram", F.lit(blocks)) == number).select("gram", "n").toArrow()
+        grams, order = block["gram"].to_numpy(), np.argsort(block["gram"].to_numpy())
+        known = spark.sparkContext.broadcast((grams[order], np.append(block["n"].to_numpy()[order], 0)))
         if number:
             docs = docs.checkpoint()  # so that one block at a time is in memory
 

@@ -92,9 +92,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
         ends = rows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
         return rows.join(ends, "hash").where(keep).groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
 
-    with_id = docs.where("doc_id is not null")
-    filed = with_id.select("doc_id", F.explode(_udf(files, "array<long>")("text", "text")).alias("hash"))
+    filed = docs.where("doc_id is not null").select("doc_id", F.explode(_udf(files, "array<long>")("text", "text")).alias("hash"))
     opened = shared(filed, F.lit(True))
-    again = with_id.join(opened, "doc_id").select("doc_id", F.explode(_udf(runs, "array<long>")("text", "hashes")).alias("hash"))
+    again = docs.join(opened, "doc_id", "left").select("doc_id", F.explode(_udf(runs, "array<long>")("text", "hashes")).alias("hash"))
     repeats = shared(again, F.col("doc_id") > F.col("first"))
     return docs.join(repeats, "doc_id", "left").select("doc_id", cleaned("text", "hashes").alias("out")).select("doc_id", "out.*")
