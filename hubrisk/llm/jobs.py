@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubrisk.llm.decontamination import find_benchmark_text
+from hubrisk.llm.html_extract import extract_main_text
 from hubrisk.llm.line_cleaning import clean_lines
 from hubrisk.llm.lm_scoring import score_texts
 from hubrisk.llm.mixing import mix_sources
@@ -123,3 +124,10 @@ def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter(secrets, lambda span: span["kind"].isin(*basic))).cast("binary"), 256).alias("base_sha256"),
         listed(secrets).alias("spans"),
     )
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page, without menus, notices, adverts and other page furniture."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    text = F.col("main_text")
+    return extract_main_text(pages).select("page_id", "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars"))
