@@ -27,6 +27,7 @@ MOST_FILTER_BYTES = 256 * 2**20
 SLICE_ENTRIES = 2**20
 BITS_PER_ENTRY = 12
 PROBES = 5
+TEXTS_AT_ONCE = 200
 #: Words of the vocabulary that one pass over the texts looks up.
 VOCABULARY_BLOCK = 16 * 2**20
 
@@ -70,15 +71,17 @@ class CountFilter:
             level += 1
         return found
 
-    def log10_probability(self, text: str | None, weight: float) -> float:
-        """Of the text and its end. A pair's share is smoothed with ``weight`` times the word's own."""
-        tokens = _tokens(text)
-        alone = self.counts(tokens)
-        before = np.concatenate((self.counts(np.array([END])), alone[:-1]))
+    def log10_probabilities(self, texts: list[str | None], weight: float) -> np.ndarray:
+        """Of each text and its end. A pair's share is smoothed with ``weight`` times the word's own."""
+        each = [_tokens(text) for text in texts]
+        starts = np.cumsum([0, *map(len, each[:-1])])
+        alone = self.counts(np.concatenate(each))
+        before = np.roll(alone, 1)
+        before[starts] = self.counts(np.array([END]))[0]
         words = (alone + 1) / (self.tokens + self.distinct + 1)
         # A rounded count is over half the true one, so twice that many pairs bound the sum of shares by one.
-        shares = (self.counts(_pairs(tokens)) + weight * words) / (2 * before + weight)
-        return float(np.log10(shares).sum())
+        shares = (self.counts(np.concatenate(list(map(_pairs, each)))) + weight * words) / (2 * before + weight)
+        return np.add.reduceat(np.log10(shares), starts)
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
@@ -142,7 +145,8 @@ def score_texts(
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.value.log10_probability(value, weight) for value in texts], dtype="float64")
+        parts = (texts.iloc[i : i + TEXTS_AT_ONCE].tolist() for i in range(0, len(texts), TEXTS_AT_ONCE))
+        return pd.Series(np.concatenate([model.value.log10_probabilities(part, weight) for part in parts] or [[]]), dtype="float64")
 
     kind = "n_tokens long, n_known long, log10_counts double"
     state = F.struct(F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("log10_counts"))
