@@ -11,12 +11,13 @@ pass ``MOST_FILTER_BYTES``, the rarest pairs of words are left out until it fits
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubrisk.llm.words import window_hashes, word_hashes, words_of
@@ -28,8 +29,11 @@ SLICE_ENTRIES = 2**20
 BITS_PER_ENTRY = 12
 PROBES = 5
 TEXTS_AT_ONCE = 200
+COUNTED_AT_ONCE = 2500
 #: Words of the vocabulary that one pass over the texts looks up.
 VOCABULARY_BLOCK = 16 * 2**20
+#: What is known of a text so far.
+STATE = "n_tokens long, n_known long, log10_counts double, score double"
 
 
 def _tokens(text: str | None) -> np.ndarray:
@@ -60,7 +64,8 @@ class CountFilter:
     distinct: int
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The rounded count of every n-gram; 0 if it is not in the filter."""
+        """The rounded count of every n-gram; 0 if it is not in the filter. Repeated n-grams are probed once."""
+        grams, back = np.unique(grams, return_inverse=True)
         found, there, level = np.zeros(len(grams)), np.arange(len(grams)), 0
         while len(there) and self.slices:
             held = np.ones(len(there), bool)
@@ -69,11 +74,10 @@ class CountFilter:
             there = there[held]
             found[there] = 2.0**level
             level += 1
-        return found
+        return found[back]
 
-    def log10_probabilities(self, texts: list[str | None], weight: float) -> np.ndarray:
-        """Of each text and its end. A pair's share is smoothed with ``weight`` times the word's own."""
-        each = [_tokens(text) for text in texts]
+    def log10_probabilities(self, each: list[np.ndarray], weight: float) -> np.ndarray:
+        """Of each text's tokens, its end included. A pair's share is smoothed with ``weight`` times the word's own."""
         starts = np.cumsum([0, *map(len, each[:-1])])
         alone = self.counts(np.concatenate(each))
         before = np.roll(alone, 1)
@@ -89,10 +93,11 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tokens = [_tokens(value) for value in batch["text"]]
-            for pair, grams in ((False, tokens), (True, map(_pairs, tokens))):
-                found, times = np.unique(np.concatenate(list(grams)), return_counts=True)
-                yield pd.DataFrame({"gram": found.view(np.int64), "pair": pair, "n": times})
+            for start in range(0, len(batch), COUNTED_AT_ONCE):
+                tokens = [_tokens(value) for value in batch["text"].iloc[start : start + COUNTED_AT_ONCE]]
+                for pair, grams in ((False, tokens), (True, map(_pairs, tokens))):
+                    found, times = np.unique(np.concatenate(list(grams)), return_counts=True)
+                    yield pd.DataFrame({"gram": found.view(np.int64), "pair": pair, "n": times})
 
     return texts.mapInPandas(count, "gram long, pair boolean, n long").groupBy("gram", "pair").agg(F.sum("n").alias("n"))
 
@@ -125,6 +130,33 @@ def build_filter(counts: DataFrame, tokens: int, distinct: int, min_pairs: int =
     return CountFilter(bits, slices, tokens, distinct)
 
 
+def _scored(known: Broadcast, model: Broadcast | None, weight: float) -> Callable[..., Column]:
+    """Adds what one block of the vocabulary knows of each text to its state; with a ``model``, its score too."""
+
+    @F.pandas_udf(STATE)
+    def scored(texts: pd.Series, state: pd.DataFrame) -> pd.DataFrame:
+        grams, times = known.value
+        state = state.copy()
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            rows = slice(start, start + TEXTS_AT_ONCE)
+            each = [_tokens(text) for text in texts.iloc[rows]]
+            lengths = np.array(list(map(len, each)))
+            starts = np.cumsum(lengths) - lengths
+            words, back = np.unique(np.concatenate(each).view(np.int64), return_inverse=True)
+            at = np.searchsorted(grams, words)
+            there = at < len(grams)
+            there[there] = grams[at[there]] == words[there]
+            at[~there] = len(grams)
+            state.iloc[rows, 0] = lengths
+            state.iloc[rows, 1] += np.add.reduceat(there[back].astype(np.int64), starts)
+            state.iloc[rows, 2] += np.add.reduceat(np.log10(times[at] + 1.0)[back], starts)
+            if model is not None:
+                state.iloc[rows, 3] = model.value.log10_probabilities(each, weight)
+        return state
+
+    return scored
+
+
 def score_texts(
     docs: DataFrame, training: DataFrame, text: str = "text", out: str = "lm", weight: float = 100.0
 ) -> DataFrame:
@@ -143,14 +175,7 @@ def score_texts(
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     model = spark.sparkContext.broadcast(build_filter(counts, tokens, distinct))
 
-    @F.pandas_udf("double")
-    def scores(texts: pd.Series) -> pd.Series:
-        parts = (texts.iloc[i : i + TEXTS_AT_ONCE].tolist() for i in range(0, len(texts), TEXTS_AT_ONCE))
-        return pd.Series(np.concatenate([model.value.log10_probabilities(part, weight) for part in parts] or [[]]), dtype="float64")
-
-    kind = "n_tokens long, n_known long, log10_counts double"
-    state = F.struct(F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("log10_counts"))
-    docs = docs.withColumn(out, state)
+    docs = docs.withColumn(out, F.from_json(F.lit('{"n_tokens":0,"n_known":0,"log10_counts":0,"score":0}'), STATE))
     blocks = max(1, -(-distinct // VOCABULARY_BLOCK))
     for number in range(blocks):
         block = words.where(F.pmod("gram", F.lit(blocks)) == number).select("gram", "n").toArrow()
@@ -158,27 +183,13 @@ def score_texts(
         known = spark.sparkContext.broadcast((grams[order], np.append(block["n"].to_numpy()[order], 0)))
         if number:
             docs = docs.checkpoint()  # so that one block at a time is in memory
-
-        @F.pandas_udf(kind)
-        def looked_up(texts: pd.Series, n_known: pd.Series, log10_counts: pd.Series) -> pd.DataFrame:
-            grams, times = known.value
-            rows = []
-            for value, so_far, total in zip(texts, n_known, log10_counts, strict=True):
-                found = _tokens(value).view(np.int64)
-                at = np.searchsorted(grams, found)
-                there = at < len(grams)
-                there[there] = grams[at[there]] == found[there]
-                at[~there] = len(grams)
-                rows.append((len(found), so_far + int(there.sum()), total + float(np.log10(times[at] + 1.0).sum())))
-            return pd.DataFrame(rows, columns=["n_tokens", "n_known", "log10_counts"])
-
-        docs = docs.withColumn(out, looked_up(F.col(text), F.col(out)["n_known"], F.col(out)["log10_counts"]))
+        docs = docs.withColumn(out, _scored(known, None if number else model, weight)(F.col(text), F.col(out)))
     base = F.col(out)["log10_counts"] - F.col(out)["n_tokens"] * F.log10(F.lit(float(tokens + distinct + 1)))
     result = F.struct(
         F.col(out)["n_tokens"].alias("n_tokens"),
         F.col(out)["n_known"].alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        scores(F.col(text)).alias("score"),
+        F.col(out)["score"].alias("score"),
     )
     return docs.withColumn(out, result)
