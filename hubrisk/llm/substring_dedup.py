@@ -12,7 +12,8 @@ level, and only where it branches between documents:
   document keeps it. Neighbouring repeats join to passages of any length.
 
 Counts at both levels are summed before they are moved, so a passage in a third
-of all documents costs no task more than a rare one.
+of all documents costs no task more than a rare one. Of equal texts only the one
+with the smallest id enters the tree: whatever the others hold, it holds first.
 """
 
 from __future__ import annotations
@@ -62,6 +63,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     nothing from others. A NULL text has no words. Other columns are ignored.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    content = F.xxhash64("text")
 
     def files(text: str | None, _: object) -> np.ndarray:
         return _signed(np.unique(_files(word_hashes(words_of(text)), window)))
@@ -72,8 +74,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
         words = word_hashes(words_of(text))
         return np.unique(_signed(window_hashes(words, window))[np.isin(_signed(_files(words, window)), opened)])
 
-    def left(text: str | None, repeats: np.ndarray | None) -> tuple:
+    def left(text: str | None, repeats: np.ndarray | None, copy: bool) -> tuple:
         words = words_of(text)
+        if copy and len(words) >= window:
+            return "", len(words), len(words)
         if repeats is None:
             return b" ".join(words).decode("utf-8"), len(words), 0
         starts = np.flatnonzero(np.isin(_signed(window_hashes(word_hashes(words), window)), repeats))
@@ -84,16 +88,21 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
         return b" ".join([words[i] for i in kept]).decode("utf-8"), len(words), len(words) - len(kept)
 
     @F.pandas_udf("text string, n_words long, n_removed long")
-    def cleaned(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([left(*row) for row in zip(texts, repeats, strict=True)], columns=["text", "n_words", "n_removed"])
+    def cleaned(texts: pd.Series, repeats: pd.Series, copies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([left(*row) for row in zip(texts, repeats, copies, strict=True)], columns=["text", "n_words", "n_removed"])
 
     def shared(rows: DataFrame, keep: Column) -> DataFrame:
         """Per document the hashes that several documents hold, as far as ``keep`` says so."""
         ends = rows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
         return rows.join(ends, "hash").where(keep).groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
 
-    filed = docs.where("doc_id is not null").select("doc_id", F.explode(_udf(files, "array<long>")("text", "text")).alias("hash"))
+    later = F.col("doc_id") > F.col("first")
+    copies = shared(docs.select("doc_id", content.alias("hash")), later).withColumnRenamed("hashes", "copies")
+    docs = docs.join(copies, "doc_id", "left").withColumn("copy", F.coalesce(F.array_contains("copies", content), F.lit(False)))
+    own = F.when(~F.col("copy") & F.col("doc_id").isNotNull(), F.col("text"))
+    filed = docs.select("doc_id", F.explode(_udf(files, "array<long>")(own, own)).alias("hash"))
     opened = shared(filed, F.lit(True))
-    again = docs.join(opened, "doc_id", "left").select("doc_id", F.explode(_udf(runs, "array<long>")("text", "hashes")).alias("hash"))
-    repeats = shared(again, F.col("doc_id") > F.col("first"))
-    return docs.join(repeats, "doc_id", "left").select("doc_id", cleaned("text", "hashes").alias("out")).select("doc_id", "out.*")
+    again = docs.join(opened, "doc_id", "left").select("doc_id", F.explode(_udf(runs, "array<long>")(own, "hashes")).alias("hash"))
+    repeats = shared(again, later)
+    found = docs.join(repeats, "doc_id", "left").select("doc_id", cleaned("text", "hashes", "copy").alias("out"))
+    return found.select("doc_id", "out.*")
