@@ -2,9 +2,10 @@
 
 Nodes are airport codes (exact text) and edges come from operated lines with
 both ends known. Each algorithm repeats a join of the current labels with the
-edges and an aggregate per node until nothing changes. Every round's result
-is checkpointed to the session's checkpoint folder, so each round's plan
-holds one round and a lost executor recomputes at most that round. The
+edges and an aggregate per node until nothing changes. The result
+is checkpointed to the session's checkpoint folder every round (every ten
+rounds for the airport rank), so plans stay short and a lost executor
+recomputes little. The
 figures that decide whether to go on (changed labels, largest change) are
 observed while the checkpoint is written, so a round costs one Spark job.
 (Caching between checkpoints was measured slower on these small per-node
@@ -56,7 +57,7 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def connected_components(edges: DataFrame, hub: str = R.HUB, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, hub: str = R.HUB) -> DataFrame:
     """Each node's component, named by its smallest code, with the component's size and whether it holds the hub.
 
     Min-label propagation over the undirected distinct edges: every round a
@@ -66,7 +67,7 @@ def connected_components(edges: DataFrame, hub: str = R.HUB, max_rounds: int = 1
     undirected = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     undirected = _cut(undirected)
     labels = _cut(nodes_of(pairs).select("node", F.col("node").alias("label")))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offered = undirected.join(labels, undirected["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
@@ -96,7 +97,6 @@ def rank_airports(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_rounds: int = 500,
     rounds_per_cut: int = 10,
 ) -> DataFrame:
     """Damped random-walk score (PageRank) over line counts; dangling nodes spread evenly.
@@ -135,31 +135,29 @@ def rank_airports(
         )
 
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
-    total, done = 1.0, 0
-    while done < max_rounds:
-        block = min(rounds_per_cut, max_rounds - done)
+    total = 1.0
+    while True:
         before = x
-        for _ in range(block):
+        for _ in range(rounds_per_cut):
             before, x = x, step(x)
         compared = x.join(before.withColumnRenamed("x", "_old"), "node")
         x, seen = _cut_measured(
             compared, delta=F.max(F.abs(F.col("x") - F.col("_old"))), total=F.sum("x")
         )
         x = x.drop("_old")
-        done += block
         total = seen["total"] or 1.0
-        if seen["delta"] is not None and seen["delta"] / total < tolerance:
+        if (seen["delta"] or 0.0) / total < tolerance:
             break
     return x.select(F.col("node").alias("cd_icao"), (F.col("x") / F.lit(total)).alias("score"))
 
 
-def hops_from(edges: DataFrame, source: str = R.HUB, max_rounds: int = 1000) -> DataFrame:
+def hops_from(edges: DataFrame, source: str = R.HUB) -> DataFrame:
     """Fewest directed edges from ``source`` to every reachable node (breadth-first, one join per level)."""
     pairs = _cut(edges.select("src", "dst").distinct())
     spark = edges.sparkSession
     reached = spark.createDataFrame([(source, 0)], "cd_icao string, saltos int")
     frontier = reached
-    for level in range(1, max_rounds + 1):
+    for level in count(1):
         step = pairs.join(frontier, pairs["src"] == frontier["cd_icao"]).select(F.col("dst").alias("cd_icao")).distinct()
         fresh = step.join(reached, "cd_icao", "left_anti").select("cd_icao", F.lit(level).alias("saltos"))
         fresh, seen = _cut_measured(fresh, n=F.count(F.lit(1)))
@@ -187,7 +185,7 @@ def usable_legs(lines: DataFrame, status: str = R.OPERATED) -> DataFrame:
 
 
 def earliest_arrivals(
-    legs: DataFrame, start, source: str = R.HUB, min_connection_min: int = 30, max_rounds: int = 1000
+    legs: DataFrame, start, source: str = R.HUB, min_connection_min: int = 30
 ) -> DataFrame:
     """Earliest arrival at every airport reachable from ``source`` leaving at or after ``start``.
 
@@ -208,7 +206,7 @@ def earliest_arrivals(
     best = spark.createDataFrame([(source,)], "node string").select(
         "node", start_ts.alias("arrival"), F.lit(0).alias("n_legs"), start_ts.alias("ready")
     )
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         reach = usable.join(best.select("node", "ready"), usable["src"] == best["node"]).filter(
             F.col("dep") >= F.col("ready")
         )

@@ -22,7 +22,7 @@ from hubrisk.operators.reports import preview, risk_report
 from hubrisk.plans import tables as T
 from hubrisk.plans.pipeline import bronze, build_gold, gold_paths
 from hubrisk.session import work_dir
-from hubrisk.sources.layers import publish_path_view, read_layer, spread_few_partitions, write_layer
+from hubrisk.sources.layers import publish_path_view, read_layer, staged, write_layer
 
 RULES = R.ConnectionRules()
 
@@ -271,12 +271,12 @@ def validate_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Store all lines split into quarantined and clean folders; return the quarantined ones."""
-    path = f"{work_dir(spark, 'quarantine')}/linhas"
-    split = Q.quarantine_split(spread_few_partitions(T.extract_lines(spark, root)))
-    write_layer(split, path, partition_if_present=("quarentena",), rebalance=False)
-    stored = read_layer(spark, path).filter(F.col("quarentena").cast("boolean"))
-    return stored.select("id_arquivo", *R.RAW_COLUMNS, "reasons")
+    """Store the quarantined lines, with their reasons, and the clean ones as two tables; return the quarantined ones."""
+    folder = work_dir(spark, "quarantine")
+    with staged(Q.quarantine_split(T.extract_lines(spark, root)), f"{folder}/linhas") as split:
+        split.filter("quarentena").drop("quarentena").write.parquet(f"{folder}/quarentena")
+        split.filter("not quarentena").drop("quarentena", "reasons").write.parquet(f"{folder}/limpas")
+    return read_layer(spark, f"{folder}/quarentena").select("id_arquivo", *R.RAW_COLUMNS, "reasons")
 
 
 def duplicate_lines_report(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,25 +30,20 @@ def write_layer(
     path: str,
     compression: str = "snappy",
     partition_if_present: Sequence[str] = (R.PARTITION_COLUMN,),
-    rebalance: bool = True,
 ) -> None:
     """Replace a layer with Parquet files, partitioned by any of ``partition_if_present`` the frame has.
 
-    Files become visible only when the write job commits, so a stopped write
-    never publishes a partial set of rows, and a rerun replaces what is there.
-    ``rebalance`` groups rows by partition value first; turn it off for a
-    partition column with only a few values, where each task writes few
-    files anyway and the extra shuffle would move every row.
+    The old files go only after all new rows have been computed and stored
+    beside them (see ``staged``).
     """
     by = [c for c in partition_if_present if c in df.columns]
-    if by and rebalance:
-        df = rebalanced(df, by)
-    elif by:
-        df = spread_few_partitions(df)
-    writer = df.write.mode("overwrite").option("compression", compression)
-    if by:
-        writer = writer.partitionBy(*by)
-    writer.parquet(path)
+    with staged(df, path) as rows:
+        if by:
+            rows = rebalanced(rows, by)
+        writer = rows.write.mode("overwrite").option("compression", compression)
+        if by:
+            writer = writer.partitionBy(*by)
+        writer.parquet(path)
 
 
 def rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -59,18 +56,21 @@ def rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *by)
 
 
-def spread_few_partitions(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the frame has fewer partitions than cores.
+@contextmanager
+def staged(df: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The rows of ``df``, computed in full and stored in a new folder beside ``path`` while the block runs.
 
-    A scan of a few large files can yield fewer tasks than there are cores,
-    and a costly write would then run on those few. The round-robin spread
-    only happens for such small inputs; a frame with enough partitions, as
-    every large input has, is written as it is, without a shuffle.
+    Replacing a layer deletes its old files first. Doing so only from staged
+    rows means that a failed computation leaves the old layer as it was, and
+    that a layer may be rebuilt from itself. If the block fails, the staged
+    folder stays, since it then holds the only full copy.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    folder = f"{path.rstrip('/')}-staged-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    yield spark.read.schema(df.schema).parquet(folder)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], compression: str = "snappy") -> None:
@@ -118,15 +118,17 @@ def publish_table(
     """Rebuild a Parquet catalog table ``schema.name`` stored at ``path``, replacing earlier files.
 
     Works whether or not the catalog already knows the table and whether or
-    not files are already at the path. Returns the table as stored.
+    not files are already at the path. A failed computation leaves the old
+    table as it was. Returns the table as stored.
     """
     spark = df.sparkSession
     full = f"{schema}.{name}"
     by = [c for c in partition_if_present if c in df.columns]
-    if by:
-        df = rebalanced(df, by)
-    writer = df.write.mode("overwrite").format("parquet").option("path", path).option("compression", compression)
-    if by:
-        writer = writer.partitionBy(*by)
-    writer.saveAsTable(full)
+    with staged(df, path) as rows:
+        if by:
+            rows = rebalanced(rows, by)
+        writer = rows.write.mode("overwrite").format("parquet").option("path", path).option("compression", compression)
+        if by:
+            writer = writer.partitionBy(*by)
+        writer.saveAsTable(full)
     return spark.table(full)

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubrisk import rules as R
-from hubrisk.operators.flights import standardize
+from hubrisk.operators.flights import standardize, touching_hub
 from hubrisk.operators.quality import quarantine_split
 from hubrisk.streaming.batches import read_batches, write_batch
 
 
 def start_quarantine(lines: DataFrame, quarantine: str, clean_silver: str, checkpoint: str):
-    """Start the job; each batch writes quarantined lines (all fields, reasons) and silver from the clean ones."""
+    """Start the job; each batch writes quarantined lines (all fields, reasons) and silver from the clean hub lines."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        split = quarantine_split(batch)
-        write_batch(split.filter("quarentena").drop("quarentena"), quarantine, batch_id)
-        clean = split.filter(~F.col("quarentena")).drop("quarentena", "reasons")
-        write_batch(standardize(clean, keep=["id_arquivo"]), clean_silver, batch_id)
+        split = quarantine_split(batch).persist()
+        try:
+            write_batch(split.filter("quarentena").drop("quarentena"), quarantine, batch_id)
+            clean = touching_hub(split.filter(~F.col("quarentena")).drop("quarentena", "reasons"))
+            write_batch(standardize(clean, keep=["id_arquivo"]), clean_silver, batch_id)
+        finally:
+            split.unpersist()
 
     return lines.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).start()
 

@@ -31,18 +31,6 @@ def test_fact_without_broadcast_uses_sort_merge_on_bins(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_spread_only_shuffles_frames_with_few_partitions(spark):
-    from hubrisk.sources.layers import spread_few_partitions
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, cores * 2)
-    assert "Exchange" not in _plan(spread_few_partitions(many))
-    few = spark.range(0, 1000, 1, 1)
-    spread = spread_few_partitions(few)
-    assert "RoundRobinPartitioning" in _plan(spread)
-    assert spread.count() == 1000
-
-
 def test_late_legs_are_counted_before_meeting_the_manifest(spark, data_root):
     from hubrisk.plans import queries as Q
 

@@ -1,7 +1,10 @@
 """Layer writes, partition overwrites, reruns and streaming jobs that restart."""
 
+import os
+import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from hubrisk import rules as R
@@ -9,15 +12,13 @@ from hubrisk.operators.connections import fact_connections
 from hubrisk.plans import tables as T
 from hubrisk.plans.incremental import update_fact_partitions, with_reference_date
 from hubrisk.sources.layers import overwrite_partitions, publish_path_view, publish_table, read_layer, write_layer
-from hubrisk.streaming import connections, movements
+from hubrisk.streaming import connections, ingest, movements, quarantine
 
 
 def test_partitioned_only_when_column_present(spark, scratch):
     df = spark.createDataFrame([(1, "2025-01-01"), (2, "2025-01-02")], "x int, dt_referencia string")
     write_layer(df, f"{scratch}/with")
     write_layer(df.drop("dt_referencia"), f"{scratch}/without")
-    import os
-
     assert any(name.startswith("dt_referencia=") for name in os.listdir(f"{scratch}/with"))
     assert not any(name.startswith("dt_referencia=") for name in os.listdir(f"{scratch}/without"))
 
@@ -103,3 +104,96 @@ def test_streamed_hourly_movements_equal_batch(spark, data_root, scratch):
     got = sorted(tuple(r) for r in movements.current_hourly(spark, table).collect())
     want = sorted(tuple(r) for r in hub_movements_per_hour(T.silver_legs(spark, root)).collect())
     assert got == want
+
+
+def test_failed_rewrite_keeps_the_old_rows(spark, scratch):
+    path = f"{scratch}/layer"
+    good = spark.createDataFrame([(1,), (2,)], "x int")
+    bad = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("stopped midway"))).otherwise(F.col("id")).cast("int").alias("x"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS gold_safe LOCATION '{scratch}/gold'")
+    write_layer(good, path)
+    publish_table(good, "t", f"{scratch}/gold/t", schema="gold_safe")
+    with pytest.raises(Exception, match="stopped midway"):
+        write_layer(bad, path)
+    with pytest.raises(Exception, match="stopped midway"):
+        publish_table(bad, "t", f"{scratch}/gold/t", schema="gold_safe")
+    assert read_layer(spark, path).count() == 2
+    assert spark.table("gold_safe.t").count() == 2
+
+
+def test_layer_can_be_rebuilt_from_itself(spark, scratch):
+    path = f"{scratch}/layer"
+    write_layer(spark.range(4), path)
+    write_layer(read_layer(spark, path).filter("id > 0"), path)
+    assert read_layer(spark, path).count() == 3
+    assert [name for name in os.listdir(scratch) if "staged" in name] == []
+
+
+def _line(**fields):
+    """One extract line made up for the test."""
+    return tuple(fields.get(name) for name in R.RAW_COLUMNS)
+
+
+def _leg(number, origin, target, departure, arrival):
+    return _line(
+        sigla_icao_empresa="AAA", numero_voo=number, sigla_icao_origem=origin, sigla_icao_destino=target,
+        partida_prevista=departure, partida_real=departure, chegada_prevista=arrival, chegada_real=arrival,
+        situacao_voo=R.OPERATED,
+    )
+
+
+def _lines(spark, *rows):
+    schema = ", ".join(f"{name} string" for name in R.RAW_COLUMNS)
+    return spark.createDataFrame(list(rows), schema).withColumn("id_arquivo", F.lit(1))
+
+
+def test_connections_from_batches_of_one_line(spark, scratch):
+    update = connections.ConnectionUpdater(f"{scratch}/store")
+    update(_lines(spark, _leg("1", "SBXX", R.HUB, "01/01/2025 08:00", "01/01/2025 10:00")), 0)
+    assert connections.stored_connections(spark, f"{scratch}/store").count() == 0
+    assert connections.stored_risk_counts(spark, f"{scratch}/store").count() == 0
+    update(_lines(spark, _leg("2", R.HUB, "SBYY", "01/01/2025 10:45", "01/01/2025 12:00")), 1)
+    update(_lines(spark, _leg("3", "SBXX", "SBYY", "01/01/2025 10:45", "01/01/2025 12:00")), 2)
+    assert connections.stored_connections(spark, f"{scratch}/store").count() == 1
+    assert [r.n for r in connections.stored_risk_counts(spark, f"{scratch}/store").collect()] == [1]
+
+
+def test_stream_without_bad_lines(spark, scratch):
+    rows = _lines(
+        spark,
+        _leg("1", "SBGL", R.HUB, "01/01/2025 08:00", "01/01/2025 10:00"),
+        _leg("2", "SBGL", "SBSP", "01/01/2025 08:00", "01/01/2025 10:00"),
+    )
+    rows.write.parquet(f"{scratch}/source")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/source")
+    query = quarantine.start_quarantine(stream, f"{scratch}/bad", f"{scratch}/clean", f"{scratch}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    assert quarantine.stored_quarantine(spark, f"{scratch}/bad").count() == 0
+    assert [r.nr_voo for r in read_layer(spark, f"{scratch}/clean").collect()] == ["1"]
+
+
+def test_files_are_taken_once_whatever_their_dates(spark, scratch):
+    landing, day = f"{scratch}/landing", 86400
+    os.makedirs(landing)
+    published = [("a.csv", 1, "UTF-8")]
+
+    def land(name, number, age):
+        leg = _leg(number, "SBGL", R.HUB, "01/01/2025 08:00", "01/01/2025 10:00")
+        with open(f"{landing}/{name}", "w", encoding="utf-8") as file:
+            file.write(";".join(R.RAW_COLUMNS) + "\n" + ";".join(value or "" for value in leg) + "\n")
+        os.utime(f"{landing}/{name}", (time.time() - age * day,) * 2)
+        query.processAllAvailable()
+
+    def manifest():
+        return spark.createDataFrame(published, "nome_arquivo string, id_arquivo int, codificacao string")
+
+    query = ingest.start_bronze_ingest(spark, landing, f"{scratch}/bronze", f"{scratch}/checkpoint", manifest)
+    land("a.csv", "1", 90)
+    published += [("b.csv", 2, "UTF-8"), ("c.csv", 3, "UTF-8")]  # known only after the start
+    land("b.csv", "2", 30)
+    land("a.csv", "1", 0)  # again under its old name
+    land("c.csv", "3", 60)  # older than the newest
+    query.stop()
+    got = sorted((r.id_arquivo, r.numero_voo) for r in ingest.stored_bronze(spark, f"{scratch}/bronze").collect())
+    assert got == [(1, "1"), (2, "2"), (3, "3")]
