@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hubrisk import rules as R
 from hubrisk.operators.dimensions import dim_carriers
 from hubrisk.operators.flights import standardize, touching_hub
-from hubrisk.streaming.batches import read_batches, write_batch
+from hubrisk.streaming.batches import BATCH, read_batches, write_batch
 
 
 def start_carrier_upsert(lines: DataFrame, table: str, checkpoint: str, hub: str = R.HUB):
@@ -17,8 +17,9 @@ def start_carrier_upsert(lines: DataFrame, table: str, checkpoint: str, hub: str
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = dim_carriers(standardize(touching_hub(batch, hub)))
-        stored = read_batches(spark, table, before=batch_id)
+        stored = read_batches(spark, table)
         if stored is not None:
+            stored = stored.filter(F.col(BATCH) < batch_id)
             known = stored.select("cd_icao_empresa")
             seen = seen.join(known, seen["cd_icao_empresa"].eqNullSafe(known["cd_icao_empresa"]), "left_anti")
         write_batch(seen, table, batch_id)
