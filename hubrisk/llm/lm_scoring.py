@@ -25,10 +25,13 @@ from hubrisk.session import ensure_checkpoint_dir
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 MOST_FILTER_BYTES = 256 * 2**20
-SLICE_ENTRIES = 2**20
-BITS_PER_ENTRY = 12
+#: Bits in one slice of the filter; a power of two, so that masks do for remainders.
+SLICE_BITS = 2**24
+SLICE_ENTRIES = SLICE_BITS // 12
 PROBES = 5
-TEXTS_AT_ONCE = 200
+#: Pairs of words that occur less often stay out of the model.
+LEAST_PAIRS = 2
+TEXTS_AT_ONCE = 400
 COUNTED_AT_ONCE = 2500
 #: Words of the vocabulary that one pass over the texts looks up.
 VOCABULARY_BLOCK = 16 * 2**20
@@ -41,17 +44,19 @@ def _tokens(text: str | None) -> np.ndarray:
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """Each token together with the one before it; the end of a text stands before its first."""
+    """Each token of one text or of several in a row, with the one before it; before a text's first stands an end."""
     return window_hashes(np.concatenate(([END], tokens)), 2)
 
 
-def _places(grams: np.ndarray, level: int, slices: int) -> Iterator[np.ndarray]:
-    """The bits that stand for the n-grams at a level: each lies in the n-gram's own slice."""
-    size = SLICE_ENTRIES * BITS_PER_ENTRY
-    start = ((grams >> np.uint64(1)) % np.uint64(slices)) * np.uint64(size)
-    for probe in range(PROBES):
-        mixed = (grams + np.uint64(level * PROBES + probe + 1) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
-        yield start + (mixed >> np.uint64(20)) % np.uint64(size)
+def _slice_starts(grams: np.ndarray, slices: int) -> np.ndarray:
+    """The first bit of every n-gram's own slice of the filter."""
+    return ((grams >> np.uint64(1)) % np.uint64(slices)) * np.uint64(SLICE_BITS)
+
+
+def _places(grams: np.ndarray, level: int, probe: int) -> np.ndarray:
+    """The bit, within its slice, that stands for each n-gram at a level under one of the ``PROBES`` hashes."""
+    step = (grams >> np.uint64(32)) | np.uint64(1)  # n-grams that meet in one place go on to different ones
+    return ((grams >> np.uint64(8)) + np.uint64(level * PROBES + probe) * step) & np.uint64(SLICE_BITS - 1)
 
 
 @dataclass(frozen=True)
@@ -67,66 +72,68 @@ class CountFilter:
         """The rounded count of every n-gram; 0 if it is not in the filter. Repeated n-grams are probed once."""
         grams, back = np.unique(grams, return_inverse=True)
         found, there, level = np.zeros(len(grams)), np.arange(len(grams)), 0
+        starts = _slice_starts(grams, max(1, self.slices))
         while len(there) and self.slices:
-            held = np.ones(len(there), bool)
-            for place in _places(grams[there], level, self.slices):
-                held &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            there = there[held]
+            for probe in range(PROBES):  # most n-grams that are missing fail the first one or two
+                place = starts + _places(grams, level, probe)
+                held = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                grams, starts, there = grams[held], starts[held], there[held]
             found[there] = 2.0**level
             level += 1
         return found[back]
 
-    def log10_probabilities(self, each: list[np.ndarray], weight: float) -> np.ndarray:
+    def log10_probabilities(self, tokens: np.ndarray, starts: np.ndarray, weight: float) -> np.ndarray:
         """Of each text's tokens, its end included. A pair's share is smoothed with ``weight`` times the word's own."""
-        starts = np.cumsum([0, *map(len, each[:-1])])
-        alone = self.counts(np.concatenate(each))
+        alone = self.counts(tokens)
         before = np.roll(alone, 1)
         before[starts] = self.counts(np.array([END]))[0]
         words = (alone + 1) / (self.tokens + self.distinct + 1)
         # A rounded count is over half the true one, so twice that many pairs bound the sum of shares by one.
-        shares = (self.counts(np.concatenate(list(map(_pairs, each)))) + weight * words) / (2 * before + weight)
+        shares = (self.counts(_pairs(tokens)) + weight * words) / (2 * before + weight)
         return np.add.reduceat(np.log10(shares), starts)
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """Rows ``(gram, pair, n)``: how often every word and every pair of neighbours occurs in all texts."""
+    """Rows ``(gram, pair, n)``: how often every word, and every pair of neighbours that recurs, is found in all texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), COUNTED_AT_ONCE):
                 tokens = [_tokens(value) for value in batch["text"].iloc[start : start + COUNTED_AT_ONCE]]
-                for pair, grams in ((False, tokens), (True, map(_pairs, tokens))):
-                    found, times = np.unique(np.concatenate(list(grams)), return_counts=True)
+                tokens = np.concatenate(tokens)
+                for pair, grams in ((False, tokens), (True, _pairs(tokens))):
+                    found, times = np.unique(grams, return_counts=True)
                     yield pd.DataFrame({"gram": found.view(np.int64), "pair": pair, "n": times})
 
-    return texts.mapInPandas(count, "gram long, pair boolean, n long").groupBy("gram", "pair").agg(F.sum("n").alias("n"))
+    counts = texts.mapInPandas(count, "gram long, pair boolean, n long").groupBy("gram", "pair").agg(F.sum("n").alias("n"))
+    return counts.where(~F.col("pair") | (F.col("n") >= LEAST_PAIRS))
 
 
-def build_filter(counts: DataFrame, tokens: int, distinct: int, min_pairs: int = 2) -> CountFilter:
+def build_filter(counts: DataFrame, tokens: int, distinct: int, min_pairs: int = LEAST_PAIRS) -> CountFilter:
     """A filter of all words and of the pairs that occur ``min_pairs`` times or more."""
     levels = F.floor(F.log2("n")).cast("int")
     while True:
         used = counts.where(~F.col("pair") | (F.col("n") >= min_pairs)).select("gram", levels.alias("level"))
         entries = used.agg(F.sum(F.col("level") + 1)).first()[0] or 0
         slices = -(-entries // SLICE_ENTRIES)
-        if slices * SLICE_ENTRIES * BITS_PER_ENTRY // 8 <= MOST_FILTER_BYTES or min_pairs > tokens:
+        if slices * SLICE_BITS // 8 <= MOST_FILTER_BYTES or min_pairs > tokens:
             break
         min_pairs *= 2
-    size = SLICE_ENTRIES * BITS_PER_ENTRY
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(size, bool)
+        bits = np.zeros(SLICE_BITS, bool)
         grams, most = rows["gram"].to_numpy().view(np.uint64), rows["level"].to_numpy()
         for level in range(most.max() + 1):
-            for place in _places(grams[most >= level], level, slices):
-                bits[(place % np.uint64(size)).astype(np.int64)] = True
+            held = grams[most >= level]
+            for probe in range(PROBES):
+                bits[_places(held, level, probe)] = True
         return pd.DataFrame({"slice": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     part = F.shiftrightunsigned("gram", 1) % max(1, slices)
     built = used.withColumn("slice", part.cast("int")).groupBy("slice").applyInPandas(build, "slice int, bits binary")
-    bits = np.zeros(slices * size // 8, np.uint8)
+    bits = np.zeros(slices * SLICE_BITS // 8, np.uint8)
     for row in built.toLocalIterator():
-        bits[row["slice"] * size // 8 : (row["slice"] + 1) * size // 8] = np.frombuffer(row["bits"], np.uint8)
+        bits[row["slice"] * SLICE_BITS // 8 : (row["slice"] + 1) * SLICE_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
     return CountFilter(bits, slices, tokens, distinct)
 
 
@@ -142,7 +149,8 @@ def _scored(known: Broadcast, model: Broadcast | None, weight: float) -> Callabl
             each = [_tokens(text) for text in texts.iloc[rows]]
             lengths = np.array(list(map(len, each)))
             starts = np.cumsum(lengths) - lengths
-            words, back = np.unique(np.concatenate(each).view(np.int64), return_inverse=True)
+            tokens = np.concatenate(each)
+            words, back = np.unique(tokens.view(np.int64), return_inverse=True)
             at = np.searchsorted(grams, words)
             there = at < len(grams)
             there[there] = grams[at[there]] == words[there]
@@ -151,7 +159,7 @@ def _scored(known: Broadcast, model: Broadcast | None, weight: float) -> Callabl
             state.iloc[rows, 1] += np.add.reduceat(there[back].astype(np.int64), starts)
             state.iloc[rows, 2] += np.add.reduceat(np.log10(times[at] + 1.0)[back], starts)
             if model is not None:
-                state.iloc[rows, 3] = model.value.log10_probabilities(each, weight)
+                state.iloc[rows, 3] = model.value.log10_probabilities(tokens, starts, weight)
         return state
 
     return scored
