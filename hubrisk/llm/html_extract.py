@@ -5,7 +5,9 @@ tags and classes become one node. A node whose content hardly changes from page
 to page has low entropy and is furniture (menus, notices, footers); one whose
 content differs on every page carries text. Nodes of low importance are cut
 from each page, together with elements that are no article text by their tag or
-class. An ``article`` or ``main`` element, where there is one, bounds the text.
+class. This holds inside ``article`` and ``main`` too. Those elements bound the
+text only where a site has too few pages to tell, and only if they hold at least
+half of what is left.
 """
 
 from __future__ import annotations
@@ -113,24 +115,29 @@ def read_blocks(html: str | None) -> list[Block]:
     return [block for block in page.blocks if block.text]
 
 
+def _nodes(block: Block) -> list[str]:
+    """The path of every node above a block."""
+    return ["/".join(block.path[:depth]) for depth in range(1, len(block.path) + 1)]
+
+
 def _branches(blocks: list[Block]) -> dict[str, str]:
-    """The whole text below each node of the page outside of its main element."""
+    """The whole text below each node of the page."""
     texts: dict[str, list[str]] = {}
     for block in blocks:
-        for depth in range(1, len(block.path) + 1) if not block.main and not block.cut else ():
-            texts.setdefault("/".join(block.path[:depth]), []).append(block.text)
+        for path in () if block.cut else _nodes(block):
+            texts.setdefault(path, []).append(block.text)
     return {path: "\n".join(parts) for path, parts in texts.items()}
 
 
-def main_text(html: str | None, unimportant: set[str]) -> str:
-    """The article's blocks, two line feeds between them."""
+def main_text(html: str | None, unimportant: set[str] | None) -> str:
+    """The article's blocks, two line feeds between them; ``unimportant`` is None if the site has too few pages to tell."""
     blocks = [block for block in read_blocks(html) if not block.cut]
-    if any(block.main for block in blocks):
-        blocks = [block for block in blocks if block.main]
-    else:
-        blocks = [
-            block for block in blocks if not any("/".join(block.path[:depth]) in unimportant for depth in range(1, len(block.path) + 1))
-        ]
+    if unimportant:
+        blocks = [block for block in blocks if unimportant.isdisjoint(_nodes(block))]
+    elif unimportant is None:
+        own = [block for block in blocks if block.main]
+        if 2 * sum(len(block.text) for block in own) >= sum(len(block.text) for block in blocks):
+            blocks = own
     return "\n\n".join(block.text for block in blocks)
 
 
@@ -172,13 +179,14 @@ def extract_main_text(
     An input column named ``out`` is replaced.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:\w+:)?//([^/?#]*)", 1)), F.lit(""))
-    low = node_importance(pages, host, html).where((F.col("pages") >= min_pages) & (F.col("importance") < least))
-    sites = low.groupBy("host").agg(F.collect_set("path").alias("unimportant")).select(F.struct("host", "unimportant").alias("site"))
+    nodes = node_importance(pages, host, html).where(F.col("pages") >= min_pages)
+    low = F.collect_set(F.when(F.col("importance") < least, F.col("path")))  # empty if all nodes are important
+    sites = nodes.groupBy("host").agg(low.alias("unimportant")).select(F.struct("host", "unimportant").alias("site"))
 
     @F.pandas_udf("string")
     def text(pages_html: pd.Series, unimportant: pd.Series) -> pd.Series:
         rows = zip(pages_html, unimportant, strict=True)
-        return pd.Series([main_text(value, set() if paths is None else set(paths)) for value, paths in rows], dtype=object)
+        return pd.Series([main_text(value, None if paths is None else set(paths)) for value, paths in rows], dtype=object)
 
     found = pages.join(sites, host == sites["site.host"], "left")
     kept = [pages[f"`{name}`"] for name in pages.columns if name != out]
