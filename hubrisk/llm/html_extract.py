@@ -5,14 +5,16 @@ tags and classes become one node. A node whose content hardly changes from page
 to page has low entropy and is furniture (menus, notices, footers); one whose
 content differs on every page carries text. Nodes of low importance are cut
 from each page, together with elements that are no article text by their tag or
-class. This holds inside ``article`` and ``main`` too. Those elements bound the
-text only where a site has too few pages to tell, and only if they hold at least
-half of what is left.
+class. A class or a form never cuts an element that wraps an article or most of
+the page's text. Importance counts inside ``article`` and ``main`` too. Those
+elements bound the text only where a site has too few pages to tell, and only if
+they hold at least half of what is left.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -23,9 +25,9 @@ from xxhash import xxh3_64_intdigest
 
 #: Elements that never hold article text.
 DROPPED = set(
-    "head script style noscript template iframe object svg canvas nav header footer aside form button select textarea dialog menu".split()
+    "head script style noscript template iframe object svg canvas nav header footer aside button select textarea dialog menu".split()
 )
-#: Words in an element's class, id or role that mark page furniture.
+#: Words in an element's class, id or role that mark page furniture, unless it wraps the article.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav\w*|menu"
     r"|breadcrumbs?|sidebar|footer|masthead|share|social|related|comments?|disqus|respond|login|search|pagination)(?:$|[\s_-])",
@@ -36,6 +38,8 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 MAIN = {"article", "main"}
+#: How many times a character in one of these counts when elements are compared, so that a long advert does not outweigh a short article.
+MAIN_WEIGHT = 4
 #: Opening one of these closes an open paragraph.
 CLOSES_P = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
@@ -47,6 +51,7 @@ class Block:
     path: tuple[str, ...]
     cut: bool
     main: bool
+    doubtful: tuple[int, ...]  # elements above it that are cut unless they wrap the article
     text: list[str] = field(default_factory=list)
 
 
@@ -55,14 +60,17 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, label, whether the element is cut
+        self.open: list[tuple[str, str, bool, int]] = []  # tag, label, whether the element is cut, its number if that is in doubt
         self.blocks: list[Block] = []
+        self.doubts = 0
+        self.wrappers: set[int] = set()  # doubtful elements that hold an article or main element
         self._start_block()
 
     def _start_block(self) -> None:
-        path = tuple(label for tag, label, _ in self.open if tag not in INLINE)
-        main = any(tag in MAIN for tag, _, _ in self.open)
-        self.blocks.append(Block(path, any(cut for _, _, cut in self.open), main))
+        path = tuple(label for tag, label, _, _ in self.open if tag not in INLINE)
+        main = any(tag in MAIN for tag, *_ in self.open)
+        doubtful = tuple(number for *_, number in self.open if number)
+        self.blocks.append(Block(path, any(cut for _, _, cut, _ in self.open), main, doubtful))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -78,11 +86,16 @@ class _Page(HTMLParser):
         known = dict(attrs)
         marks = " ".join(known.get(name) or "" for name in ("class", "id", "role"))
         # A header inside an article is the article's own heading.
-        own = tag == "header" and any(name in MAIN for name, _, _ in self.open)
+        inside = any(name in MAIN for name, *_ in self.open)
+        own = tag == "header" and inside
         hidden = "hidden" in known or known.get("aria-hidden") == "true"
-        cut = (tag in DROPPED and not own) or hidden or (tag not in MAIN | {"html", "body"} and bool(FURNITURE.search(marks)))
-        self.open.append((tag, f"{tag}.{known['class']}" if known.get("class") else tag, cut))
-        if tag not in INLINE or cut:
+        cut = (tag in DROPPED and not own) or hidden
+        doubtful = tag == "form" or (tag not in MAIN | {"html", "body"} and bool(FURNITURE.search(marks)))
+        if tag in MAIN and not inside and not cut and not any(above for _, _, above, _ in self.open):
+            self.wrappers.update(number for *_, number in self.open if number)
+        self.doubts += doubtful
+        self.open.append((tag, f"{tag}.{known['class']}" if known.get("class") else tag, cut, self.doubts if doubtful else 0))
+        if tag not in INLINE or cut or doubtful:
             self._start_block()
 
     def _close(self, tag: str, within: set[str]) -> None:
@@ -92,7 +105,7 @@ class _Page(HTMLParser):
                 closed = self.open[place:]
                 # Formatting that was left open does not end with the paragraph's neighbour.
                 del self.open[place:]
-                if any(name not in INLINE or cut for name, _, cut in closed):
+                if any(name not in INLINE or cut or number for name, _, cut, number in closed):
                     self._start_block()
                 return
             if self.open[place][0] in within:
@@ -112,7 +125,16 @@ def read_blocks(html: str | None) -> list[Block]:
     page.close()
     for block in page.blocks:
         block.text = " ".join("".join(block.text).split())
-    return [block for block in page.blocks if block.text]
+    blocks = [block for block in page.blocks if block.text]
+    held: Counter[int] = Counter()
+    for block in blocks:
+        if not block.cut:
+            size = len(block.text) * (MAIN_WEIGHT if block.main else 1)
+            held.update(dict.fromkeys((0, *block.doubtful), size))  # 0 stands for the page
+    wrappers = page.wrappers | {number for number, size in held.items() if 2 * size > held[0]}
+    for block in blocks:
+        block.cut = block.cut or not wrappers.issuperset(block.doubtful)
+    return blocks
 
 
 def _nodes(block: Block) -> list[str]:
