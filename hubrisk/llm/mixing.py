@@ -4,25 +4,30 @@ Each source's text is cut into blocks of equal volume. With weight ``w``, its
 block ``k`` may start at time ``k / w`` and is due by ``(k + 1) / w``, counted
 in blocks of the mixture; of the blocks that may start, the one due first comes
 next (Pfair scheduling). At any point every source is then less than one block
-away from its share. Weights are multiples of ``1 / period``, so the schedule
-repeats after ``period`` blocks: one period is worked out, and the place of any
-block of any source follows from it without going through those before.
+away from its share. The order of all blocks is worked out once, without the
+texts, and sent to the documents.
 
 The mixture ends when every document has been used once. Until then a source
-that runs out starts again, as long as ``max_epochs`` allows.
+that runs out starts again, as often as its weight demands.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubrisk.llm.ordering import running_total
 
 MIX = "struct<slot: bigint, epoch: int, block: bigint, release: bigint, deadline: bigint, offset: bigint>"
+#: Weights are multiples of one part in so many, which adds up to a block only after as many blocks.
+PARTS = 2**32
+#: Blocks of one source whose slots travel together.
+RUN = 4096
 
 
 def shares(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
@@ -38,23 +43,27 @@ def shares(weights: Mapping[str | None, float], period: int) -> dict[str | None,
     return found
 
 
-def schedule(parts: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """For each source the slots of its blocks in one period, earliest deadline first."""
-    period = sum(parts.values())
-    slots: dict[str | None, list[int]] = {name: [] for name in parts}
+def schedule(parts: Mapping[str | None, int], blocks: Mapping[str | None, int] | None = None) -> dict[str | None, array]:
+    """For each source the slots of its blocks, earliest deadline first, until each has had its number of ``blocks``.
+
+    Without ``blocks``, the schedule ends where it would repeat.
+    """
+    period, blocks = sum(parts.values()), parts if blocks is None else blocks
     names = sorted(parts, key=str)
+    slots = [array("q") for _ in names]
     waiting = [(0, i) for i in range(len(names))]  # by release
     ready: list[tuple[int, int]] = []  # by deadline
-    for slot in range(period):
+    slot, short = 0, sum(blocks[name] > 0 for name in names)
+    while short:
         while waiting and waiting[0][0] <= slot:
             i = heapq.heappop(waiting)[1]
-            block = len(slots[names[i]])
-            heapq.heappush(ready, (-(-(block + 1) * period // parts[names[i]]), i))
+            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * period // parts[names[i]]), i))
         i = heapq.heappop(ready)[1]
-        slots[names[i]].append(slot)
-        if len(slots[names[i]]) < parts[names[i]]:
-            heapq.heappush(waiting, (len(slots[names[i]]) * period // parts[names[i]], i))
-    return slots
+        slots[i].append(slot)
+        short -= len(slots[i]) == blocks[names[i]]
+        heapq.heappush(waiting, (len(slots[i]) * period // parts[names[i]], i))
+        slot += 1
+    return dict(zip(names, slots, strict=True))
 
 
 def mix_sources(
@@ -62,8 +71,6 @@ def mix_sources(
     weights: Mapping[str | None, float] | None = None,
     smoothing: float = 0.9,
     block_bytes: int = 4096,
-    period: int = 10_000,
-    max_epochs: int = 4,
     source: str = "source",
     text: str = "text",
     out: str = "mix",
@@ -84,29 +91,36 @@ def mix_sources(
         weights = {name: total**smoothing for name, total in totals.items()}
     if unknown := totals.keys() - weights.keys():
         raise ValueError(f"sources without a weight: {sorted(map(str, unknown))}")
-    parts = shares({name: weights[name] for name in totals}, max(period, 10 * len(totals))) if totals else {}
-    slots = schedule(parts)
+    parts = shares({name: weights[name] for name in totals}, PARTS) if totals else {}
+    slots = schedule(parts, {name: -(-total // block_bytes) for name, total in totals.items()})
 
-    def place(name: str | None, block: int) -> int:
-        return block // parts[name] * sum(parts.values()) + slots[name][block % parts[name]]
+    def key(name: str | None) -> str:
+        return "" if name is None else f"={name}"
 
-    end = max((place(name, (total - 1) // block_bytes) + 1 for name, total in totals.items()), default=0)
-    plan = docs.sparkSession.createDataFrame(
-        [("" if name is None else f"={name}", slots[name]) for name in totals], "label string, slots array<int>"
+    spark = docs.sparkSession
+    sources = spark.createDataFrame(
+        [(key(name), parts[name], -(-len(slots[name]) * block_bytes // total)) for name, total in totals.items()],
+        "label string, part long, epochs int",
     )
+    runs = [(key(name), start // RUN, own[start : start + RUN]) for name, own in slots.items() for start in range(0, len(own), RUN)]
+    kinds = pa.schema([("label", pa.string()), ("run", pa.int64()), ("slots", pa.list_(pa.int64()))])
+    columns = zip(*runs, strict=True) if runs else ([], [], [])
+    plan = spark.createDataFrame(pa.table([pa.array(list(column), kind.type) for column, kind in zip(columns, kinds, strict=True)], schema=kinds))
+
     label = F.coalesce(F.concat(F.lit("="), F.col(f"row.{source}").cast("string")), F.lit(""))
     kept = [name for name in docs.columns if name != out]
     placed = running_total(docs, volume, out, F.col(source))
     rows = placed.select(F.struct(*(F.col(f"`{name}`") for name in kept)).alias("row"), F.col(out).alias("at"))
-    rows = rows.withColumn("label", label).join(F.broadcast(plan), "label")  # the plan holds one period
-
-    def use(epoch: Column) -> Column:
-        offset = F.col("at.before") + epoch * F.col("at.total")
-        block, part, whole = F.floor(offset / block_bytes), F.size("slots"), sum(parts.values())
-        slot = F.floor(block / part) * whole + F.get("slots", F.pmod(block, part).cast("int"))
-        release, deadline = F.floor(block * whole / part), F.ceil((block + 1) * whole / part)
-        return F.struct(slot, epoch, block, release, deadline, offset).cast(MIX)
-
-    epochs = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), use)
-    uses = F.filter(epochs, lambda one: one["slot"] < end)
-    return rows.select("row", F.explode(uses).alias("use")).select("row.*", F.col("use").alias(out))
+    rows = rows.withColumn("label", label).join(F.broadcast(sources), "label")
+    uses = (
+        rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
+        .withColumn("offset", F.col("at.before") + F.col("epoch") * F.col("at.total"))
+        .withColumn("block", F.expr(f"offset div {block_bytes}"))
+        .withColumn("run", F.expr(f"block div {RUN}"))
+        .join(F.broadcast(plan), ["label", "run"])  # a few bytes for each block of text
+        .withColumn("slot", F.get("slots", (F.col("block") % RUN).cast("int")))
+        .where(F.col("slot").isNotNull())  # the mixture has ended
+    )
+    whole = sum(parts.values())  # whole numbers throughout, since doubles would round
+    release, deadline = F.expr(f"block * {whole}L div part"), F.expr(f"((block + 1) * {whole}L + part - 1) div part")
+    return uses.select("row.*", F.struct("slot", "epoch", "block", release, deadline, "offset").cast(MIX).alias(out))
