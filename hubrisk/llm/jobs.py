@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubrisk.llm.decontamination import find_benchmark_text
+from hubrisk.llm.fill_in_middle import fill_in_middle, original_text
 from hubrisk.llm.html_extract import extract_main_text
 from hubrisk.llm.line_cleaning import clean_lines
 from hubrisk.llm.lm_scoring import score_texts
@@ -20,9 +21,12 @@ from hubrisk.llm.quality_classifier import fit_quality, score_quality
 from hubrisk.llm.secret_scan import find_secrets
 from hubrisk.llm.sharding import shard_rows
 from hubrisk.llm.substring_dedup import remove_repeats
+from hubrisk.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 SHARDS = 24
 QUALITY_THRESHOLD = 0.3
+#: Sites whose pages are left out, and folders of them that stay in.
+SITE_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -131,3 +135,23 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     text = F.col("main_text")
     return extract_main_text(pages).select("page_id", "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars"))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's site and folder may be used, and the rule that says so."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "judged.*")
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged to learn filling in the middle: its form, sizes of the parts, and digests of the result and of the text rebuilt from it."""
+    moved = fill_in_middle(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "fim.*")
+    return moved.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("text"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
