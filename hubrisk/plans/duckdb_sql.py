@@ -48,7 +48,7 @@ PAIRS = f"""
 WITH operated AS (SELECT * FROM ({SILVER_LEGS}) WHERE nm_situacao_voo = 'REALIZADO'),
 arrivals AS (
   SELECT cd_icao_empresa, nr_voo AS nr_voo_chegada, dt_chegada_real, id_arquivo AS id_arquivo_chegada,
-         cd_icao_origem AS origem, epoch(dt_chegada_real) / 60 AS landed
+         cd_icao_origem AS origem, vl_atraso_chegada_min AS atraso_chegada, epoch(dt_chegada_real) / 60 AS landed
   FROM operated WHERE cd_icao_destino = 'SBGR'
 ),
 departures AS (
@@ -71,34 +71,6 @@ FACT_COLUMNS = (
 
 FACT_CONNECTIONS = f"SELECT {FACT_COLUMNS} FROM ({PAIRS})"
 
-DIM_AIRPORTS = f"""
-WITH labels (cd_icao, name, city) AS (
-  VALUES ('SBGR', 'Guarulhos', 'São Paulo'), ('SBRJ', 'Santos Dumont', 'Rio de Janeiro'),
-         ('SBGL', 'Galeão', NULL), ('SBSP', 'Congonhas', NULL)
-),
-ends AS (SELECT DISTINCT unnest([cd_icao_origem, cd_icao_destino]) AS cd_icao FROM ({SILVER_LEGS}))
-SELECT cd_icao, coalesce(name, 'Outros') AS nm_aeroporto, coalesce(city, 'Interior/Outros') AS nm_cidade
-FROM ends LEFT JOIN labels USING (cd_icao)
-"""
-
-DIM_CARRIERS = f"""
-SELECT cd_icao_empresa,
-       CASE WHEN cd_icao_empresa = 'GLO' THEN 'Gol Linhas Aéreas' WHEN cd_icao_empresa = 'TAM' THEN 'LATAM Brasil'
-            WHEN cd_icao_empresa = 'AZU' THEN 'Azul Linhas Aéreas' WHEN cd_icao_empresa = 'PTB' THEN 'VoePass'
-            ELSE 'Empresa - ' || cd_icao_empresa END AS nm_empresa
-FROM (SELECT DISTINCT cd_icao_empresa FROM ({SILVER_LEGS}))
-"""
-
-DIM_CALENDAR = f"""
-SELECT d AS sk_data,
-       CAST(year(d) AS INTEGER) AS nr_ano,
-       CAST(month(d) AS INTEGER) AS nr_mes,
-       CAST(day(d) AS INTEGER) AS nr_dia,
-       dayname(d) AS nm_dia_semana,
-       CAST(quarter(d) AS INTEGER) AS nr_trimestre
-FROM (SELECT DISTINCT CAST(dt_partida_prevista AS DATE) AS d FROM ({SILVER_LEGS}))
-"""
-
 RISK_REPORT = f"""
 WITH fact AS ({FACT_CONNECTIONS})
 SELECT 'total' AS section, CAST(NULL AS INTEGER) AS rank, CAST(NULL AS VARCHAR) AS cd_icao_empresa,
@@ -236,8 +208,7 @@ SELECT CAST(floor(janela_conexao_min / 10) * 10 AS INTEGER) AS bin_inicio,
        count(*) AS n_conexoes,
        count(dt_partida_real_saida) AS n_com_partida_real,
        avg((epoch(dt_partida_real_saida) - epoch(dt_partida_prevista)) / 60) AS atraso_medio_partida_min
-FROM ({PAIRS.replace('b.dt_partida_real AS dt_partida_real_saida',
-                     'b.dt_partida_real AS dt_partida_real_saida, a.vl_atraso_chegada_min AS atraso_chegada')})
+FROM ({PAIRS})
 GROUP BY ALL
 """
 
@@ -393,22 +364,21 @@ UNION ALL
 SELECT 'airport', code, count(*), count(*) FILTER (WHERE hub) FROM airport_use GROUP BY ALL
 """
 
-DIM_AIRPORTS_REGISTER = f"""
-SELECT d.cd_icao, d.nm_aeroporto, d.nm_cidade, r.nome AS nome_registro, r.cidade AS cidade_registro, r.uf, r.pais,
+# Register entries of the codes in use, without the dimensions' labels.
+AIRPORT_REGISTER_ENTRIES = f"""
+SELECT u.cd_icao, r.nome AS nome_registro, r.cidade AS cidade_registro, r.uf, r.pais,
        CAST(r.fuso_utc_min AS INTEGER) AS fuso_utc_min, r.cd_icao IS NOT NULL AS no_registro
-FROM ({DIM_AIRPORTS}) d LEFT JOIN aerodromos r ON d.cd_icao = r.cd_icao
+FROM (SELECT DISTINCT unnest([cd_icao_origem, cd_icao_destino]) AS cd_icao FROM ({SILVER_LEGS})) u
+LEFT JOIN aerodromos r ON u.cd_icao = r.cd_icao
 """
 
-DIM_CARRIERS_REGISTER = f"""
-WITH counts AS (
+CARRIER_REGISTER_ENTRIES = f"""
+SELECT u.cd_icao_empresa, r.nome AS nome_registro, r.cd_iata, r.pais, r.ativa, r.cd_icao IS NOT NULL AS no_registro,
+       u.n_realizados
+FROM (
   SELECT cd_icao_empresa, count(*) FILTER (WHERE nm_situacao_voo = 'REALIZADO') AS n_realizados
   FROM ({SILVER_LEGS}) GROUP BY ALL
-)
-SELECT d.cd_icao_empresa, d.nm_empresa, r.nome AS nome_registro, r.cd_iata, r.pais, r.ativa,
-       r.cd_icao IS NOT NULL AS no_registro, c.n_realizados
-FROM ({DIM_CARRIERS}) d
-LEFT JOIN empresas_aereas r ON d.cd_icao_empresa = r.cd_icao
-JOIN counts c ON d.cd_icao_empresa IS NOT DISTINCT FROM c.cd_icao_empresa
+) u LEFT JOIN empresas_aereas r ON u.cd_icao_empresa = r.cd_icao
 """
 
 STATUS_VALUES_PROFILE = f"""

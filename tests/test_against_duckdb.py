@@ -10,9 +10,6 @@ CASES = [
     (Q.transform_silver, S.TRANSFORM_SILVER),
     (Q.publish_staging_view, S.TRANSFORM_SILVER),
     (Q.build_fact_connections, S.FACT_CONNECTIONS),
-    (Q.build_dim_airports, S.DIM_AIRPORTS),
-    (Q.build_dim_carriers, S.DIM_CARRIERS),
-    (Q.build_dim_calendar, S.DIM_CALENDAR),
     (Q.risk_report_query, S.RISK_REPORT),
     (Q.count_stage_rows, S.COUNT_STAGE_ROWS),
     (Q.write_fact_partitioned, S.WRITE_FACT_PARTITIONED),
@@ -42,8 +39,6 @@ CASES = [
     (Q.duplicate_lines_report, S.DUPLICATE_LINES_REPORT),
     (Q.late_reported_legs, S.LATE_REPORTED_LEGS),
     (Q.unknown_codes_report, S.UNKNOWN_CODES_REPORT),
-    (Q.dim_airports_register, S.DIM_AIRPORTS_REGISTER),
-    (Q.dim_carriers_register, S.DIM_CARRIERS_REGISTER),
     (Q.status_values_profile, S.STATUS_VALUES_PROFILE),
     (Q.manifest_reconciliation, S.MANIFEST_RECONCILIATION),
     (Q.fact_connections_star, S.FACT_CONNECTIONS_STAR),
@@ -60,6 +55,25 @@ def test_job_equals_sql(spark, data_root, folder, job, sql):
     assert ok, message
 
 
+LABELS = ("nm_aeroporto", "nm_cidade", "nm_empresa", "nr_ano", "nr_mes", "nr_dia", "nm_dia_semana", "nr_trimestre")
+MEMBERS = [
+    (Q.build_dim_airports, S.AIRPORT_CODES),
+    (Q.build_dim_carriers, S.CARRIER_CODES),
+    (Q.build_dim_calendar, S.DEPARTURE_DATES),
+    (Q.dim_airports_register, S.AIRPORT_REGISTER_ENTRIES),
+    (Q.dim_carriers_register, S.CARRIER_REGISTER_ENTRIES),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", MEMBERS, ids=[c[0].__name__ for c in MEMBERS])
+def test_dimension_members_equal_sql(spark, data_root, folder, job, sql):
+    """Which members a dimension has; their labels are tested on hand-written rows."""
+    root = str(data_root / folder)
+    ok, message = same_rows(job(spark, root).drop(*LABELS), sql, root)
+    assert ok, message
+
+
 def test_fact_at_larger_scale(spark, data_root):
     root = str(data_root / "sf0.01")
     ok, message = same_rows(Q.build_fact_connections(spark, root), S.FACT_CONNECTIONS, root)

@@ -72,20 +72,22 @@ def test_arrival_delay(legs):
 
 def test_dimensions_keep_null_members(legs):
     airports = {r.cd_icao: (r.nm_aeroporto, r.nm_cidade) for r in dim_airports(legs).collect()}
-    assert len(airports) == 9
-    assert airports[None] == ("Outros", "Interior/Outros")
-    assert airports["SBGL"] == ("Galeão", "Interior/Outros")
-    assert airports["SBGR"] == ("Guarulhos", "São Paulo")
+    other = ("Outros", "Interior/Outros")
+    assert airports == {
+        "SBGR": ("Guarulhos", "São Paulo"), "SBRJ": ("Santos Dumont", "Rio de Janeiro"), "SBGL": ("Galeão", "Interior/Outros"),
+        "SBSP": ("Congonhas", "Interior/Outros"), "SBBR": other, "SBPA": other, "KMIA": other, "LPPT": other, None: other,
+    }
     carriers = {r.cd_icao_empresa: r.nm_empresa for r in dim_carriers(legs).collect()}
     assert carriers == {
         "GLO": "Gol Linhas Aéreas", "TAM": "LATAM Brasil", "AZU": "Azul Linhas Aéreas", "PTB": "VoePass",
         "AAL": "Empresa - AAL", "TAP": "Empresa - TAP", None: None,
     }
-    calendar = {r.sk_data: (r.nm_dia_semana, r.nr_trimestre) for r in dim_calendar(legs).collect()}
-    assert len(calendar) == 6
-    assert calendar[dt.date(2025, 1, 15)] == ("Wednesday", 1)
-    assert calendar[dt.date(2025, 4, 1)] == ("Tuesday", 2)
-    assert calendar[None] == (None, None)
+    calendar = {tuple(r) for r in dim_calendar(legs).collect()}
+    assert calendar == {
+        (dt.date(2025, 1, 15), 2025, 1, 15, "Wednesday", 1), (dt.date(2025, 1, 20), 2025, 1, 20, "Monday", 1),
+        (dt.date(2025, 1, 31), 2025, 1, 31, "Friday", 1), (dt.date(2025, 2, 1), 2025, 2, 1, "Saturday", 1),
+        (dt.date(2025, 4, 1), 2025, 4, 1, "Tuesday", 2), (None,) * 6,
+    }
 
 
 @pytest.mark.parametrize("encoding,bom", [("utf-8", False), ("utf-8", True), ("latin-1", False)])
