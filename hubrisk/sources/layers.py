@@ -84,6 +84,15 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], compressio
     )
 
 
+def empty_partition(like: DataFrame, path: str, by: str, value: object) -> None:
+    """Replace one partition by no rows; ``like`` gives the layer's columns.
+
+    An overwrite by partition only touches partitions that the new rows name,
+    so one that lost all its rows has to be replaced by itself.
+    """
+    like.drop(by).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{by}={value}")
+
+
 def publish_view(df: DataFrame, name: str) -> None:
     """Expose a query under a name, storing no data."""
     df.createOrReplaceTempView(name)

@@ -58,7 +58,7 @@ def test_month_update_equals_full_rebuild(spark, data_root, scratch):
     april = legs.filter(F.col("id_arquivo") >= 202504001).drop("id_arquivo")
     store = f"{scratch}/fact"
     write_layer(with_reference_date(fact_connections(earlier)), store)
-    update_fact_partitions(store, earlier, april)
+    update_fact_partitions(store, earlier.unionByName(april), april)
     got = Counter(tuple(r) for r in read_layer(spark, store).select(*R.FACT_COLUMNS).collect())
     want = Counter(tuple(r) for r in fact_connections(legs.drop("id_arquivo")).collect())
     assert got == want
