@@ -518,3 +518,76 @@ CONNECTION_GAPS = (
     "SELECT cd_icao_empresa, nr_voo_chegada, nr_voo_partida, janela_conexao_min, desc_status_risco "
     f"FROM ({FACT_CONNECTIONS})"
 )
+
+_PLANNED = f"""
+SELECT a.cd_icao_empresa, a.nr_voo AS nr_voo_chegada, b.nr_voo AS nr_voo_perdido, b.cd_icao_destino,
+       a.dt_chegada_real, b.dt_partida_prevista,
+       (epoch(b.dt_partida_prevista) - epoch(a.dt_chegada_prevista)) / 60 AS planned,
+       CASE WHEN a.nm_situacao_voo IS DISTINCT FROM 'REALIZADO' OR a.dt_chegada_real IS NULL THEN 1
+            WHEN b.nm_situacao_voo = 'CANCELADO' THEN 2
+            WHEN b.nm_situacao_voo IS DISTINCT FROM 'REALIZADO' OR b.dt_partida_real IS NULL THEN 3
+            WHEN b.dt_partida_real < a.dt_chegada_real + INTERVAL 30 MINUTE THEN 4 ELSE 5 END AS outcome
+FROM ({SILVER_LEGS}) a JOIN ({SILVER_LEGS}) b USING (cd_icao_empresa)
+WHERE a.cd_icao_destino = 'SBGR' AND b.cd_icao_origem = 'SBGR'
+  AND epoch(b.dt_partida_prevista) - epoch(a.dt_chegada_prevista) BETWEEN 1800 AND 14400
+"""
+
+PLANNED_CONNECTION_OUTCOMES = f"""
+SELECT cd_icao_empresa,
+       CASE WHEN planned < 60 THEN 'Risco Crítico' WHEN planned < 90 THEN 'Risco Médio' ELSE 'Seguro' END AS risco_previsto,
+       count(*) AS n_planejadas, count(*) FILTER (outcome = 1) AS n_sem_chegada, count(*) FILTER (outcome = 2) AS n_canceladas,
+       count(*) FILTER (outcome = 3) AS n_sem_partida, count(*) FILTER (outcome = 4) AS n_perdidas,
+       count(*) FILTER (outcome = 5) AS n_mantidas
+FROM ({_PLANNED}) GROUP BY ALL
+"""
+
+REBOOK_LOST_CONNECTIONS = f"""
+WITH lost AS (SELECT *, row_number() OVER () AS pair FROM ({_PLANNED}) WHERE outcome IN (2, 4)),
+flown AS (
+  SELECT cd_icao_empresa, cd_icao_destino, dt_partida_real AS leaves FROM ({SILVER_LEGS})
+  WHERE nm_situacao_voo = 'REALIZADO' AND cd_icao_origem = 'SBGR'
+),
+found AS (
+  SELECT pair, min(leaves) AS leaves FROM lost JOIN flown USING (cd_icao_empresa, cd_icao_destino)
+  WHERE leaves >= dt_chegada_real + INTERVAL 30 MINUTE GROUP BY pair
+)
+SELECT cd_icao_empresa, nr_voo_chegada, nr_voo_perdido, cd_icao_destino, dt_chegada_real, dt_partida_prevista,
+       leaves AS dt_proxima_partida, (epoch(leaves) - epoch(dt_chegada_real)) / 60 AS espera_min
+FROM lost LEFT JOIN found USING (pair)
+"""
+
+REBUILD_TIMETABLE = f"""
+WITH days AS (
+  SELECT DISTINCT cd_icao_empresa, nr_voo, cd_icao_origem, cd_icao_destino,
+         strftime(dt_partida_prevista, '%H:%M') AS horario_partida, CAST(dt_partida_prevista AS DATE) AS day
+  FROM ({SILVER_LEGS}) WHERE dt_partida_prevista IS NOT NULL
+),
+starts AS (  -- a date opens a period if none of the seven days before it is a date of the flight
+  SELECT * FROM days d WHERE NOT EXISTS (
+    SELECT 1 FROM days e WHERE e.day BETWEEN d.day - 7 AND d.day - 1 AND e.horario_partida = d.horario_partida
+      AND e.cd_icao_empresa IS NOT DISTINCT FROM d.cd_icao_empresa AND e.nr_voo IS NOT DISTINCT FROM d.nr_voo
+      AND e.cd_icao_origem IS NOT DISTINCT FROM d.cd_icao_origem AND e.cd_icao_destino IS NOT DISTINCT FROM d.cd_icao_destino)
+),
+placed AS (
+  SELECT d.*, max(s.day) AS inicio FROM days d JOIN starts s ON s.day <= d.day AND s.horario_partida = d.horario_partida
+    AND s.cd_icao_empresa IS NOT DISTINCT FROM d.cd_icao_empresa AND s.nr_voo IS NOT DISTINCT FROM d.nr_voo
+    AND s.cd_icao_origem IS NOT DISTINCT FROM d.cd_icao_origem AND s.cd_icao_destino IS NOT DISTINCT FROM d.cd_icao_destino
+  GROUP BY ALL
+)
+SELECT cd_icao_empresa, nr_voo, cd_icao_origem, cd_icao_destino, horario_partida, inicio, max(day) AS fim,
+       count(*) AS n_dias, list_sort(list_distinct(list(CAST(isodow(day) AS INTEGER)))) AS dias_semana
+FROM placed GROUP BY cd_icao_empresa, nr_voo, cd_icao_origem, cd_icao_destino, horario_partida, inicio
+"""
+
+_DISAGREES = "CASE WHEN count(DISTINCT {f}) + CAST(count({f}) < count(*) AS INTEGER) > 1 THEN '{f}' END"
+
+CONFLICTING_LEG_REPORTS = f"""
+SELECT sigla_icao_empresa, numero_voo, sigla_icao_origem, sigla_icao_destino, {_parse('partida_prevista')} AS dt_partida_prevista,
+       count(*) AS n_linhas, count(DISTINCT ({_ALL_FIELDS})) AS n_versoes, count(DISTINCT id_arquivo) AS n_arquivos,
+       list_sort(list_filter([{', '.join(_DISAGREES.format(f=field) for field in _ALL_FIELDS.replace(' ', '').split(','))}],
+                             lambda field: field IS NOT NULL)) AS campos_divergentes
+FROM vra_voos
+WHERE sigla_icao_empresa IS NOT NULL AND numero_voo IS NOT NULL AND sigla_icao_origem IS NOT NULL
+  AND sigla_icao_destino IS NOT NULL AND {_parse('partida_prevista')} IS NOT NULL
+GROUP BY ALL HAVING n_versoes > 1
+"""

@@ -9,6 +9,9 @@ location and return what was stored.
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +21,17 @@ from hubrisk.operators import quality as Q
 from hubrisk.operators.connections import fact_connections, pair_legs, too_tight_pairs
 from hubrisk.operators.dimensions import dim_airports, dim_calendar, dim_carriers
 from hubrisk.operators.flights import silver, standardize
+from hubrisk.operators.forecast import daily_load, forecast_days
+from hubrisk.operators.planned import planned_outcomes, rebooked
 from hubrisk.operators.reports import preview, risk_report
+from hubrisk.operators.stored_tables import check_gold, describe_columns
+from hubrisk.operators.timetable import conflicting_reports
+from hubrisk.operators.timetable import rebuild_timetable as timetable
 from hubrisk.plans import tables as T
-from hubrisk.plans.pipeline import bronze, build_gold, gold_paths
+from hubrisk.plans.pipeline import GOLD_BUILDS, bronze, build_gold, gold_paths
+from hubrisk.plans.quarantine import quarantined_lines, repair_quarantine, store_checked
 from hubrisk.session import work_dir
-from hubrisk.sources.layers import publish_path_view, read_layer, staged, write_layer
+from hubrisk.sources.layers import publish_path_view, read_layer, write_layer
 
 RULES = R.ConnectionRules()
 
@@ -236,6 +245,38 @@ def fact_connections_star(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(A.star_fact(fact), "fato_conexoes_estrela", f"{paths['gold']}/fato_conexoes_estrela")
 
 
+def planned_connection_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of the connections that the timetable offered, per carrier and planned risk."""
+    return planned_outcomes(T.silver_legs(spark, root), RULES)
+
+
+def rebook_lost_connections(spark: SparkSession, root: str) -> DataFrame:
+    """The next flight to the same destination for every connection that was missed or cancelled."""
+    return rebooked(T.silver_legs(spark, root), RULES)
+
+
+# --- stored tables ----------------------------------------------------------
+
+
+def _all_gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Silver, its staging view and all gold tables built from it, as stored."""
+    warehouse = work_dir(spark, "gold")
+    silver_path = gold_paths(warehouse)["silver"]
+    write_layer(T.silver_legs(spark, root), silver_path)
+    view = publish_path_view(spark, silver_path, R.STAGING_VIEW, R.SILVER_COLUMNS)
+    return {R.STAGING_VIEW: view} | build_gold(spark, view, warehouse, RULES, tables=list(GOLD_BUILDS))
+
+
+def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of the staging view and the gold tables with its type, missing and distinct values."""
+    return reduce(DataFrame.union, (describe_columns(table, name) for name, table in _all_gold(spark, root).items()))
+
+
+def check_gold_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Keys, references, gaps and labels of the stored gold tables, with the rows that fail each test."""
+    return check_gold(_all_gold(spark, root), RULES)
+
+
 # --- leg analyses -----------------------------------------------------------
 
 
@@ -251,6 +292,11 @@ def route_volume(spark: SparkSession, root: str) -> DataFrame:
     return A.route_volume(T.silver_legs(spark, root))
 
 
+def rebuild_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """Each flight at the hub with the periods over which it was scheduled."""
+    return timetable(T.silver_legs(spark, root))
+
+
 def on_time_by_carrier(spark: SparkSession, root: str) -> DataFrame:
     return A.on_time_by_carrier(T.silver_legs(spark, root), RULES.hub)
 
@@ -271,12 +317,22 @@ def validate_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Store the quarantined lines, with their reasons, and the clean ones as two tables; return the quarantined ones."""
+    """Store all lines, split into clean and quarantined ones; return the latter with their reasons."""
     folder = work_dir(spark, "quarantine")
-    with staged(Q.quarantine_split(T.extract_lines(spark, root)), f"{folder}/linhas") as split:
-        split.filter("quarentena").drop("quarentena").write.parquet(f"{folder}/quarentena")
-        split.filter("not quarentena").drop("quarentena", "reasons").write.parquet(f"{folder}/limpas")
-    return read_layer(spark, f"{folder}/quarentena").select("id_arquivo", *R.RAW_COLUMNS, "reasons")
+    store_checked(T.extract_lines(spark, root), folder)
+    return quarantined_lines(spark, folder)
+
+
+def repair_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the quarantined lines and release those that then pass; return all of them with the reasons that remain."""
+    folder = work_dir(spark, "quarantine")
+    store_checked(T.extract_lines(spark, root), folder)
+    return repair_quarantine(spark, folder)
+
+
+def conflicting_leg_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Legs that the extract reports in several versions, with the fields that disagree."""
+    return conflicting_reports(T.extract_lines(spark, root))
 
 
 def duplicate_lines_report(spark: SparkSession, root: str) -> DataFrame:
@@ -409,6 +465,16 @@ def predict_connection_miss(spark: SparkSession, root: str) -> DataFrame:
     return connection_miss_scores(fact, history, split_at, RULES.min_gap)
 
 
+def forecast_next_month(spark: SparkSession, root: str) -> DataFrame:
+    """Expected arrivals, departures and critical connections for each day of the month after the last available file."""
+    months = T.manifest(spark, root).where("disponivel").select(F.make_date("ano", "mes", F.lit(1)).alias("month"))
+    first, last, end = months.agg(
+        F.min("month"), F.last_day(F.max("month")), F.last_day(F.add_months(F.max("month"), 1))
+    ).first()
+    daily = daily_load(T.silver_legs(spark, root), T.connections(spark, root, RULES), first, last, RULES.hub)
+    return forecast_days(daily, last + timedelta(days=1), end)
+
+
 def cluster_airport_delay_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Origin airports grouped by their hourly arrival-delay profile into the hub."""
     from hubrisk.operators.models import cluster_delay_profiles

@@ -44,6 +44,10 @@ CASES = [
     (Q.fact_connections_star, S.FACT_CONNECTIONS_STAR),
     (Q.validate_extract, S.VALIDATE_EXTRACT),
     (Q.quarantine_bad_lines, S.QUARANTINE_BAD_LINES),
+    (Q.planned_connection_outcomes, S.PLANNED_CONNECTION_OUTCOMES),
+    (Q.rebook_lost_connections, S.REBOOK_LOST_CONNECTIONS),
+    (Q.rebuild_timetable, S.REBUILD_TIMETABLE),
+    (Q.conflicting_leg_reports, S.CONFLICTING_LEG_REPORTS),
 ]
 
 
