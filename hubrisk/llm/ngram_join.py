@@ -1,16 +1,22 @@
 """Group documents whose sets of word n-grams are nearly equal (Jaccard similarity).
 
 Sets are put in one global order, rare n-grams first. Two sets can only be
-similar enough if they share an n-gram near the start of both, so only these
-prefixes are indexed. The index is searched in two steps:
-
-* each set is compared with up to four partners, which stand first or shortly
-  before it under most of its n-grams. This joins most of a large group of near copies
-  without comparing all its pairs;
-* sets that share an n-gram but are still in different groups are compared in
-  full. An n-gram under which many such sets meet is too common to select
-  them: there the prefixes are extended by one n-gram, and pairs of common
-  n-grams are the keys instead.
+similar enough if they share n-grams near the start of both, so only these
+prefixes are compared:
+
+* A first part of every set is indexed, and each n-gram's documents are counted
+  over the whole table. Sets that share too little of that part with any other
+  are done. The rest is put in order by these counts, so a passage that stands
+  in many otherwise different documents moves behind the prefixes.
+* Each set is compared with up to four partners, which stand first or shortly
+  before it under most of its n-grams. This joins most of a large group of near
+  copies without comparing all its pairs.
+* Under the n-grams that stand in several of the groups found so far, each set
+  is compared with a few neighbours, which joins most of what is left.
+* Sets that share an n-gram of their prefixes but are still in different groups
+  are compared in full, unless their outlines of 1,024 bits differ too much. An n-gram under which many such sets meet is too common
+  to select them: there the prefixes are extended, and pairs of common n-grams
+  that stand close together are the keys instead.
 
 Every pair of similar sets ends up in one group, and only sets that were
 compared n-gram by n-gram are linked.
@@ -33,12 +39,18 @@ from hubrisk.session import ensure_checkpoint_dir
 
 #: An n-gram in more than one of this many documents counts as frequent.
 FREQUENT_ONE_IN = 2000
-#: Prefixes are one ``EXTRA``-th of the set longer than need be, so similar sets share as many n-grams in them.
-EXTRA = 20
 #: Sets of different groups under one n-gram, from which on pairs of n-grams are used.
-CROWDED = 50
+CROWDED = 200
+#: Prefixes are one so-manieth of the set longer where pairs of n-grams are used.
+EXTENDED = 6
+#: So far apart at most stand the nearest two common n-grams of similar sets in such prefixes.
+REACH = 8
 #: So many row numbers (16 bytes each) are sent to every executor at most; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Bits of a set's outline, in words of 64.
+OUTLINE_WORDS = 16
+#: So many sets before it under an n-gram are compared with each set that is still in another group.
+NEIGHBOURS = 4
 #: Where a set's partners stand under an n-gram.
 PARTNERS = ("first", "before_1", "before_2", "before_3")
 #: The sets under one n-gram are gathered in parts of about this many.
@@ -56,12 +68,22 @@ def set_id(grams: np.ndarray) -> int | None:
     return int(np.uint64(xxh3_64_intdigest(grams.tobytes())).view(np.int64)) if len(grams) else None
 
 
+def outline(grams: np.ndarray) -> np.ndarray:
+    """Which of 64 * ``OUTLINE_WORDS`` cells hold an odd number of the set's n-grams, as 64-bit words.
+
+    Every cell in which two outlines differ stands for at least one n-gram that only one of the sets holds.
+    """
+    odd = np.bincount((grams >> np.uint64(20)).astype(np.int64) % (64 * OUTLINE_WORDS), minlength=64 * OUTLINE_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def frequent_shingles(docs: DataFrame, size: int, text: str) -> dict[int, int]:
     """About how many documents hold each frequent n-gram, counted over all documents.
 
     At most (n-grams per document) x ``FREQUENT_ONE_IN`` can be frequent,
-    whatever the size of the table. The counts only set the order of n-grams,
-    so those missed because they are thinly spread do no harm.
+    whatever the size of the table. They stand last in the order and are dealt
+    over several tasks. Those missed because they are thinly spread do no harm:
+    they are counted with all others.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,8 +97,28 @@ def frequent_shingles(docs: DataFrame, size: int, text: str) -> dict[int, int]:
     return {row["gram"]: row["n"] for row in counts.where(F.col("n") * FREQUENT_ONE_IN > docs.count()).collect()}
 
 
-def _prefixes(docs: DataFrame, frequent: dict[int, int], size: int, percent: int) -> DataFrame:
-    """Rows (gram, node, n, place, lanes): where each n-gram of a set's prefix stands in the global order."""
+def indexed(n: int, percent: int) -> int:
+    """How many n-grams of a set of ``n`` are indexed.
+
+    Of the n-grams that two similar sets share, at most as many as the larger
+    set's rest can stand outside both indexed parts. So they share as large a
+    part of the smaller set there, ``least_shared``, whatever the other's size.
+    """
+    return n - percent * n // (100 + percent)
+
+
+def _least_shared(n: Column, percent: int) -> Column:
+    """How many indexed n-grams a set of ``n`` shares with any similar set that is no smaller."""
+    return F.ceil(percent * n / (100 + percent))
+
+
+def _least_with_smaller(n: Column, percent: int) -> Column:
+    """How many indexed n-grams a set of ``n`` shares with any similar set."""
+    return F.ceil(percent * percent * n / (100 * (100 + percent)))
+
+
+def _index(docs: DataFrame, frequent: dict[int, int], size: int, percent: int) -> DataFrame:
+    """Rows (gram, node, n, indexed, often): the indexed n-grams of each set, frequent ones with their count."""
     known = np.array(sorted(frequent), np.int64)
     times = np.array([frequent[gram] for gram in known.tolist()] + [0], np.int64)
     shared = docs.sparkSession.sparkContext.broadcast((known, times))
@@ -92,28 +134,39 @@ def _prefixes(docs: DataFrame, frequent: dict[int, int], size: int, percent: int
                 signed, n = grams.view(np.int64), len(grams)
                 at = np.searchsorted(known, signed)
                 at[at < len(known)] = np.where(known[at[at < len(known)]] == signed[at < len(known)], at[at < len(known)], len(known))
-                often = times[at]
-                first = np.lexsort((signed, np.frexp(often)[1]))[: n - -(-percent * n // 100) + 2 + n // EXTRA]
-                rows.append((signed[first], np.full(len(first), set_id(grams)), np.full(len(first), n), np.arange(1, len(first) + 1), 1 + often[first] // LANE_ROWS))
+                often, m = times[at], indexed(n, percent)
+                first = np.lexsort((signed, np.frexp(often)[1]))[:m]
+                rows.append((signed[first], np.full(m, set_id(grams)), np.full(m, n), np.full(m, m), often[first]))
             columns = [np.concatenate(column) for column in zip(*rows, strict=True)] or [[]] * 5
-            yield pd.DataFrame(dict(zip(["gram", "node", "n", "place", "lanes"], columns, strict=True)))
-
-    return docs.mapInPandas(index, "gram long, node long, n int, place int, lanes int")
+            yield pd.DataFrame(dict(zip(["gram", "node", "n", "indexed", "often"], columns, strict=True)))
 
+    return docs.mapInPandas(index, "gram long, node long, n int, indexed int, often int")
 
-def _unread(n: Column, percent: int) -> Column:
-    """How many n-grams of a set of ``n`` lie behind its prefix."""
-    return F.ceil(percent * n / 100) - 2 - F.floor(n / EXTRA)
 
+def _shared(index: DataFrame, percent: int) -> DataFrame:
+    """The indexed n-grams that several sets hold, for sets that share enough of them.
 
-def _needed(percent: int) -> Column:
-    """How many n-grams the prefixes of sets ``a`` and ``b`` must share at least if the sets are similar.
-
-    Similar sets share a given part of both sizes, and what lies behind the
-    prefixes can only make up for some of it.
+    ``place`` is an n-gram's place in the order by number of documents, rare
+    ones first; ``PARTNERS`` are other sets that hold it.
     """
-    shared = F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent))
-    return shared - F.greatest(_unread(F.col("a_n"), percent), _unread(F.col("b_n"), percent))
+    lanes = 1 + F.floor(F.col("often") / LANE_ROWS)
+    gram = Window.partitionBy("gram", "lane")
+    order = Window.partitionBy("gram", "lane").orderBy("node")
+    node = Window.partitionBy("node")
+    return (
+        index.withColumn("lane", F.pmod("node", lanes))
+        .withColumn("docs", F.count("*").over(gram))
+        .where((F.col("docs") > 1) | (lanes > 1))
+        .withColumn("first", F.first("node").over(order))
+        .withColumns({f"before_{i}": F.lag("node", i).over(order) for i in (1, 2, 3)})
+        .select("gram", "node", "n", "indexed", F.when(lanes > 1, F.col("often")).otherwise(F.col("docs")).alias("docs"), *PARTNERS)
+        .repartition("node")
+        .dropDuplicates(["node", "gram"])
+        .withColumn("times", F.count("*").over(node))
+        .where(F.col("times") >= _least_with_smaller(F.col("n"), percent))
+        .withColumn("place", F.row_number().over(node.orderBy("docs", "gram")) + F.col("indexed") - F.col("times"))
+        .select("gram", "node", "n", "indexed", "place", *PARTNERS)
+    )
 
 
 def _partners(shared: DataFrame) -> DataFrame:
@@ -140,61 +193,87 @@ def _sized(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def _across_groups(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Every pair of sets in different groups that may be similar."""
-    rows = shared.join(_sized(groups), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    grams = rows.groupBy("gram").agg(F.count("*").alias("sets"), F.min("root").alias("low"), F.max("root").alias("high"))
-    grams = grams.where("low != high").select("gram", "sets").checkpoint()
-    crowded = F.col("sets") > CROWDED
-    rows = (
-        rows.join(_sized(grams), "gram")
-        .withColumn("common", F.sum(crowded.cast("int")).over(Window.partitionBy("node")))
-        # The smaller set of a pair shares more of itself, so a shorter prefix of it must already hold a shared n-gram.
-        .withColumn("near", F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 2)
-        .checkpoint()
-    )
-    single = rows.where(~crowded).select(F.col("gram").alias("key"), "node", "root", "n", "common", "near")
-    later = F.transform(
-        "grams",
-        lambda one, i: F.transform(
-            F.slice("grams", i + 2, F.size("grams")),
-            lambda two: F.struct(F.xxhash64(one["gram"], two["gram"]).alias("key"), two["near"].alias("near")),
-        ),
-    )
-    double = (
-        rows.where(crowded & (F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 2))
-        .groupBy("node", "root", "n", "common")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "gram", "near"))).alias("grams"))  # at most one prefix
-        .select(F.explode(F.flatten(later)).alias("pair"), "node", "root", "n", "common")
-        .select("pair.key", "node", "root", "n", "common", "pair.near")
+def _contested(rows: DataFrame) -> DataFrame:
+    """The rows whose ``key`` occurs in several groups, with ``main``, the group that has most of them, and their number ``sets``."""
+    groups = rows.groupBy("key", "root").agg(F.count("*").alias("times")).groupBy("key")
+    keys = groups.agg(F.count("*").alias("roots"), F.sum("times").alias("sets"), F.max_by("root", F.struct("times", "root")).alias("main"))
+    return rows.join(keys.where("roots > 1").drop("roots"), "key")
+
+
+def _meet(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs under one key whose groups differ and that may be similar by their sizes, places and outlines, the smaller set as ``a``.
+
+    At least one of them is outside the key's main group, so the members of a large group never meet each other.
+    """
+    rows = rows.withColumn("outside", F.col("root") != F.col("main"))
+    names = ("node", "root", "n", "room", "outline")
+    a, b = (rows.select("key", "outside", *(F.col(name).alias(f"{side}_{name}") for name in names)) for side in "ab")
+    a_n, b_n = F.col("a_n"), F.col("b_n")
+    smaller = (a_n < b_n) | ((a_n == b_n) & (F.col("a_node") < F.col("b_node")))
+    fits = (
+        (F.col("a_root") != F.col("b_root"))
+        & smaller
+        & (F.col("b_room") >= _least_shared(a_n, percent))
+        & _near(percent)
     )
-    found = _meet(single, single, 1, percent).union(_meet(double.where("near"), double, 0, percent))
-    return (
-        found.groupBy("a", "b", "a_n", "b_n", "common")
-        .agg(F.sum("times").alias("times"), F.max("near").alias("near"))
-        .where(F.col("near") & (F.col("times") + F.col("common") >= _needed(percent)))
-        .select("a", "b")
+
+    def met(a: DataFrame, b: DataFrame) -> DataFrame:
+        a = a.where(F.col("a_room") >= _least_shared(a_n, percent))
+        return a.drop("outside").join(b.drop("outside"), "key").where(fits).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+
+    return met(a.where("outside"), b).union(met(a.where("not outside"), b.where("outside")))
+
+
+def _near(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` may be similar by their sizes and outlines."""
+    a_n, b_n = F.col("a_n"), F.col("b_n")
+    apart = reduce(Column.__add__, (F.bit_count(F.col("a_outline")[i].bitwiseXOR(F.col("b_outline")[i])) for i in range(OUTLINE_WORDS)))
+    return (100 * F.least(a_n, b_n) >= percent * F.greatest(a_n, b_n)) & ((100 + percent) * apart <= (100 - percent) * (a_n + b_n))
+
+
+def _between_groups(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The n-grams of the prefixes that stand in several groups.
+
+    ``room`` is how many n-grams a set can share from one place on, with what the prefix is extended by.
+    """
+    n = F.col("n")
+    return _contested(
+        shared.withColumn("room", F.col("indexed") - F.col("place") + 1 + F.greatest(F.lit(1), F.floor(n / EXTENDED)))
+        .where(F.col("room") >= _least_with_smaller(n, percent))
+        .join(_sized(groups), "node", "left")
+        .select(F.col("gram").alias("key"), "node", F.coalesce("root", "node").alias("root"), "n", "place", "room")
+    ).checkpoint()
+
+
+def _neighbours(rows: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """For each set those of other groups that stand next to it under its n-grams, in an order of their own, and may be similar."""
+    lane = F.pmod("node", 1 + F.floor(F.col("sets") / LANE_ROWS))
+    under = Window.partitionBy("key", lane).orderBy(F.xxhash64("node", "key"))
+    before = F.array(*(F.struct(F.lag("node", i).over(under).alias("node"), F.lag("root", i).over(under).alias("root")) for i in range(1, NEIGHBOURS + 1)))
+    pairs = (
+        rows.withColumn("before", before)
+        .select("node", "root", F.explode("before").alias("other"))
+        .where(F.col("root") != F.col("other.root"))
+        .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+        .distinct()
     )
+    a, b = (outlines.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n"), F.col("outline").alias(f"{side}_outline")) for side in "ab")
+    return pairs.join(a, "a").join(b, "b").where(_near(percent)).select("a", "b")
 
 
-def _meet(small: DataFrame, large: DataFrame, times: int, percent: int) -> DataFrame:
-    """Pairs under one key, the smaller set as ``a``, whose groups differ and whose sizes allow similarity."""
-    a = small.select("key", "near", *(F.col(name).alias(f"a_{name}") for name in ("node", "root", "n", "common")))
-    b = large.select("key", *(F.col(name).alias(f"b_{name}") for name in ("node", "root", "n", "common")))
-    smaller = (F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a_node") < F.col("b_node")))
-    return (
-        a.join(b, "key")
-        .where(smaller & (F.col("a_root") != F.col("b_root")) & (100 * F.col("a_n") >= percent * F.col("b_n")))
-        .select(
-            F.col("a_node").alias("a"),
-            F.col("b_node").alias("b"),
-            "a_n",
-            "b_n",
-            F.least("a_common", "b_common").alias("common"),
-            F.lit(times).alias("times"),
-            "near",
-        )
+def _across_groups(rows: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Every pair of sets in different groups that may be similar."""
+    rows = rows.join(outlines.drop("n"), "node").checkpoint()
+    later = Window.partitionBy("node").orderBy("place")
+    ahead = F.array(*(F.struct(F.lead("key", i).over(later).alias("key"), F.lead("room", i).over(later).alias("room")) for i in range(1, REACH + 1)))
+    pairs = (
+        rows.where(F.col("sets") > CROWDED)
+        .withColumn("ahead", ahead)
+        .select("node", "root", "n", "outline", F.col("key").alias("one"), F.explode("ahead").alias("two"))
+        .where("two.key is not null")
+        .select(F.xxhash64("one", "two.key").alias("key"), "node", "root", "n", "outline", "two.room")
     )
+    return _meet(rows.where(F.col("sets") <= CROWDED), percent).union(_meet(_contested(pairs).checkpoint(), percent)).distinct()
 
 
 def group_similar(
@@ -214,10 +293,11 @@ def group_similar(
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
-    @F.pandas_udf("node long, n_shingles long")
+    @F.pandas_udf("node long, n_shingles long, outline array<long>")
     def set_of(texts: pd.Series) -> pd.DataFrame:
         sets = [shingles(value, size) for value in texts]
-        return pd.DataFrame({"node": pd.array([set_id(grams) for grams in sets], "Int64"), "n_shingles": list(map(len, sets))})
+        nodes = pd.array([set_id(grams) for grams in sets], "Int64")
+        return pd.DataFrame({"node": nodes, "n_shingles": list(map(len, sets)), "outline": list(map(outline, sets))})
 
     @F.pandas_udf("array<long>")
     def grams_of(texts: pd.Series) -> pd.Series:
@@ -230,21 +310,7 @@ def group_similar(
     copies = sets.join(originals, "node").where("row != original").select(F.col("row").alias("copy")).distinct().checkpoint()
     texts = docs.join(_sized(copies), F.xxhash64("doc_id", "text") == F.col("copy"), "left_anti").select("text")
 
-    under = Window.partitionBy("gram", "lane").orderBy("node")
-    shared = (
-        _prefixes(texts, frequent_shingles(texts, size, "text"), size, percent)
-        .withColumn("lane", F.pmod("node", "lanes"))
-        .withColumns({"first": F.first("node").over(under), "next": F.lead("node").over(under)})
-        .withColumns({f"before_{i}": F.lag("node", i).over(under) for i in (1, 2, 3)})
-        .where("lanes > 1 or before_1 is not null or next is not null")
-        .select("gram", "node", "n", "place", *PARTNERS)
-        .repartition("node")
-        .dropDuplicates(["node", "gram"])
-        .withColumn("times", F.count("*").over(Window.partitionBy("node")))
-        .where(F.col("times") > F.floor(F.col("n") / EXTRA))  # fewer can't do for any partner
-        .drop("times")
-        .checkpoint()
-    )
+    shared = _shared(_index(texts, frequent_shingles(texts, size, "text"), size, percent), percent).checkpoint()
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar enough."""
@@ -264,9 +330,10 @@ def group_similar(
         compared = pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union)
         return compared.select("a", "b").checkpoint()
 
+    outlines = sets.select("node", F.col("n_shingles").alias("n"), "outline").dropDuplicates(["node"])
     links = similar(_partners(shared))
-    groups = connected(links)
-    links = links.union(similar(_across_groups(shared, groups, percent)))
+    links = links.union(similar(_neighbours(_between_groups(shared, connected(links), percent), outlines, percent)))
+    links = links.union(similar(_across_groups(_between_groups(shared, connected(links), percent), outlines, percent)))
     roots = sets.join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = roots.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return roots.join(names, "root", "left").select(
