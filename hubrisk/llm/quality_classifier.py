@@ -11,7 +11,6 @@ probabilities.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from itertools import compress
 from operator import eq
@@ -74,17 +73,16 @@ def fit(texts: list[str | None], labels: list[int], min_docs: int = 5, cost: flo
         return constant
     if good[fitted].all() or not good[fitted].any():
         fitted[:] = True
-    found = [ngrams(text) for text in compress(texts, fitted)]
+    numbers: dict[object, int] = {}  # n-grams are held once, texts as their numbers
+    found = [np.array([numbers.setdefault(gram, len(numbers)) for gram in ngrams(text)], np.int64) for text in compress(texts, fitted)]
     sides = good[fitted]
-    counts = {side: Counter() for side in (True, False)}
-    for grams, side in zip(found, sides.tolist(), strict=True):
-        counts[side].update(grams)
-    total = counts[True] + counts[False]
-    names = [gram for gram, n in total.items() if n >= min(min_docs, len(found))]
-    shares = {side: np.array([counts[side][gram] + 1.0 for gram in names]) for side in counts}
-    scale = np.log(shares[True] / shares[True].sum()) - np.log(shares[False] / shares[False].sum())
-    index = {gram: place for place, gram in enumerate(names)}
-    rows = [np.array(sorted(map(index.get, grams & index.keys())), np.int64) for grams in found]
+    counts = [np.bincount(np.concatenate(list(compress(found, sides == side))), minlength=len(numbers)) for side in (True, False)]
+    often = counts[0] + counts[1] >= min(min_docs, len(found))
+    names = list(compress(numbers, often))
+    shares = [count[often] + 1.0 for count in counts]
+    scale = np.log(shares[0] / shares[0].sum()) - np.log(shares[1] / shares[1].sum())
+    place = np.cumsum(often) - 1
+    rows = [np.sort(place[grams[often[grams]]]) for grams in found]
     weights = _descend(rows, scale, np.where(sides, 1.0, -1.0), cost, rounds)
     scales = dict(zip(names, zip(scale.tolist(), (weights * scale).tolist(), strict=True), strict=True))
     raw = QualityModel(scales, 1.0, 0.0)
@@ -130,7 +128,7 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).alias("label"))
     share = min(1.0, sample_rows / max(1, rows.count()))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
+    drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) <= int(share * (1 << 53))
     sample = rows.where(drawn).orderBy(F.xxhash64("text", "label")).limit(2 * sample_rows).collect()
     return fit([row["text"] for row in sample], [row["label"] for row in sample])
 
