@@ -21,8 +21,8 @@ from hubrisk.session import ensure_checkpoint_dir
 
 SPAN = "struct<start: bigint, end: bigint, first_word: bigint, after_word: bigint>"
 HITS = f"struct<n_words: bigint, n_hit: bigint, items: array<string>, spans: array<{SPAN}>>"
-#: Benchmark text that one automaton may hold; more is scanned for in several passes.
-BLOCK_BYTES = 32 * 2**20
+#: Benchmark text that one automaton may hold (it takes about 500 times as much memory); more is scanned for in several passes.
+BLOCK_BYTES = 2**20
 
 _SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 _TO_SPACE = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -85,7 +85,7 @@ def _scan(text: str | None, automaton: ahocorasick.Automaton, items: Collection[
         }
         for first, after in zip(runs[::2], runs[1::2], strict=True)
     ]
-    items = set(items).union(*(ids for _, (_, ids) in found))
+    items = set(items).union(*(ids for _, (_, ids) in found)) - {None}
     return len(words), int(hit.sum()), sorted(items), spans
 
 
@@ -93,7 +93,7 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, most: int) -> Iterato
     """The benchmark in blocks of bounded text, read one partition at a time."""
     block, size = [], 0
     for item, content in benchmark.select(F.col(item_id).cast("string"), text).toLocalIterator():
-        if item is None or content is None:
+        if content is None:
             continue
         if block and size + len(content) > most:
             yield block
@@ -115,8 +115,9 @@ def find_benchmark_text(
     """Add ``out`` to every document: word count, words hit, the items found, and the hit spans of the text.
 
     Spans are code points, end exclusive; touching windows form one span. A
-    NULL or empty text has no words. Benchmark rows without an id, a text or a
-    word match nothing; rows that share an id count as one item. An input
+    NULL or empty text has no words. Benchmark rows without a text or a word
+    match nothing; words of those without an id are hit, but name no item; rows
+    that share an id count as one item. An input
     column named ``out`` is replaced. A benchmark of more than ``block_bytes``
     is searched for in blocks, one automaton and one checkpoint after another.
     """
