@@ -20,12 +20,25 @@ from hubrisk.llm.sharding import shard_rows
 from hubrisk.session import work_dir
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the documents have such a column, in whatever case."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _with_columns_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.select(*(F.col(f"`{name}`") for name in docs.columns))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learned from the labelled ones, does not reject."""
     labels = table(spark, sf_dir, "labels").select(F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label"))
     labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("labelled_id"))
-    scored = score_quality(docs, fit_quality(labelled, label="label"), out="quality_score")
-    return scored.where(F.col("quality_score") >= QUALITY_THRESHOLD).select(*docs.columns)
+    score = _free_name(docs, "quality_score")
+    scored = score_quality(docs, fit_quality(labelled, label="label"), out=score)
+    return _with_columns_of(docs, scored.where(F.col(score) >= QUALITY_THRESHOLD))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +48,15 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    searched = find_benchmark_text(docs, table(spark, sf_dir, "benchmark"), out="benchmark_hits")
-    return searched.where(F.col("benchmark_hits.n_hit") == 0).select(*docs.columns)
+    hits = _free_name(docs, "benchmark_hits")
+    searched = find_benchmark_text(docs, table(spark, sf_dir, "benchmark"), out=hits)
+    return _with_columns_of(docs, searched.where(F.col(hits)["n_hit"] == 0))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mixture of all sources in its order; documents of small sources may occur in several epochs."""
-    return mix_sources(docs, out="mix").orderBy("mix.slot", "mix.offset").select(*docs.columns)
+    mix = _free_name(docs, "mix")
+    return _with_columns_of(docs, mix_sources(docs, out=mix).orderBy(F.col(mix)["slot"], F.col(mix)["offset"]))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
