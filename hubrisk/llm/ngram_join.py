@@ -8,7 +8,7 @@ prefixes are compared:
   over the whole table. Sets that share too little of that part with any other
   are done. The rest is put in order by these counts, so a passage that stands
   in many otherwise different documents moves behind the prefixes.
-* Each set is compared with up to four partners, which stand first or shortly
+* Each set is compared with up to two partners, which stand first or just
   before it under most of its n-grams. This joins most of a large group of near
   copies without comparing all its pairs.
 * Under the n-grams that stand in several of the groups found so far, each set
@@ -52,7 +52,7 @@ OUTLINE_WORDS = 16
 #: So many sets before it under an n-gram are compared with each set that is still in another group.
 NEIGHBOURS = 4
 #: Where a set's partners stand under an n-gram.
-PARTNERS = ("first", "before_1", "before_2", "before_3")
+PARTNERS = ("first", "before")
 #: The sets under one n-gram are gathered in parts of about this many.
 LANE_ROWS = 10_000
 
@@ -97,14 +97,15 @@ def frequent_shingles(docs: DataFrame, size: int, text: str) -> dict[int, int]:
     return {row["gram"]: row["n"] for row in counts.where(F.col("n") * FREQUENT_ONE_IN > docs.count()).collect()}
 
 
-def indexed(n: int, percent: int) -> int:
+def indexed(n: int | Column, percent: int) -> int | Column:
     """How many n-grams of a set of ``n`` are indexed.
 
     Of the n-grams that two similar sets share, at most as many as the larger
     set's rest can stand outside both indexed parts. So they share as large a
     part of the smaller set there, ``least_shared``, whatever the other's size.
     """
-    return n - percent * n // (100 + percent)
+    behind = percent * n / (100 + percent)
+    return n - (F.floor(behind) if isinstance(n, Column) else int(behind))
 
 
 def _least_shared(n: Column, percent: int) -> Column:
@@ -118,7 +119,7 @@ def _least_with_smaller(n: Column, percent: int) -> Column:
 
 
 def _index(docs: DataFrame, frequent: dict[int, int], size: int, percent: int) -> DataFrame:
-    """Rows (gram, node, n, indexed, often): the indexed n-grams of each set, frequent ones with their count."""
+    """Rows (gram, node, n, often): the indexed n-grams of each set, frequent ones with their count."""
     known = np.array(sorted(frequent), np.int64)
     times = np.array([frequent[gram] for gram in known.tolist()] + [0], np.int64)
     shared = docs.sparkSession.sparkContext.broadcast((known, times))
@@ -132,15 +133,16 @@ def _index(docs: DataFrame, frequent: dict[int, int], size: int, percent: int) -
                 if not len(grams):
                     continue
                 signed, n = grams.view(np.int64), len(grams)
+                m = indexed(n, percent)
                 at = np.searchsorted(known, signed)
                 at[at < len(known)] = np.where(known[at[at < len(known)]] == signed[at < len(known)], at[at < len(known)], len(known))
-                often, m = times[at], indexed(n, percent)
-                first = np.lexsort((signed, np.frexp(often)[1]))[:m]
-                rows.append((signed[first], np.full(m, set_id(grams)), np.full(m, n), np.full(m, m), often[first]))
-            columns = [np.concatenate(column) for column in zip(*rows, strict=True)] or [[]] * 5
-            yield pd.DataFrame(dict(zip(["gram", "node", "n", "indexed", "often"], columns, strict=True)))
+                often = times[at]
+                first = np.argsort(np.frexp(often)[1], kind="stable")[:m] if often.any() else slice(m)
+                rows.append((signed[first], np.full(m, set_id(grams)), np.full(m, n), often[first]))
+            columns = [np.concatenate(column) for column in zip(*rows, strict=True)] or [[]] * 4
+            yield pd.DataFrame(dict(zip(["gram", "node", "n", "often"], columns, strict=True)))
 
-    return docs.mapInPandas(index, "gram long, node long, n int, indexed int, often int")
+    return docs.mapInPandas(index, "gram long, node long, n int, often int")
 
 
 def _shared(index: DataFrame, percent: int) -> DataFrame:
@@ -157,20 +159,19 @@ def _shared(index: DataFrame, percent: int) -> DataFrame:
         index.withColumn("lane", F.pmod("node", lanes))
         .withColumn("docs", F.count("*").over(gram))
         .where((F.col("docs") > 1) | (lanes > 1))
-        .withColumn("first", F.first("node").over(order))
-        .withColumns({f"before_{i}": F.lag("node", i).over(order) for i in (1, 2, 3)})
-        .select("gram", "node", "n", "indexed", F.when(lanes > 1, F.col("often")).otherwise(F.col("docs")).alias("docs"), *PARTNERS)
+        .withColumns({"first": F.first("node").over(order), "before": F.lag("node").over(order)})
+        .select("gram", "node", "n", F.when(lanes > 1, F.col("often")).otherwise(F.col("docs")).alias("docs"), *PARTNERS)
         .repartition("node")
         .dropDuplicates(["node", "gram"])
         .withColumn("times", F.count("*").over(node))
         .where(F.col("times") >= _least_with_smaller(F.col("n"), percent))
-        .withColumn("place", F.row_number().over(node.orderBy("docs", "gram")) + F.col("indexed") - F.col("times"))
-        .select("gram", "node", "n", "indexed", "place", *PARTNERS)
+        .withColumn("place", F.row_number().over(node.orderBy("docs", "gram")) + indexed(F.col("n"), percent) - F.col("times"))
+        .select("gram", "node", "n", "place", *PARTNERS)
     )
 
 
 def _partners(shared: DataFrame) -> DataFrame:
-    """For each set with likely near copies some of them: those that stand first, or shortly before it, under most n-grams.
+    """For each set with likely near copies some of them: those that stand first, or just before it, under most n-grams.
 
     A partner must do so for a tenth of the set. Links missed here are found by the full search.
     """
@@ -231,18 +232,18 @@ def _near(percent: int) -> Column:
     return (100 * F.least(a_n, b_n) >= percent * F.greatest(a_n, b_n)) & ((100 + percent) * apart <= (100 - percent) * (a_n + b_n))
 
 
-def _between_groups(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """The n-grams of the prefixes that stand in several groups.
-
-    ``room`` is how many n-grams a set can share from one place on, with what the prefix is extended by.
-    """
+def _prefixes(shared: DataFrame, percent: int) -> DataFrame:
+    """The n-grams of each set's prefix as ``key``; ``room`` is how many n-grams a set can share from one place on, with what the prefix is extended by."""
     n = F.col("n")
-    return _contested(
-        shared.withColumn("room", F.col("indexed") - F.col("place") + 1 + F.greatest(F.lit(1), F.floor(n / EXTENDED)))
-        .where(F.col("room") >= _least_with_smaller(n, percent))
-        .join(_sized(groups), "node", "left")
-        .select(F.col("gram").alias("key"), "node", F.coalesce("root", "node").alias("root"), "n", "place", "room")
-    ).checkpoint()
+    room = indexed(n, percent) - F.col("place") + 1 + F.greatest(F.lit(1), F.floor(n / EXTENDED))
+    rows = shared.select(F.col("gram").alias("key"), "node", "n", "place", room.alias("room"))
+    return rows.where(F.col("room") >= _least_with_smaller(n, percent))
+
+
+def _between_groups(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The n-grams of the prefixes that stand in several groups."""
+    rows = prefixes.select("key", "node", "n", "place", "room").join(_sized(groups), "node", "left")
+    return _contested(rows.withColumn("root", F.coalesce("root", "node"))).checkpoint()
 
 
 def _neighbours(rows: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
@@ -332,8 +333,10 @@ def group_similar(
 
     outlines = sets.select("node", F.col("n_shingles").alias("n"), "outline").dropDuplicates(["node"])
     links = similar(_partners(shared))
-    links = links.union(similar(_neighbours(_between_groups(shared, connected(links), percent), outlines, percent)))
-    links = links.union(similar(_across_groups(_between_groups(shared, connected(links), percent), outlines, percent)))
+    rows = _between_groups(_prefixes(shared, percent), connected(links))
+    links = links.union(similar(_neighbours(rows, outlines, percent)))
+    rows = _between_groups(rows, connected(links))
+    links = links.union(similar(_across_groups(rows, outlines, percent)))
     roots = sets.join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = roots.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return roots.join(names, "root", "left").select(

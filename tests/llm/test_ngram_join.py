@@ -54,8 +54,8 @@ def test_passages_are_no_candidates(spark, monkeypatch):
     passage = " ".join(f"p{i}" for i in range(60))
     rows = [(i, " ".join(f"w{draw.randrange(10**6)}" for _ in range(120)) + " " + passage) for i in range(300)]
     index = ngram_join._index(spark.createDataFrame(rows, "doc_id long, text string"), {}, 5, 75)
-    shared = ngram_join._shared(index, 75)
-    rows = ngram_join._between_groups(shared, spark.createDataFrame([], "node long, root long"), 75)
+    prefixes = ngram_join._prefixes(ngram_join._shared(index, 75), 75)
+    rows = ngram_join._between_groups(prefixes, spark.createDataFrame([], "node long, root long"))
     assert rows.where(rows["room"] >= ngram_join._least_shared(rows["n"], 75)).count() == 0
 
 
