@@ -14,7 +14,7 @@ prefixes are compared:
 * Under the n-grams that stand in several of the groups found so far, each set
   is compared with a few neighbours, which joins most of what is left.
 * Sets that share an n-gram of their prefixes but are still in different groups
-  are compared in full, unless their outlines of 1,024 bits differ too much. An n-gram under which many such sets meet is too common
+  are compared in full, unless their outlines of 512 bits differ too much. An n-gram under which many such sets meet is too common
   to select them: there the prefixes are extended, and pairs of common n-grams
   that stand close together are the keys instead.
 
@@ -40,7 +40,7 @@ from hubrisk.session import ensure_checkpoint_dir
 #: An n-gram in more than one of this many documents counts as frequent.
 FREQUENT_ONE_IN = 2000
 #: Sets of different groups under one n-gram, from which on pairs of n-grams are used.
-CROWDED = 200
+CROWDED = 1000
 #: Prefixes are one so-manieth of the set longer where pairs of n-grams are used.
 EXTENDED = 6
 #: So far apart at most stand the nearest two common n-grams of similar sets in such prefixes.
@@ -48,7 +48,7 @@ REACH = 8
 #: So many row numbers (16 bytes each) are sent to every executor at most; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: Bits of a set's outline, in words of 64.
-OUTLINE_WORDS = 16
+OUTLINE_WORDS = 8
 #: So many sets before it under an n-gram are compared with each set that is still in another group.
 NEIGHBOURS = 4
 #: Where a set's partners stand under an n-gram.
