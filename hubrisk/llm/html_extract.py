@@ -1,14 +1,17 @@
 """Extract the main text of web pages with the help of a style tree per site.
 
 The pages of one host are laid over each other: elements with the same path of
-tags and classes become one node. A node whose content hardly changes from page
-to page has low entropy and is furniture (menus, notices, footers); one whose
-content differs on every page carries text. Nodes of low importance are cut
+tags and classes become one node. A node whose content and layout hardly change
+from page to page has low entropy and is furniture (menus, notices, footers);
+one that differs on every page carries text. Nodes of low importance are cut
 from each page, together with elements that are no article text by their tag or
 class. A class or a form never cuts an element that wraps an article or most of
-the page's text. Importance counts inside ``article`` and ``main`` too. Those
-elements bound the text only where a site has too few pages to tell, and only if
-they hold at least half of what is left.
+the page's text.
+
+Repetition alone cuts nothing from an article: headings belong to what they
+stand in, and inside ``article`` and ``main`` only elements with a class of their
+own are nodes. What is then left of those elements is the text if it makes up at
+least half of the page. All sites go by the same rules, whatever their size.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ FURNITURE = re.compile(
     r"|breadcrumbs?|sidebar|footer|masthead|share|social|related|comments?|disqus|respond|login|search|pagination)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -40,6 +44,10 @@ INLINE = set(
 MAIN = {"article", "main"}
 #: How many times a character in one of these counts when elements are compared, so that a long advert does not outweigh a short article.
 MAIN_WEIGHT = 4
+#: Importance that a node has before any page is seen, as entropy: a few equal pages prove little.
+FIRST_ENTROPY = 0.4
+#: Pages of one site are spread over this many groups when they meet their site's nodes.
+SPREAD = 32
 #: Opening one of these closes an open paragraph.
 CLOSES_P = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
@@ -49,6 +57,7 @@ class Block:
     """One stretch of text between block elements."""
 
     path: tuple[str, ...]
+    tag: str  # the element it stands in
     cut: bool
     main: bool
     doubtful: tuple[int, ...]  # elements above it that are cut unless they wrap the article
@@ -67,10 +76,14 @@ class _Page(HTMLParser):
         self._start_block()
 
     def _start_block(self) -> None:
-        path = tuple(label for tag, label, _, _ in self.open if tag not in INLINE)
-        main = any(tag in MAIN for tag, *_ in self.open)
+        path = []
+        main = False
+        for tag, label, _, _ in self.open:
+            if tag not in INLINE | HEADINGS and (not main or label != tag):
+                path.append(label)
+            main = main or tag in MAIN
         doubtful = tuple(number for *_, number in self.open if number)
-        self.blocks.append(Block(path, any(cut for _, _, cut, _ in self.open), main, doubtful))
+        self.blocks.append(Block(tuple(path), self.open[-1][0] if self.open else "", any(cut for _, _, cut, _ in self.open), main, doubtful))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -143,28 +156,25 @@ def _nodes(block: Block) -> list[str]:
 
 
 def _branches(blocks: list[Block]) -> dict[str, str]:
-    """The whole text below each node of the page."""
+    """The layout and text below each node of the page: its blocks in order, each with its tag."""
     texts: dict[str, list[str]] = {}
     for block in blocks:
         for path in () if block.cut else _nodes(block):
-            texts.setdefault(path, []).append(block.text)
+            texts.setdefault(path, []).append(f"{block.tag}\t{block.text}")
     return {path: "\n".join(parts) for path, parts in texts.items()}
 
 
-def main_text(html: str | None, unimportant: set[str] | None) -> str:
-    """The article's blocks, two line feeds between them; ``unimportant`` is None if the site has too few pages to tell."""
-    blocks = [block for block in read_blocks(html) if not block.cut]
-    if unimportant:
-        blocks = [block for block in blocks if unimportant.isdisjoint(_nodes(block))]
-    elif unimportant is None:
-        own = [block for block in blocks if block.main]
-        if 2 * sum(len(block.text) for block in own) >= sum(len(block.text) for block in blocks):
-            blocks = own
+def main_text(html: str | None, unimportant: set[str]) -> str:
+    """The article's blocks without those below an unimportant node, two line feeds between them."""
+    blocks = [block for block in read_blocks(html) if not block.cut and unimportant.isdisjoint(_nodes(block))]
+    own = [block for block in blocks if block.main]
+    if 2 * sum(len(block.text) for block in own) >= sum(len(block.text) for block in blocks):
+        blocks = own
     return "\n\n".join(block.text for block in blocks)
 
 
 def node_importance(pages: DataFrame, host: Column, html: str) -> DataFrame:
-    """Rows ``(host, path, pages, importance)``: the entropy of each node's content over the site's pages, from 0 to 1.
+    """Rows ``(host, path, importance)``: the entropy of each node's content and layout over the site's pages, from 0 to 1.
 
     Copies of a page count once. Counts are summed before they are moved, so a
     site may hold any share of all pages.
@@ -186,30 +196,31 @@ def node_importance(pages: DataFrame, host: Column, html: str) -> DataFrame:
     contents = rows.groupBy("host", "node").agg(F.count("*").alias("n")).select("host", "node.path", "n")
     total = F.sum("n")
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-    return contents.groupBy("host", "path").agg(
-        total.alias("pages"), F.when(total > 1, entropy / F.log(total)).otherwise(1.0).alias("importance")
-    )
+    importance = (entropy + FIRST_ENTROPY) / (F.log(total) + FIRST_ENTROPY)
+    return contents.groupBy("host", "path").agg(importance.alias("importance"))
 
 
 def extract_main_text(
-    pages: DataFrame, url: str = "url", html: str = "html", out: str = "main_text", least: float = 0.2, min_pages: int = 5
+    pages: DataFrame, url: str = "url", html: str = "html", out: str = "main_text", least: float = 0.2
 ) -> DataFrame:
     """Add ``out``, the main text of each page; empty if it has none or ``html`` is NULL.
 
-    Nodes below the importance ``least`` are cut on sites that show them on
-    ``min_pages`` different pages or more. Pages without a URL form one site.
-    An input column named ``out`` is replaced.
+    Nodes below the importance ``least`` are cut. Pages without a URL form one
+    site. An input column named ``out`` is replaced; an empty table stays empty.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:\w+:)?//([^/?#]*)", 1)), F.lit(""))
-    nodes = node_importance(pages, host, html).where(F.col("pages") >= min_pages)
-    low = F.collect_set(F.when(F.col("importance") < least, F.col("path")))  # empty if all nodes are important
-    sites = nodes.groupBy("host").agg(low.alias("unimportant")).select(F.struct("host", "unimportant").alias("site"))
+    low = node_importance(pages, host, html).where(F.col("importance") < least)
+    sites = low.groupBy("host").agg(F.collect_set("path").alias("unimportant"))
+    # A site may hold any share of all pages, so its short list of nodes is repeated and its pages are dealt out.
+    groups = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    sites = sites.select("host", "unimportant", groups.alias("part")).select(F.struct("*").alias("site"))
+    part = F.pmod(F.xxhash64(F.col(url), F.col(html)), F.lit(SPREAD))
 
     @F.pandas_udf("string")
     def text(pages_html: pd.Series, unimportant: pd.Series) -> pd.Series:
         rows = zip(pages_html, unimportant, strict=True)
-        return pd.Series([main_text(value, None if paths is None else set(paths)) for value, paths in rows], dtype=object)
+        return pd.Series([main_text(value, set() if paths is None else set(paths)) for value, paths in rows], dtype=object)
 
-    found = pages.join(sites, host == sites["site.host"], "left")
+    found = pages.join(sites, (host == sites["site.host"]) & (part == sites["site.part"]), "left")
     kept = [pages[f"`{name}`"] for name in pages.columns if name != out]
     return found.select(*kept, text(pages[html], sites["site.unimportant"]).alias(out))
