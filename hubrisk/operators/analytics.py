@@ -2,6 +2,8 @@
 
 All of them are aggregations that Spark plans as a partial aggregate before
 the shuffle, so a hot key (one carrier, one route) never travels as raw rows.
+Summaries of connections take the rows of ``connections.connection_counts``, so
+no connection is built only to be counted.
 Windows only run over already-aggregated rows whose count is bounded by the
 calendar or the number of carriers.
 """
@@ -14,26 +16,34 @@ from pyspark.sql.window import Window
 
 from hubrisk import rules as R
 from hubrisk.functions.labels import airport_city, airport_name, carrier_name, readme_risk_class
-from hubrisk.functions.times import date_key, hour_start, weekday_name
+from hubrisk.functions.times import date_key, hour_start, minutes_between, parse_time, weekday_name
+from hubrisk.operators.band_join import PAIRS
+from hubrisk.operators.flights import touching_hub
+from hubrisk.operators.quality import nfc
 
 
 def _count_if(cond) -> F.Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
+def _pairs_if(cond) -> F.Column:
+    """Connections that meet ``cond``, over rows of ``connection_counts``."""
+    return F.sum(F.when(cond, F.col(PAIRS)).otherwise(0))
+
+
 def _risk_counts():
     label = F.col("desc_status_risco")
     return [
-        _count_if(label == R.RISK_CRITICAL).alias("n_critico"),
-        _count_if(label == R.RISK_MEDIUM).alias("n_medio"),
-        _count_if(label == R.RISK_SAFE).alias("n_seguro"),
+        _pairs_if(label == R.RISK_CRITICAL).alias("n_critico"),
+        _pairs_if(label == R.RISK_MEDIUM).alias("n_medio"),
+        _pairs_if(label == R.RISK_SAFE).alias("n_seguro"),
     ]
 
 
-def connections_per_inbound(fact: DataFrame) -> DataFrame:
+def connections_per_inbound(counted: DataFrame) -> DataFrame:
     """Onward options of each inbound flight by risk label, with its tightest gap."""
-    return fact.groupBy("cd_icao_empresa", "nr_voo_chegada", "dt_chegada_real").agg(
-        F.count(F.lit(1)).alias("n_conexoes"),
+    return counted.groupBy("cd_icao_empresa", "nr_voo_chegada", "dt_chegada_real").agg(
+        F.sum(PAIRS).alias("n_conexoes"),
         *_risk_counts(),
         F.min("janela_conexao_min").alias("min_janela_min"),
     )
@@ -96,19 +106,19 @@ def tightest_per_carrier(fact: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def realized_misses(fact_with_actual: DataFrame, min_gap: float = 30) -> DataFrame:
+def realized_misses(counted: DataFrame, min_gap: float = 30) -> DataFrame:
     """Per risk label, connections whose outbound actually left less than ``min_gap`` minutes after the arrival."""
     real_gap = (F.unix_timestamp("dt_partida_real_saida") - F.unix_timestamp("dt_chegada_real")) / 60
-    out = fact_with_actual.groupBy("desc_status_risco").agg(
-        F.count(F.lit(1)).alias("n_conexoes"),
-        F.count("dt_partida_real_saida").alias("n_com_partida_real"),
-        _count_if(real_gap < min_gap).alias("n_perdidas"),
+    out = counted.groupBy("desc_status_risco").agg(
+        F.sum(PAIRS).alias("n_conexoes"),
+        _pairs_if(F.col("dt_partida_real_saida").isNotNull()).alias("n_com_partida_real"),
+        _pairs_if(real_gap < min_gap).alias("n_perdidas"),
     )
     rate = F.when(F.col("n_com_partida_real") > 0, F.col("n_perdidas") / F.col("n_com_partida_real"))
     return out.withColumn("taxa_perda", rate)
 
 
-def missed_rate_by_route(fact_with_route_actual: DataFrame, min_gap: float = 30) -> DataFrame:
+def missed_rate_by_route(counted: DataFrame, min_gap: float = 30) -> DataFrame:
     """Per inbound origin and outbound destination, connections whose outbound actually left too soon.
 
     A connection counts as missed when the outbound's actual departure came
@@ -117,16 +127,16 @@ def missed_rate_by_route(fact_with_route_actual: DataFrame, min_gap: float = 30)
     departure.
     """
     real_gap = (F.unix_timestamp("dt_partida_real_saida") - F.unix_timestamp("dt_chegada_real")) / 60
-    out = fact_with_route_actual.groupBy("origem", "destino").agg(
-        F.count(F.lit(1)).alias("n_conexoes"),
-        F.count("dt_partida_real_saida").alias("n_com_partida_real"),
-        _count_if(real_gap < min_gap).alias("n_perdidas"),
+    out = counted.groupBy("origem", "destino").agg(
+        F.sum(PAIRS).alias("n_conexoes"),
+        _pairs_if(F.col("dt_partida_real_saida").isNotNull()).alias("n_com_partida_real"),
+        _pairs_if(real_gap < min_gap).alias("n_perdidas"),
     )
     rate = F.when(F.col("n_com_partida_real") > 0, F.col("n_perdidas") / F.col("n_com_partida_real"))
     return out.withColumn("taxa_perda", rate)
 
 
-def risk_by_carrier_wave(fact: DataFrame) -> DataFrame:
+def risk_by_carrier_wave(counted: DataFrame) -> DataFrame:
     """Connections per carrier, hub wave (clock hour of the inbound's actual arrival) and risk label.
 
     Each row also carries the share of critical connections in its carrier's
@@ -134,7 +144,7 @@ def risk_by_carrier_wave(fact: DataFrame) -> DataFrame:
     at most one per risk label.
     """
     wave = F.hour("dt_chegada_real").cast("int").alias("hora_onda")
-    counts = fact.groupBy("cd_icao_empresa", wave, "desc_status_risco").agg(F.count(F.lit(1)).alias("n"))
+    counts = counted.groupBy("cd_icao_empresa", wave, "desc_status_risco").agg(F.sum(PAIRS).alias("n"))
     bank = Window.partitionBy("cd_icao_empresa", "hora_onda")
     critical = F.sum(F.when(F.col("desc_status_risco") == R.RISK_CRITICAL, F.col("n")).otherwise(0)).over(bank)
     return counts.select(
@@ -158,7 +168,7 @@ def delay_band(delay_min: str, edges=(0, 15, 60)) -> F.Column:
     return label.when(d >= edges[-1], F.lit(f">= {edges[-1]} min"))
 
 
-def delay_propagation_by_gap(fact_with_delays: DataFrame, width: int = 10, edges=(0, 15, 60)) -> DataFrame:
+def delay_propagation_by_gap(counted: DataFrame, width: int = 10, edges=(0, 15, 60)) -> DataFrame:
     """How the inbound's arrival delay carries into the outbound, per scheduled-gap bin.
 
     Groups connections by ``width``-minute bin of the scheduled gap and by the
@@ -172,40 +182,40 @@ def delay_propagation_by_gap(fact_with_delays: DataFrame, width: int = 10, edges
     departure_delay = (
         F.unix_timestamp("dt_partida_real_saida") - F.unix_timestamp("dt_partida_prevista")
     ) / 60
-    return fact_with_delays.groupBy(
+    return counted.groupBy(
         bin_start.alias("bin_inicio"), delay_band("vl_atraso_chegada_min", edges).alias("faixa_atraso_chegada")
     ).agg(
-        F.count(F.lit(1)).alias("n_conexoes"),
-        F.count("dt_partida_real_saida").alias("n_com_partida_real"),
-        F.avg(departure_delay).alias("atraso_medio_partida_min"),
+        F.sum(PAIRS).alias("n_conexoes"),
+        _pairs_if(F.col("dt_partida_real_saida").isNotNull()).alias("n_com_partida_real"),
+        F.try_divide(F.sum(departure_delay * F.col(PAIRS)), _pairs_if(departure_delay.isNotNull())).alias("atraso_medio_partida_min"),
     )
 
 
-def readme_thresholds(fact: DataFrame) -> DataFrame:
+def readme_thresholds(counted: DataFrame) -> DataFrame:
     """Connections per (code grading, published-description grading) combination."""
-    return fact.groupBy(
+    return counted.groupBy(
         F.col("desc_status_risco").alias("label_codigo"),
         readme_risk_class("janela_conexao_min").alias("label_readme"),
-    ).agg(F.count(F.lit(1)).alias("n"))
+    ).agg(F.sum(PAIRS).alias("n"))
 
 
-def gap_histogram(fact: DataFrame, width: int = 10) -> DataFrame:
+def gap_histogram(counted: DataFrame, width: int = 10) -> DataFrame:
     """Connections per ``width``-minute gap bin, with the critical ones."""
     bin_start = (F.floor(F.col("janela_conexao_min") / width) * width).cast("int")
-    return fact.groupBy(bin_start.alias("bin_inicio")).agg(
-        F.count(F.lit(1)).alias("n"),
-        _count_if(F.col("desc_status_risco") == R.RISK_CRITICAL).alias("n_critico"),
+    return counted.groupBy(bin_start.alias("bin_inicio")).agg(
+        F.sum(PAIRS).alias("n"),
+        _pairs_if(F.col("desc_status_risco") == R.RISK_CRITICAL).alias("n_critico"),
     )
 
 
-def risk_by_route_pair(fact_with_route: DataFrame) -> DataFrame:
+def risk_by_route_pair(counted: DataFrame) -> DataFrame:
     """Connections per inbound origin, outbound destination and risk label."""
-    return fact_with_route.groupBy("origem", "destino", "desc_status_risco").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("origem", "destino", "desc_status_risco").agg(F.sum(PAIRS).alias("n"))
 
 
-def risk_by_carrier(fact: DataFrame) -> DataFrame:
+def risk_by_carrier(counted: DataFrame) -> DataFrame:
     """Connections per carrier and risk label, with the carrier's display name and share."""
-    counts = fact.groupBy("cd_icao_empresa", "desc_status_risco").agg(F.count(F.lit(1)).alias("n"))
+    counts = counted.groupBy("cd_icao_empresa", "desc_status_risco").agg(F.sum(PAIRS).alias("n"))
     # One row per (carrier, label): the per-carrier window runs over at most three rows.
     total = F.sum("n").over(Window.partitionBy("cd_icao_empresa"))
     return counts.select(
@@ -217,25 +227,25 @@ def risk_by_carrier(fact: DataFrame) -> DataFrame:
     )
 
 
-def risk_by_day(fact: DataFrame) -> DataFrame:
+def risk_by_day(counted: DataFrame) -> DataFrame:
     """Connections per departure date and risk label, with the weekday name."""
     day = date_key("dt_partida_prevista").alias("sk_data")
-    counts = fact.groupBy(day, "desc_status_risco").agg(F.count(F.lit(1)).alias("n"))
+    counts = counted.groupBy(day, "desc_status_risco").agg(F.sum(PAIRS).alias("n"))
     return counts.select("sk_data", weekday_name("sk_data").alias("nm_dia_semana"), "desc_status_risco", "n")
 
 
-def risk_by_arrival_hour(fact: DataFrame) -> DataFrame:
+def risk_by_arrival_hour(counted: DataFrame) -> DataFrame:
     """Connections per wall-clock hour of the inbound's actual arrival and risk label."""
-    return fact.groupBy(F.hour("dt_chegada_real").cast("int").alias("hora"), "desc_status_risco").agg(
-        F.count(F.lit(1)).alias("n")
+    return counted.groupBy(F.hour("dt_chegada_real").cast("int").alias("hora"), "desc_status_risco").agg(
+        F.sum(PAIRS).alias("n")
     )
 
 
-def daily_risk_trend(fact: DataFrame, days: int = 7) -> DataFrame:
+def daily_risk_trend(counted: DataFrame, days: int = 7) -> DataFrame:
     """Daily connections and critical ones, with sums over a trailing ``days``-day calendar window."""
-    daily = fact.groupBy(date_key("dt_partida_prevista").alias("sk_data")).agg(
-        F.count(F.lit(1)).alias("n"),
-        _count_if(F.col("desc_status_risco") == R.RISK_CRITICAL).alias("n_critico"),
+    daily = counted.groupBy(date_key("dt_partida_prevista").alias("sk_data")).agg(
+        F.sum(PAIRS).alias("n"),
+        _pairs_if(F.col("desc_status_risco") == R.RISK_CRITICAL).alias("n_critico"),
     )
     # One row per calendar date: the unpartitioned window is bounded by the span of dates.
     trailing = Window.orderBy(F.unix_date("sk_data")).rangeBetween(-(days - 1), 0)
@@ -352,3 +362,25 @@ def star_fact(fact_with_keys: DataFrame) -> DataFrame:
         "cd_icao_origem",
         "cd_icao_destino",
     )
+
+
+def disruption_reasons(lines: DataFrame, hub: str = R.HUB) -> DataFrame:
+    """Stated reasons of hub lines with the lines, cancellations and arrival delays that go with each.
+
+    Case, spacing and Unicode form of a reason don't matter. Lines are counted
+    per text as written first, so each text is normalised once.
+    """
+    delay = F.when(F.col("situacao_voo") == R.OPERATED, minutes_between(parse_time("chegada_prevista"), parse_time("chegada_real")))
+    written = (
+        touching_hub(lines, hub)
+        .select("justificativa", "situacao_voo", F.when(delay > 0, delay).alias("delay"))
+        .groupBy("justificativa")
+        .agg(F.count("*").alias("n"), _count_if(F.col("situacao_voo") == R.CANCELLED).alias("cancelled"), F.count("delay").alias("late"), F.sum("delay").alias("delay"))
+    )
+    reason = F.nullif(F.trim(F.regexp_replace(F.lower(nfc("justificativa")), r"[\s\p{Z}]+", " ")), F.lit(""))
+    return written.groupBy(reason.alias("motivo")).agg(
+        F.sum("n").alias("n_linhas"),
+        F.sum("cancelled").alias("n_cancelados"),
+        F.sum("late").alias("n_com_atraso"),
+        F.try_divide(F.sum("delay"), F.sum("late")).alias("atraso_medio_min"),
+    )

@@ -20,7 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubrisk.functions.times import within_band
+
 BIN = "_band_bin"
+#: How many pairs of rows one row of ``band_join_counts`` stands for.
+PAIRS = "n_pares"
 
 
 def band_join(
@@ -49,4 +53,25 @@ def band_join(
     )
     binned_right = right.withColumn(BIN, F.floor(rt / width))
     joined = binned_left.join(binned_right, [*on, BIN], "inner").drop(BIN)
-    return joined.filter((rt - lt).between(low, high))
+    return joined.filter(within_band(rt - lt, low, high))
+
+
+def band_join_counts(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_ts: str,
+    right_ts: str,
+    low: int,
+    high: int,
+) -> DataFrame:
+    """The distinct rows of ``band_join``, each with ``n_pares``, the number of times that join returns it.
+
+    Equal rows of a side are counted before they are joined. The pairs
+    therefore grow with the distinct rows of each side, however many rows
+    share a key and a time; select no more columns than the result needs.
+    """
+    lefts = left.groupBy(*left.columns).agg(F.count("*").alias("_lefts"))
+    rights = right.groupBy(*right.columns).agg(F.count("*").alias("_rights"))
+    joined = band_join(lefts, rights, on, left_ts, right_ts, low, high)
+    return joined.withColumn(PAIRS, F.col("_lefts") * F.col("_rights")).drop("_lefts", "_rights")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubrisk import rules as R
 from hubrisk.functions.labels import risk_class
 from hubrisk.functions.times import epoch_seconds
-from hubrisk.operators.band_join import band_join
+from hubrisk.operators.band_join import band_join, band_join_counts
 from hubrisk.operators.flights import arrivals, departures, operated
 
 DEFAULT_RULES = R.ConnectionRules()
@@ -19,6 +19,30 @@ _T_IN = "_t_chegada"
 _T_OUT = "_t_partida"
 
 
+def _hub_sides(
+    legs: DataFrame, outbound_legs: DataFrame, rules: R.ConnectionRules, inbound: Mapping[str, str], outbound: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """Operated arrivals and departures of known carriers, each with its time and the named columns."""
+    carried = F.col("cd_icao_empresa").isNotNull()
+    arr = arrivals(operated(legs, rules.status), rules.hub).filter(carried).select(
+        "cd_icao_empresa",
+        "dt_chegada_real",
+        epoch_seconds("dt_chegada_real").alias(_T_IN),
+        *[F.col(src).alias(dst) for dst, src in inbound.items()],
+    )
+    dep = departures(operated(outbound_legs, rules.status), rules.hub).filter(carried).select(
+        "cd_icao_empresa",
+        "dt_partida_prevista",
+        epoch_seconds("dt_partida_prevista").alias(_T_OUT),
+        *[F.col(src).alias(dst) for dst, src in outbound.items()],
+    )
+    return arr, dep
+
+
+def _gap() -> Column:
+    return ((F.col(_T_OUT) - F.col(_T_IN)) / 60).alias("janela_conexao_min")
+
+
 def pair_legs(
     legs: DataFrame,
     rules: R.ConnectionRules = DEFAULT_RULES,
@@ -42,37 +66,46 @@ def pair_legs(
     high = rules.max_gap if high_min is None else high_min
     inbound = dict(inbound or {})
     outbound = dict(outbound or {})
-    flown = operated(legs, rules.status)
-    arr = arrivals(flown, rules.hub).filter(F.col("cd_icao_empresa").isNotNull()).select(
-        "cd_icao_empresa",
-        F.col("nr_voo").alias("nr_voo_chegada"),
-        "dt_chegada_real",
-        epoch_seconds("dt_chegada_real").alias(_T_IN),
-        *[F.col(src).alias(dst) for dst, src in inbound.items()],
-    )
-    out_flown = flown if outbound_legs is None else operated(outbound_legs, rules.status)
-    dep = departures(out_flown, rules.hub).filter(F.col("cd_icao_empresa").isNotNull()).select(
-        "cd_icao_empresa",
-        F.col("nr_voo").alias("nr_voo_partida"),
-        "dt_partida_prevista",
-        epoch_seconds("dt_partida_prevista").alias(_T_OUT),
-        *[F.col(src).alias(dst) for dst, src in outbound.items()],
+    arr, dep = _hub_sides(
+        legs,
+        legs if outbound_legs is None else outbound_legs,
+        rules,
+        {"nr_voo_chegada": "nr_voo"} | inbound,
+        {"nr_voo_partida": "nr_voo"} | outbound,
     )
     pairs = band_join(arr, dep, ["cd_icao_empresa"], _T_IN, _T_OUT, int(low * 60), int(high * 60))
-    pairs = pairs.filter(F.col(_T_OUT) > F.col(_T_IN))
-    gap = ((F.col(_T_OUT) - F.col(_T_IN)) / 60).alias("janela_conexao_min")
-    return pairs.select(
+    return pairs.filter(F.col(_T_OUT) > F.col(_T_IN)).select(
         "cd_icao_empresa",
         "nr_voo_chegada",
         "nr_voo_partida",
         "dt_chegada_real",
         "dt_partida_prevista",
-        gap,
+        _gap(),
         *inbound.keys(),
         *outbound.keys(),
     )
 
 
+def connection_counts(
+    legs: DataFrame,
+    rules: R.ConnectionRules = DEFAULT_RULES,
+    inbound: Mapping[str, str] | None = None,
+    outbound: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Connections counted without building each of them, for summaries of the fact.
+
+    One row per carrier, arrival minute, departure minute and ``inbound`` and
+    ``outbound`` columns, with the gap, its risk label and ``n_pares``, the number
+    of connections that it stands for. Legs of one minute are counted before
+    they are paired, so the rows stop growing once every minute has a flight,
+    while the connections grow with the square of the traffic.
+    """
+    arr, dep = _hub_sides(legs, legs, rules, dict(inbound or {}), dict(outbound or {}))
+    low, high = int(rules.min_gap * 60), int(rules.max_gap * 60)
+    pairs = band_join_counts(arr, dep, ["cd_icao_empresa"], _T_IN, _T_OUT, low, high).filter(F.col(_T_OUT) > F.col(_T_IN))
+    return grade(pairs.withColumn("janela_conexao_min", _gap()).drop(_T_IN, _T_OUT), rules)
+
+
 def grade(pairs: DataFrame, rules: R.ConnectionRules = DEFAULT_RULES) -> DataFrame:
     """Add ``desc_status_risco`` from the gap, placed after it."""
     label = risk_class("janela_conexao_min", rules.critical_below, rules.medium_below)

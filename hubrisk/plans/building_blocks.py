@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from hubrisk import rules as R
 from hubrisk.functions.times import minutes_between, parse_time
+from hubrisk.operators.band_join import PAIRS
 from hubrisk.operators.connections import fact_connections, pair_legs
 from hubrisk.operators.dimensions import airport_codes, flight_dates, members
 from hubrisk.operators.flights import arrivals, departures, operated, touching_hub
-from hubrisk.operators.reports import TIGHTEST_ORDER, risk_summary, tightest
+from hubrisk.operators.reports import TIGHTEST_ORDER, tightest
 from hubrisk.plans import tables as T
 from hubrisk.session import work_dir
 from hubrisk.sources.layers import query_path, read_layer, write_layer
@@ -69,7 +70,7 @@ def join_connections(spark: SparkSession, root: str) -> DataFrame:
 
 def count_by_risk(spark: SparkSession, root: str) -> DataFrame:
     """Connections per risk label."""
-    return risk_summary(T.connections(spark, root)).withColumnRenamed("count", "n")
+    return T.counted_connections(spark, root).groupBy("desc_status_risco").agg(F.sum(PAIRS).alias("n"))
 
 
 def distinct_codes(spark: SparkSession, root: str) -> DataFrame:

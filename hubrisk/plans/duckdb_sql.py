@@ -591,3 +591,90 @@ WHERE sigla_icao_empresa IS NOT NULL AND numero_voo IS NOT NULL AND sigla_icao_o
   AND sigla_icao_destino IS NOT NULL AND {_parse('partida_prevista')} IS NOT NULL
 GROUP BY ALL HAVING n_versoes > 1
 """
+
+RECOMMEND_CONNECT_TIME = f"""
+WITH pairs AS (SELECT cd_icao_empresa, CAST(planned AS INTEGER) AS gap, outcome = 5 AS kept FROM ({_PLANNED}) WHERE outcome > 3),
+least AS (
+  SELECT cd_icao_empresa, m.gap AS least, count(*) AS served, avg(CAST(kept AS INTEGER)) AS share
+  FROM pairs JOIN (SELECT DISTINCT cd_icao_empresa, gap FROM pairs) m USING (cd_icao_empresa) WHERE pairs.gap >= m.gap GROUP BY ALL
+),
+chosen AS (SELECT cd_icao_empresa, min(least) AS least, max(served) AS served FROM least WHERE share >= 0.95 GROUP BY ALL)
+SELECT cd_icao_empresa, count(*) AS n_conexoes, avg(CAST(kept AS INTEGER)) AS taxa_mantida,
+       any_value(least) AS tempo_minimo_min, coalesce(any_value(served), 0) AS n_atendidas
+FROM pairs LEFT JOIN chosen USING (cd_icao_empresa) GROUP BY cd_icao_empresa
+"""
+
+HOLD_LATE_DEPARTURES = f"""
+WITH legs AS (SELECT *, row_number() OVER () AS leg FROM ({SILVER_LEGS}) WHERE nm_situacao_voo = 'REALIZADO'),
+needs AS (
+  SELECT b.cd_icao_empresa, b.leg, 30 - CAST(epoch(b.dt_partida_real) - epoch(a.dt_chegada_real) AS BIGINT) // 60 AS need
+  FROM legs a JOIN legs b USING (cd_icao_empresa)
+  WHERE a.cd_icao_destino = 'SBGR' AND b.cd_icao_origem = 'SBGR'
+    AND b.dt_partida_prevista BETWEEN a.dt_chegada_prevista + INTERVAL 30 MINUTE AND a.dt_chegada_prevista + INTERVAL 4 HOUR
+    AND b.dt_partida_real < a.dt_chegada_real + INTERVAL 30 MINUTE
+),
+flights AS (
+  SELECT cd_icao_empresa, limite_min, leg, count(*) AS missed, count(*) FILTER (need <= limite_min) AS saved,
+         max(need) FILTER (need <= limite_min) AS hold
+  FROM needs CROSS JOIN (VALUES (15), (30), (60)) limits (limite_min) GROUP BY ALL
+)
+SELECT cd_icao_empresa, limite_min, CAST(sum(missed) AS BIGINT) AS n_perdidas, CAST(sum(saved) AS BIGINT) AS n_salvas,
+       count(hold) AS n_partidas_retidas, CAST(coalesce(sum(hold), 0) AS BIGINT) AS espera_total_min
+FROM flights GROUP BY ALL
+"""
+
+PEAK_OPEN_CONNECTIONS = f"""
+WITH fact AS (SELECT dt_chegada_real AS opens, dt_partida_prevista AS closes, desc_status_risco AS risk FROM ({PAIRS})),
+minutes AS (SELECT DISTINCT opens AS minute FROM fact UNION SELECT DISTINCT date_trunc('day', closes) FROM fact),
+load AS (
+  SELECT minute, count(*) AS n, count(*) FILTER (risk = 'Risco Crítico') AS critical
+  FROM minutes JOIN fact ON opens <= minute AND closes > minute GROUP BY minute
+)
+SELECT CAST(minute AS DATE) AS dt_referencia, n AS n_pico, minute AS inicio_pico, critical AS n_pico_critico
+FROM load QUALIFY row_number() OVER (PARTITION BY CAST(minute AS DATE) ORDER BY n DESC, minute) = 1
+"""
+
+BANK_LOAD_BY_CARRIER_HOUR = f"""
+WITH flown AS (SELECT * FROM ({SILVER_LEGS}) WHERE nm_situacao_voo = 'REALIZADO'),
+moves AS (
+  SELECT cd_icao_empresa, dt_chegada_real AS time, 'in' AS kind FROM flown WHERE cd_icao_destino = 'SBGR'
+  UNION ALL SELECT cd_icao_empresa, dt_partida_real, 'out' FROM flown WHERE cd_icao_origem = 'SBGR'
+  UNION ALL SELECT cd_icao_empresa, dt_chegada_real, 'fed' FROM ({PAIRS})
+)
+SELECT cd_icao_empresa, date_trunc('hour', time) AS hora_inicio, count(*) FILTER (kind = 'in') AS n_chegadas,
+       count(*) FILTER (kind = 'out') AS n_partidas, count(*) FILTER (kind = 'fed') AS n_conexoes
+FROM moves WHERE time IS NOT NULL GROUP BY ALL
+"""
+
+DISRUPTION_REASONS = f"""
+WITH legs AS (
+  SELECT nullif(trim(regexp_replace(lower(nfc_normalize(justificativa)), '[\\s\\p{{Z}}]+', ' ', 'g')), '') AS motivo, situacao_voo,
+         (epoch({_parse('chegada_real')}) - epoch({_parse('chegada_prevista')})) / 60 AS delay
+  FROM vra_voos WHERE {HUB_FILTER}
+)
+SELECT motivo, count(*) AS n_linhas, count(*) FILTER (situacao_voo = 'CANCELADO') AS n_cancelados,
+       count(*) FILTER (situacao_voo = 'REALIZADO' AND delay > 0) AS n_com_atraso,
+       avg(delay) FILTER (situacao_voo = 'REALIZADO' AND delay > 0) AS atraso_medio_min
+FROM legs GROUP BY motivo
+"""
+
+# Distances follow from the angle between two unit vectors.
+HUB_DEPENDENT_PAIRS = f"""
+WITH places AS (
+  SELECT cd_icao AS code, cos(radians(latitude)) * cos(radians(longitude)) AS x, cos(radians(latitude)) * sin(radians(longitude)) AS y,
+         sin(radians(latitude)) AS z FROM aerodromos
+),
+distances AS (
+  SELECT a.code AS start, b.code AS stop,
+         2 * 6371 * asin(least(1, sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2 + (a.z - b.z) ** 2) / 2)) AS km
+  FROM places a CROSS JOIN places b
+),
+routes AS (SELECT origem, destino, count(*) AS n_conexoes FROM ({PAIRS}) GROUP BY ALL)
+SELECT origem, destino, n_conexoes,
+       (SELECT count(*) FROM vra_voos WHERE sigla_icao_origem = origem AND sigla_icao_destino = destino AND situacao_voo = 'REALIZADO') AS n_diretos,
+       straight.km AS km_direto, there.km + onward.km AS km_via_hub, (there.km + onward.km) / nullif(straight.km, 0) AS fator_desvio
+FROM routes
+LEFT JOIN distances straight ON straight.start = origem AND straight.stop = destino
+LEFT JOIN distances there ON there.start = origem AND there.stop = 'SBGR'
+LEFT JOIN distances onward ON onward.start = 'SBGR' AND onward.stop = destino
+"""

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from hubrisk import rules as R
 from hubrisk.operators import analytics as A
+from hubrisk.operators import detours
+from hubrisk.operators import hub_load as H
 from hubrisk.operators import quality as Q
+from hubrisk.operators.band_join import PAIRS
 from hubrisk.operators.connections import fact_connections, pair_legs, too_tight_pairs
 from hubrisk.operators.dimensions import dim_airports, dim_calendar, dim_carriers
 from hubrisk.operators.flights import silver, standardize
 from hubrisk.operators.forecast import daily_load, forecast_days
-from hubrisk.operators.planned import planned_outcomes, rebooked
+from hubrisk.operators.planned import held_departures, planned_outcomes, rebooked, recommended_connect_time
 from hubrisk.operators.reports import preview, risk_report
 from hubrisk.operators.stored_tables import check_gold, describe_columns
 from hubrisk.operators.timetable import conflicting_reports
@@ -102,8 +105,8 @@ def count_stage_rows(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit("read").alias("stage"), F.col("read").alias("n_rows")),
         F.struct(F.lit("hub").alias("stage"), F.col("hub").alias("n_rows")),
     )).alias("s")).select("s.stage", "s.n_rows")
-    fact = T.connections(spark, root, RULES)
-    made = fact.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("connections").alias("stage"), "n_rows")
+    fact = T.counted_connections(spark, root, RULES)
+    made = fact.agg(F.coalesce(F.sum(PAIRS), F.lit(0)).alias("n_rows")).select(F.lit("connections").alias("stage"), "n_rows")
     return stages.unionByName(made)
 
 
@@ -140,7 +143,7 @@ def nearest_onward_connection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def connections_per_inbound(spark: SparkSession, root: str) -> DataFrame:
-    return A.connections_per_inbound(T.connections(spark, root, RULES))
+    return A.connections_per_inbound(T.counted_connections(spark, root, RULES, inbound={"nr_voo_chegada": "nr_voo"}))
 
 
 def tightest_per_carrier(spark: SparkSession, root: str) -> DataFrame:
@@ -148,26 +151,26 @@ def tightest_per_carrier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def realized_connection_misses(spark: SparkSession, root: str) -> DataFrame:
-    fact = T.connections(spark, root, RULES, outbound={"dt_partida_real_saida": "dt_partida_real"})
+    fact = T.counted_connections(spark, root, RULES, outbound={"dt_partida_real_saida": "dt_partida_real"})
     return A.realized_misses(fact, RULES.min_gap)
 
 
 def risk_readme_thresholds(spark: SparkSession, root: str) -> DataFrame:
-    return A.readme_thresholds(T.connections(spark, root, RULES))
+    return A.readme_thresholds(T.counted_connections(spark, root, RULES))
 
 
 def connection_gap_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return A.gap_histogram(T.connections(spark, root, RULES), 10)
+    return A.gap_histogram(T.counted_connections(spark, root, RULES), 10)
 
 
 def risk_by_route_pair(spark: SparkSession, root: str) -> DataFrame:
-    fact = T.connections(spark, root, RULES, inbound={"origem": "cd_icao_origem"}, outbound={"destino": "cd_icao_destino"})
+    fact = T.counted_connections(spark, root, RULES, inbound={"origem": "cd_icao_origem"}, outbound={"destino": "cd_icao_destino"})
     return A.risk_by_route_pair(fact)
 
 
 def missed_connection_rate_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Realized missed-connection rate per inbound origin and outbound destination."""
-    fact = T.connections(
+    fact = T.counted_connections(
         spark,
         root,
         RULES,
@@ -179,12 +182,12 @@ def missed_connection_rate_by_route(spark: SparkSession, root: str) -> DataFrame
 
 def risk_by_carrier_wave(spark: SparkSession, root: str) -> DataFrame:
     """Connections per carrier, arrival wave and risk label, with each wave's critical share."""
-    return A.risk_by_carrier_wave(T.connections(spark, root, RULES))
+    return A.risk_by_carrier_wave(T.counted_connections(spark, root, RULES))
 
 
 def delay_propagation_by_gap(spark: SparkSession, root: str) -> DataFrame:
     """Outbound departure delay per scheduled-gap bin and inbound arrival-delay band."""
-    fact = T.connections(
+    fact = T.counted_connections(
         spark,
         root,
         RULES,
@@ -217,19 +220,19 @@ def connections_distinct_legs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_by_carrier(spark: SparkSession, root: str) -> DataFrame:
-    return A.risk_by_carrier(T.connections(spark, root, RULES))
+    return A.risk_by_carrier(T.counted_connections(spark, root, RULES))
 
 
 def risk_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return A.risk_by_day(T.connections(spark, root, RULES))
+    return A.risk_by_day(T.counted_connections(spark, root, RULES))
 
 
 def risk_by_arrival_hour(spark: SparkSession, root: str) -> DataFrame:
-    return A.risk_by_arrival_hour(T.connections(spark, root, RULES))
+    return A.risk_by_arrival_hour(T.counted_connections(spark, root, RULES))
 
 
 def daily_risk_trend(spark: SparkSession, root: str) -> DataFrame:
-    return A.daily_risk_trend(T.connections(spark, root, RULES), 7)
+    return A.daily_risk_trend(T.counted_connections(spark, root, RULES), 7)
 
 
 def fact_connections_star(spark: SparkSession, root: str) -> DataFrame:
@@ -255,6 +258,27 @@ def rebook_lost_connections(spark: SparkSession, root: str) -> DataFrame:
     return rebooked(T.silver_legs(spark, root), RULES)
 
 
+def recommend_connect_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each carrier's minimum connect time, under which 95 percent of the planned connections were kept."""
+    return recommended_connect_time(T.silver_legs(spark, root), RULES)
+
+
+def hold_late_departures(spark: SparkSession, root: str) -> DataFrame:
+    """Connections saved and minutes lost if departures waited up to 15, 30 or 60 minutes for late passengers."""
+    return held_departures(T.silver_legs(spark, root), RULES)
+
+
+def peak_open_connections(spark: SparkSession, root: str) -> DataFrame:
+    """The moment of each day at which a disruption of the hub would hit the most connections."""
+    return H.peak_open_connections(T.counted_connections(spark, root, RULES))
+
+
+def hub_dependent_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Airport pairs connected through the hub, with their direct flights and the length of the detour."""
+    counted = T.counted_connections(spark, root, RULES, inbound={"origem": "cd_icao_origem"}, outbound={"destino": "cd_icao_destino"})
+    return detours.hub_dependent_pairs(counted, T.extract_lines(spark, root), T.airport_register(spark, root), RULES.hub)
+
+
 # --- stored tables ----------------------------------------------------------
 
 
@@ -288,6 +312,16 @@ def hub_movements_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return A.hub_movements_per_hour(T.silver_legs(spark, root), RULES.hub)
 
 
+def bank_load_by_carrier_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The size of each carrier's connecting banks, hour by hour."""
+    return H.bank_load(T.silver_legs(spark, root), RULES)
+
+
+def disruption_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """The reasons given for cancelled and delayed hub legs, and how often."""
+    return A.disruption_reasons(T.extract_lines(spark, root), RULES.hub)
+
+
 def route_volume(spark: SparkSession, root: str) -> DataFrame:
     return A.route_volume(T.silver_legs(spark, root))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hubrisk import rules as R
-from hubrisk.operators.connections import fact_connections
+from hubrisk.operators.connections import connection_counts, fact_connections
 from hubrisk.operators.flights import standardize, touching_hub
 
 
@@ -45,3 +45,8 @@ def silver_legs(spark: SparkSession, root: str, hub: str = R.HUB, keep=()) -> Da
 def connections(spark: SparkSession, root: str, rules: R.ConnectionRules = R.ConnectionRules(), **extra) -> DataFrame:
     """The connection fact over all files."""
     return fact_connections(silver_legs(spark, root, rules.hub), rules, **extra)
+
+
+def counted_connections(spark: SparkSession, root: str, rules: R.ConnectionRules = R.ConnectionRules(), **extra) -> DataFrame:
+    """The connections over all files as counts per carrier and pair of minutes, for summaries."""
+    return connection_counts(silver_legs(spark, root, rules.hub), rules, **extra)

@@ -33,8 +33,8 @@ def write_layer(
 ) -> None:
     """Replace a layer with Parquet files, partitioned by any of ``partition_if_present`` the frame has.
 
-    The old files go only after all new rows have been computed and stored
-    beside them (see ``staged``).
+    Old files go only after all new rows have been computed and stored beside
+    them (see ``staged``); a new layer is written once.
     """
     by = [c for c in partition_if_present if c in df.columns]
     with staged(df, path) as rows:
@@ -58,7 +58,11 @@ def rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def staged(df: DataFrame, path: str) -> Iterator[DataFrame]:
-    """The rows of ``df``, computed in full and stored in a new folder beside ``path`` while the block runs.
+    """The rows of ``df`` for a block that writes them to ``path``, safe from what the write deletes.
+
+    Where nothing is stored at ``path`` yet, these are simply the rows of ``df``,
+    which the block then writes once. Otherwise they are first computed in full
+    and stored in a new folder beside ``path`` while the block runs.
 
     Replacing a layer deletes its old files first. Doing so only from staged
     rows means that a failed computation leaves the old layer as it was, and
@@ -66,11 +70,15 @@ def staged(df: DataFrame, path: str) -> Iterator[DataFrame]:
     folder stays, since it then holds the only full copy.
     """
     spark = df.sparkSession
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path(path)):
+        yield df
+        return
     folder = f"{path.rstrip('/')}-staged-{uuid.uuid4().hex[:12]}"
     df.write.parquet(folder)
     yield spark.read.schema(df.schema).parquet(folder)
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    files.delete(hadoop_path(folder), True)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], compression: str = "snappy") -> None:

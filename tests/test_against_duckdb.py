@@ -48,6 +48,12 @@ CASES = [
     (Q.rebook_lost_connections, S.REBOOK_LOST_CONNECTIONS),
     (Q.rebuild_timetable, S.REBUILD_TIMETABLE),
     (Q.conflicting_leg_reports, S.CONFLICTING_LEG_REPORTS),
+    (Q.recommend_connect_time, S.RECOMMEND_CONNECT_TIME),
+    (Q.hold_late_departures, S.HOLD_LATE_DEPARTURES),
+    (Q.peak_open_connections, S.PEAK_OPEN_CONNECTIONS),
+    (Q.bank_load_by_carrier_hour, S.BANK_LOAD_BY_CARRIER_HOUR),
+    (Q.disruption_reasons, S.DISRUPTION_REASONS),
+    (Q.hub_dependent_pairs, S.HUB_DEPENDENT_PAIRS),
 ]
 
 
