@@ -42,6 +42,11 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 MAIN = {"article", "main"}
+#: Elements that are never nodes of their own.
+UNPLACED = INLINE | HEADINGS
+#: A paragraph outside one of these does not end with what is inside.
+HOLDS_P = MAIN | set("body div section td li blockquote".split())
+NEVER_FURNITURE = MAIN | {"html", "body"}
 #: How many times a character in one of these counts when elements are compared, so that a long advert does not outweigh a short article.
 MAIN_WEIGHT = 4
 #: Importance that a node has before any page is seen, as entropy: a few equal pages prove little.
@@ -79,7 +84,7 @@ class _Page(HTMLParser):
         path = []
         main = False
         for tag, label, _, _ in self.open:
-            if tag not in INLINE | HEADINGS and (not main or label != tag):
+            if tag not in UNPLACED and (not main or label != tag):
                 path.append(label)
             main = main or tag in MAIN
         doubtful = tuple(number for *_, number in self.open if number)
@@ -93,17 +98,17 @@ class _Page(HTMLParser):
                 self._start_block()
             return
         if tag in CLOSES_P:
-            self._close("p", MAIN | {"body", "div", "section", "td", "li", "blockquote"})
+            self._close("p", HOLDS_P)
         elif tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
             self._close(tag, {"ul", "ol", "table", "dl", "select"})
         known = dict(attrs)
-        marks = " ".join(known.get(name) or "" for name in ("class", "id", "role"))
+        marks = " ".join(known.get(name) or "" for name in ("class", "id", "role")) if known else ""
         # A header inside an article is the article's own heading.
         inside = any(name in MAIN for name, *_ in self.open)
         own = tag == "header" and inside
         hidden = "hidden" in known or known.get("aria-hidden") == "true"
         cut = (tag in DROPPED and not own) or hidden
-        doubtful = tag == "form" or (tag not in MAIN | {"html", "body"} and bool(FURNITURE.search(marks)))
+        doubtful = tag == "form" or (marks != "" and tag not in NEVER_FURNITURE and bool(FURNITURE.search(marks)))
         if tag in MAIN and not inside and not cut and not any(above for _, _, above, _ in self.open):
             self.wrappers.update(number for *_, number in self.open if number)
         self.doubts += doubtful
