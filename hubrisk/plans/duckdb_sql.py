@@ -678,3 +678,27 @@ LEFT JOIN distances straight ON straight.start = origem AND straight.stop = dest
 LEFT JOIN distances there ON there.start = origem AND there.stop = 'SBGR'
 LEFT JOIN distances onward ON onward.start = 'SBGR' AND onward.stop = destino
 """
+
+SNAPSHOT_LEG_HISTORY = f"""
+WITH reports AS (
+  SELECT cd_icao_empresa, nr_voo, cd_icao_origem, cd_icao_destino, dt_partida_prevista, publicado_em, id_arquivo,
+         nm_situacao_voo, dt_partida_real, dt_chegada_real
+  FROM ({SILVER_LEGS}) JOIN vra_arquivos USING (id_arquivo)
+  WHERE cd_icao_empresa IS NOT NULL AND nr_voo IS NOT NULL AND cd_icao_origem IS NOT NULL AND cd_icao_destino IS NOT NULL
+    AND dt_partida_prevista IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY cd_icao_empresa, nr_voo, cd_icao_origem, cd_icao_destino, dt_partida_prevista, id_arquivo
+    ORDER BY (nm_situacao_voo IS NOT DISTINCT FROM 'REALIZADO') DESC, dt_chegada_real DESC NULLS LAST,
+             dt_partida_real DESC NULLS LAST, nm_situacao_voo NULLS LAST) = 1
+),
+changes AS (
+  SELECT * FROM reports
+  WINDOW leg AS (PARTITION BY cd_icao_empresa, nr_voo, cd_icao_origem, cd_icao_destino, dt_partida_prevista ORDER BY publicado_em, id_arquivo)
+  QUALIFY row_number() OVER leg = 1 OR nm_situacao_voo IS DISTINCT FROM lag(nm_situacao_voo) OVER leg
+    OR dt_partida_real IS DISTINCT FROM lag(dt_partida_real) OVER leg OR dt_chegada_real IS DISTINCT FROM lag(dt_chegada_real) OVER leg
+)
+SELECT cd_icao_empresa, nr_voo, cd_icao_origem, cd_icao_destino, dt_partida_prevista, CAST(row_number() OVER leg AS INTEGER) AS n_versao,
+       nm_situacao_voo, dt_partida_real, dt_chegada_real, publicado_em AS valido_de, lead(publicado_em) OVER leg AS valido_ate
+FROM changes
+WINDOW leg AS (PARTITION BY cd_icao_empresa, nr_voo, cd_icao_origem, cd_icao_destino, dt_partida_prevista ORDER BY publicado_em, id_arquivo)
+"""

@@ -31,6 +31,7 @@ from hubrisk.operators.stored_tables import check_gold, describe_columns
 from hubrisk.operators.timetable import conflicting_reports
 from hubrisk.operators.timetable import rebuild_timetable as timetable
 from hubrisk.plans import tables as T
+from hubrisk.plans.history import add_to_history, read_history
 from hubrisk.plans.pipeline import GOLD_BUILDS, bronze, build_gold, gold_paths
 from hubrisk.plans.quarantine import quarantined_lines, repair_quarantine, store_checked
 from hubrisk.session import work_dir
@@ -301,6 +302,15 @@ def check_gold_tables(spark: SparkSession, root: str) -> DataFrame:
     return check_gold(_all_gold(spark, root), RULES)
 
 
+def snapshot_leg_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that the monthly files gave each hub leg, from a stored history to which the files are added in turn."""
+    path = f"{work_dir(spark, 'history')}/historico_voos"
+    legs = T.silver_legs(spark, root, keep=["id_arquivo"])
+    for file in T.manifest(spark, root).orderBy("publicado_em", "id_arquivo").collect():
+        add_to_history(spark, path, legs.where(F.col("id_arquivo") == file["id_arquivo"]), file["id_arquivo"], file["publicado_em"])
+    return read_history(spark, path)
+
+
 # --- leg analyses -----------------------------------------------------------
 
 

@@ -16,6 +16,18 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as that system takes it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
 def query_path(spark: SparkSession, path: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Query a Parquet folder from SQL without registering a table."""
     return spark.sql(f"SELECT {', '.join(columns)} FROM parquet.`{_quoted(path)}`")
@@ -70,15 +82,14 @@ def staged(df: DataFrame, path: str) -> Iterator[DataFrame]:
     folder stays, since it then holds the only full copy.
     """
     spark = df.sparkSession
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    files = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(hadoop_path(path)):
+    if not is_stored(spark, path):
         yield df
         return
     folder = f"{path.rstrip('/')}-staged-{uuid.uuid4().hex[:12]}"
     df.write.parquet(folder)
     yield spark.read.schema(df.schema).parquet(folder)
-    files.delete(hadoop_path(folder), True)
+    files, target = _file_system(spark, folder)
+    files.delete(target, True)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], compression: str = "snappy") -> None:

@@ -48,6 +48,7 @@ CASES = [
     (Q.rebook_lost_connections, S.REBOOK_LOST_CONNECTIONS),
     (Q.rebuild_timetable, S.REBUILD_TIMETABLE),
     (Q.conflicting_leg_reports, S.CONFLICTING_LEG_REPORTS),
+    (Q.snapshot_leg_history, S.SNAPSHOT_LEG_HISTORY),
     (Q.recommend_connect_time, S.RECOMMEND_CONNECT_TIME),
     (Q.hold_late_departures, S.HOLD_LATE_DEPARTURES),
     (Q.peak_open_connections, S.PEAK_OPEN_CONNECTIONS),
