@@ -8,7 +8,10 @@ takes when read as Latin-1, and renamed to the raw field names.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from hubrisk import rules as R
 
 PUBLISHED_NAME = "VRA_{year}_{month:02d}.csv"
 LOCAL_NAME = "vra_{year}_{month:02d}.csv"
+#: Without these two columns a line cannot be told to touch the hub.
+AIRPORT_CODES = ("sigla_icao_origem", "sigla_icao_destino")
 _BOMS = ("﻿", R.garbled("﻿"))
 
 
@@ -151,6 +156,48 @@ def read_months(
     return out
 
 
+def field_name(header: str) -> str:
+    """A column name made from a header: lower case, no accents, words joined by ``_``."""
+    letters = "".join(c for c in unicodedata.normalize("NFKD", header.lower()) if not unicodedata.combining(c))
+    return re.sub(r"\W+", "_", letters).strip("_")
+
+
+def read_changed_layouts(
+    spark: SparkSession,
+    root: str,
+    periods: Iterable[tuple[int, int]],
+    encodings: Mapping[str, str] | None = None,
+    default_encoding: str = "UTF-8",
+    sep: str = ";",
+    required: Iterable[str] = AIRPORT_CODES,
+) -> DataFrame:
+    """Read the files of the given (year, month) periods, each with columns and an order of its own.
+
+    Columns are found by their headers. The raw fields come first; a field that
+    a file lacks is NULL in its lines, unless it is ``required``: then a
+    ValueError names file and column before any line is read. Columns that only
+    some files have follow under their ``field_name``. ``nome_arquivo`` names
+    the file of each line.
+    """
+    encodings = dict(encodings or {})
+    frames = []
+    for path in [month_file(spark, root, year, month) for year, month in periods]:
+        name = path.rsplit("/", 1)[-1]
+        charset = encodings.get(name, default_encoding)
+        try:
+            lines = read_extract(spark, path, sep=sep, encoding=charset, required=required, with_file=True)
+        except ValueError as problem:
+            raise ValueError(f"{name}: {problem}") from problem
+        names = [field_name(column) for column in lines.columns]
+        if twice := sorted({column for column in names if names.count(column) > 1}):
+            raise ValueError(f"{name}: several columns are named {', '.join(twice)}")
+        frames.append(lines.toDF(*names))
+    out = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    fields = [F.col(f) if f in out.columns else F.lit(None).cast("string").alias(f) for f in R.RAW_COLUMNS]
+    added = [F.col(f) for f in out.columns if f not in ("nome_arquivo", *R.RAW_COLUMNS)]
+    return out.select("nome_arquivo", *fields, *added)
+
+
 def tag_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Replace ``nome_arquivo`` by the manifest's ``id_arquivo`` of that file.
 
