@@ -23,6 +23,10 @@ from hubrisk import rules as R
 from hubrisk.functions.times import parse_time
 from hubrisk.session import ensure_checkpoint_dir
 
+#: So many airports, of some 50 bytes each, are sent to every executor at most; more are joined by a shuffle.
+BROADCAST_NODES = 100_000
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Checkpoint a frame reliably in the session's checkpoint folder, cutting its plan."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -206,8 +210,11 @@ def earliest_arrivals(
     best = spark.createDataFrame([(source,)], "node string").select(
         "node", start_ts.alias("arrival"), F.lit(0).alias("n_legs"), start_ts.alias("ready")
     )
+    airports = 1
     for round_no in count(1):
-        reach = usable.join(best.select("node", "ready"), usable["src"] == best["node"]).filter(
+        ready = best.select("node", "ready")
+        ready = F.broadcast(ready) if airports <= BROADCAST_NODES else ready
+        reach = usable.join(ready, usable["src"] == ready["node"]).filter(
             F.col("dep") >= F.col("ready")
         )
         offer = reach.groupBy(F.col("dst").alias("node")).agg(F.min("arr").alias("offer"))
@@ -220,8 +227,8 @@ def earliest_arrivals(
             F.when(improved, F.col("offer") + gap).otherwise(F.col("ready")).alias("ready"),
             improved.alias("_improved"),
         )
-        updated, seen = _cut_measured(updated, progressed=F.count_if("_improved"))
-        progressed = seen["progressed"]
+        updated, seen = _cut_measured(updated, progressed=F.count_if("_improved"), airports=F.count(F.lit(1)))
+        progressed, airports = seen["progressed"], seen["airports"]
         best = updated.drop("_improved")
         if progressed == 0:
             break

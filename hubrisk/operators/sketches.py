@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hubrisk import rules as R
+from hubrisk.operators.connections import fact_connections
+
 
 def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL values of ``column`` per non-NULL group (HyperLogLog++, relative sd ``rsd``)."""
@@ -28,9 +31,22 @@ def approx_quantiles(
     return agg.select(group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
 
 
-def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the seed makes the draw repeatable."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sampled_connections(
+    legs: DataFrame, fraction: float = 0.01, seed: int = 42, rules: R.ConnectionRules = R.ConnectionRules()
+) -> DataFrame:
+    """Each connection kept independently with probability ``fraction``.
+
+    A hash of the seed and both legs decides, so the same legs give the same
+    sample however they are partitioned. Copies of a leg are numbered first and
+    decide on their own.
+    """
+    columns = legs.columns
+    copies = legs.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    single = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n")))
+    named = single.withColumn("_leg", F.xxhash64(*columns, "_copy"))
+    fact = fact_connections(named, rules, inbound={"_in": "_leg"}, outbound={"_out": "_leg"})
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_in", "_out"), 11) / F.lit(2.0**53)
+    return fact.where(draw < fraction).select(*R.FACT_COLUMNS)
 
 
 def heavy_hitters(df: DataFrame, keys: list[str], share: float = 0.02) -> DataFrame:

@@ -237,15 +237,15 @@ def daily_risk_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_connections_star(spark: SparkSession, root: str) -> DataFrame:
-    """The fact with date and airport keys, stored as gold table ``fato_conexoes_estrela``."""
-    from hubrisk.sources.layers import ensure_schema, publish_table
+    """The fact with date and airport keys, stored as gold table ``fato_conexoes_estrela`` beside its dimensions."""
+    from hubrisk.sources.layers import publish_table
 
     fact = T.connections(
         spark, root, RULES, inbound={"cd_icao_origem": "cd_icao_origem"}, outbound={"cd_icao_destino": "cd_icao_destino"}
     )
     warehouse = work_dir(spark, "star")
     paths = gold_paths(warehouse)
-    ensure_schema(spark, R.GOLD_SCHEMA, paths["gold"])
+    build_gold(spark, T.silver_legs(spark, root), warehouse, RULES, (R.DIM_AIRPORTS, R.DIM_CARRIERS, R.DIM_CALENDAR))
     return publish_table(A.star_fact(fact), "fato_conexoes_estrela", f"{paths['gold']}/fato_conexoes_estrela")
 
 
@@ -469,9 +469,9 @@ def approx_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_connections(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """A repeatable one-percent Bernoulli sample of connections."""
-    from hubrisk.operators.sketches import bernoulli_sample
+    from hubrisk.operators.sketches import sampled_connections
 
-    return bernoulli_sample(T.connections(spark, root, RULES), 0.01, seed)
+    return sampled_connections(T.silver_legs(spark, root), 0.01, seed, RULES)
 
 
 def heavy_hitter_routes(spark: SparkSession, root: str) -> DataFrame:
@@ -495,18 +495,7 @@ def predict_connection_miss(spark: SparkSession, root: str) -> DataFrame:
     """Each connection's chance of being missed, from a logistic model over realized outcomes."""
     from hubrisk.operators.models import connection_miss_scores
 
-    legs = T.silver_legs(spark, root)
-    split_at = "2025-04-01"
-    history = (
-        legs.filter(
-            (F.col("cd_icao_destino") == RULES.hub)
-            & (F.col("dt_chegada_prevista") < F.lit(split_at).cast("timestamp_ntz"))
-        )
-        .groupBy("cd_icao_empresa", F.col("nr_voo").alias("nr_voo_chegada"))
-        .agg(F.avg("vl_atraso_chegada_min").alias("atraso_medio_hist"))
-    )
-    fact = fact_connections(legs, RULES, outbound={"dt_partida_real_saida": "dt_partida_real"})
-    return connection_miss_scores(fact, history, split_at, RULES.min_gap)
+    return connection_miss_scores(T.silver_legs(spark, root), "2025-04-01", RULES)
 
 
 def forecast_next_month(spark: SparkSession, root: str) -> DataFrame:

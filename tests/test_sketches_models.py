@@ -7,8 +7,11 @@ import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
+from hubrisk.operators.models import with_delay_history
+from hubrisk.operators.sketches import sampled_connections
 from hubrisk.plans import duckdb_sql as S
 from hubrisk.plans import queries as Q
+from hubrisk.plans import tables as T
 
 
 def _exact(sql, root):
@@ -75,8 +78,8 @@ def test_sample_is_a_sub_multiset_of_plausible_size(spark, data_root):
     n = sum(fact.values())
     k = sum(sample.values())
     assert abs(k - 0.01 * n) <= 5 * math.sqrt(0.01 * n) + 1
-    again = Counter(tuple(r) for r in Q.sample_connections(spark, root).collect())
-    assert again == sample
+    legs = T.silver_legs(spark, root).repartition(7, "nr_voo")
+    assert Counter(tuple(r) for r in sampled_connections(legs).collect()) == sample
 
 
 def test_heavy_hitter_routes(spark, data_root):
@@ -145,3 +148,27 @@ def test_miss_scores_after_observed_metrics(spark, data_root):
     scores = Q.predict_connection_miss(spark, root).collect()
     assert len(scores) == Q.build_fact_connections(spark, root).count()
     assert all(0.0 <= r.prob_perda <= 1.0 for r in scores)
+
+
+def test_delay_history_holds_earlier_days_only(spark):
+    flights = [("TAM", "0100", "SBGR", "2025-01-01", 10.0), ("TAM", "0100", "SBGR", "2025-01-01", 20.0),
+               ("TAM", "0100", "SBGR", "2025-01-02", None), ("TAM", "0100", "SBGR", "2025-01-03", 60.0),
+               ("TAM", "0100", "SBSP", "2025-01-03", 90.0), ("TAM", "0100", "SBGR", "2025-01-04", 0.0),
+               (None, "0100", "SBGR", "2025-01-04", 5.0), ("TAM", "0100", "SBGR", None, 7.0)]
+    legs = spark.createDataFrame(flights, "cd_icao_empresa string, nr_voo string, cd_icao_destino string, day string, vl_atraso_chegada_min double")
+    legs = legs.withColumn("dt_chegada_prevista", F.col("day").cast("timestamp_ntz"))
+    found = [(r.cd_icao_empresa, r.day, r.atraso_medio_hist) for r in with_delay_history(legs).collect()]
+    assert sorted(found, key=str) == sorted([
+        ("TAM", "2025-01-01", None), ("TAM", "2025-01-01", None), ("TAM", "2025-01-02", 15.0), ("TAM", "2025-01-03", 15.0),
+        ("TAM", "2025-01-03", 15.0), ("TAM", "2025-01-04", 30.0), (None, "2025-01-04", None), ("TAM", None, None),
+    ], key=str)
+
+
+def test_each_copy_of_a_leg_is_drawn_on_its_own(spark):
+    """One arrival and one departure of the same carrier, reported 100 times each."""
+    at = {"dt_partida_prevista": "2025-01-01 12:00", "dt_chegada_real": "2025-01-01 11:00"}
+    ends = [("TAM", "1", "SBRJ", "SBGR", "REALIZADO"), ("TAM", "2", "SBGR", "SBSP", "REALIZADO")] * 100
+    legs = spark.createDataFrame(ends, "cd_icao_empresa string, nr_voo string, cd_icao_origem string, cd_icao_destino string, nm_situacao_voo string")
+    legs = legs.withColumns({name: F.lit(time).cast("timestamp_ntz") for name, time in at.items()})
+    assert 800 < sampled_connections(legs, 0.1).count() < 1200
+    assert sampled_connections(legs, 1.0).count() == 10_000
