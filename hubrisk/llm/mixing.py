@@ -5,7 +5,8 @@ block ``k`` may start at time ``k / w`` and is due by ``(k + 1) / w``, counted
 in blocks of the mixture; of the blocks that may start, the one due first comes
 next (Pfair scheduling). At any point every source is then less than one block
 away from its share. The order of all blocks is worked out once, without the
-texts, and sent to the documents.
+texts, and sent to the documents. Blocks grow with the corpus, so there are
+always about ``BLOCKS`` of them and the order never takes more than a few MB.
 
 The mixture ends when every document has been used once. Until then a source
 that runs out starts again, as often as its weight demands.
@@ -28,6 +29,8 @@ MIX = "struct<slot: bigint, epoch: int, block: bigint, release: bigint, deadline
 PARTS = 2**32
 #: Blocks of one source whose slots travel together.
 RUN = 4096
+#: Blocks in the whole mixture, unless their volume is given.
+BLOCKS = 2**20
 
 
 def shares(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
@@ -70,7 +73,7 @@ def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     smoothing: float = 0.9,
-    block_bytes: int = 4096,
+    block_bytes: int | None = None,
     source: str = "source",
     text: str = "text",
     out: str = "mix",
@@ -84,6 +87,10 @@ def mix_sources(
     ``smoothing``, which favours small ones a little. NULL is a source like
     any other, a NULL text has no volume but keeps its place, and a weight
     must be positive. An input column named ``out`` is replaced.
+
+    A block is one part in ``BLOCKS`` of the mixture's volume. With
+    ``block_bytes`` it has that many bytes instead, and the order grows with
+    the corpus by 8 bytes for each block.
     """
     volume = F.coalesce(F.octet_length(text), F.lit(0)) + 1
     totals = {row[0]: row[1] for row in docs.groupBy(source).agg(F.sum(volume)).collect()}  # one row per source
@@ -92,6 +99,9 @@ def mix_sources(
     if unknown := totals.keys() - weights.keys():
         raise ValueError(f"sources without a weight: {sorted(map(str, unknown))}")
     parts = shares({name: weights[name] for name in totals}, PARTS) if totals else {}
+    if block_bytes is None:
+        length = max((total * PARTS // parts[name] for name, total in totals.items()), default=0)
+        block_bytes = length // BLOCKS + 1
     slots = schedule(parts, {name: -(-total // block_bytes) for name, total in totals.items()})
 
     def key(name: str | None) -> str:
@@ -117,7 +127,7 @@ def mix_sources(
         .withColumn("offset", F.col("at.before") + F.col("epoch") * F.col("at.total"))
         .withColumn("block", F.expr(f"offset div {block_bytes}"))
         .withColumn("run", F.expr(f"block div {RUN}"))
-        .join(F.broadcast(plan), ["label", "run"])  # a few bytes for each block of text
+        .join(F.broadcast(plan), ["label", "run"])  # 8 bytes for each block of text
         .withColumn("slot", F.get("slots", (F.col("block") % RUN).cast("int")))
         .where(F.col("slot").isNotNull())  # the mixture has ended
     )
