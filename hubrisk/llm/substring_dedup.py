@@ -1,19 +1,20 @@
 """Remove passages that an earlier document already holds, word by word.
 
-The suffixes of all documents are laid out as a tree that is grown level by
-level, and only where it branches between documents:
+Repeats are found by counting hashed runs of words twice, no suffix tree is built:
 
-* first level: every run of ``window`` words is filed under one shorter run
-  inside it, the one with the smallest hash. Equal runs are filed alike, and
+* first, every run of ``window`` words is filed under one shorter run inside
+  it, the one with the smallest hash. Equal runs are filed alike, and
   neighbouring runs mostly share their file, so there are few of them. A file
-  in which a single document appears is a leaf and is left alone;
-* second level: the files that are left are split by the whole ``window``
-  words. A node reached from several documents is a repeat, and its smallest
-  document keeps it. Neighbouring repeats join to passages of any length.
-
-Counts at both levels are summed before they are moved, so a passage in a third
-of all documents costs no task more than a rare one. Of equal texts only the one
-with the smallest id enters the tree: whatever the others hold, it holds first.
+  in which a single document appears holds no repeat and is left alone;
+* then the whole runs in the files that are left are counted. A run that
+  several documents hold is a repeat, and its smallest document keeps it.
+  Neighbouring repeats join to passages of any length.
+
+Counts are summed before they are moved. Telling the documents which of their
+runs repeat brings all holders of a run together, as pairs of numbers; where
+these are too many for a task, adaptive execution splits them. Of equal texts
+only the one with the smallest id is searched: whatever the others hold, it
+holds first.
 """
 
 from __future__ import annotations
