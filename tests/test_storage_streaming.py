@@ -13,6 +13,7 @@ from hubrisk.plans import tables as T
 from hubrisk.plans.incremental import update_fact_partitions, with_reference_date
 from hubrisk.sources.layers import overwrite_partitions, publish_path_view, publish_table, read_layer, write_layer
 from hubrisk.streaming import connections, ingest, movements, quarantine
+from hubrisk.streaming.batches import has_batches
 
 
 def test_partitioned_only_when_column_present(spark, scratch):
@@ -158,6 +159,14 @@ def test_connections_from_batches_of_one_line(spark, scratch):
     assert [r.n for r in connections.stored_risk_counts(spark, f"{scratch}/store").collect()] == [1]
 
 
+def test_risk_counts_need_no_stored_connections(spark, scratch):
+    update = connections.ConnectionUpdater(f"{scratch}/store", keep_fact=False)
+    update(_lines(spark, *[_leg(str(n), "SBXX", R.HUB, "01/01/2025 08:00", "01/01/2025 10:00") for n in range(3)]), 0)
+    update(_lines(spark, *[_leg(str(n), R.HUB, "SBYY", "01/01/2025 10:45", "01/01/2025 12:00") for n in range(4)]), 1)
+    assert [tuple(r) for r in connections.stored_risk_counts(spark, f"{scratch}/store").collect()] == [(R.RISK_CRITICAL, 12)]
+    assert not has_batches(spark, connections.store_paths(f"{scratch}/store")["fact"])
+
+
 def test_stream_without_bad_lines(spark, scratch):
     rows = _lines(
         spark,
