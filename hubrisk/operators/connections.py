@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubrisk import rules as R
 from hubrisk.functions.labels import risk_class
 from hubrisk.functions.times import epoch_seconds
-from hubrisk.operators.band_join import band_join, band_join_counts
+from hubrisk.operators.band_join import PAIRS, band_join, band_join_counts
 from hubrisk.operators.flights import arrivals, departures, operated
 
 DEFAULT_RULES = R.ConnectionRules()
@@ -134,3 +134,29 @@ def too_tight_pairs(legs: DataFrame, rules: R.ConnectionRules = DEFAULT_RULES) -
     pairs = pair_legs(legs, rules, low_min=0, high_min=rules.min_gap)
     gap = F.col("janela_conexao_min")
     return pairs.filter((gap > 0) & (gap < rules.min_gap))
+
+
+def tightest_candidates(legs: DataFrame, k: int, rules: R.ConnectionRules = DEFAULT_RULES) -> DataFrame:
+    """Connections among which each carrier's ``k`` tightest are, ties broken by flight numbers (NULLs first) and arrival.
+
+    Connections are counted per pair of minutes to find the gap within which a
+    carrier has ``k`` of them. Only pairs of minutes that close are built, and
+    of each minute's flights only the ``k`` with the lowest numbers, since any
+    other flight comes after ``k`` connections of the same gap.
+    """
+    arr, dep = _hub_sides(legs, legs, rules, {"nr_voo_chegada": "nr_voo"}, {"nr_voo_partida": "nr_voo"})
+    gap, minutes = "janela_conexao_min", connection_counts(legs, rules)
+    closer = Window.partitionBy("cd_icao_empresa").orderBy(gap).rowsBetween(Window.unboundedPreceding, -1)
+    per_gap = minutes.groupBy("cd_icao_empresa", gap).agg(F.sum(PAIRS).alias("_n"))
+    needed = per_gap.withColumn("_closer", F.coalesce(F.sum("_n").over(closer), F.lit(0))).where(F.col("_closer") < k)
+
+    def lowest(side: DataFrame, time: str, flight: str) -> DataFrame:
+        order = Window.partitionBy("cd_icao_empresa", time).orderBy(F.col(flight).asc_nulls_first())
+        return side.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k).select("cd_icao_empresa", time, flight)
+
+    return (
+        minutes.join(needed.select("cd_icao_empresa", gap), ["cd_icao_empresa", gap])
+        .join(lowest(arr, "dt_chegada_real", "nr_voo_chegada"), ["cd_icao_empresa", "dt_chegada_real"])
+        .join(lowest(dep, "dt_partida_prevista", "nr_voo_partida"), ["cd_icao_empresa", "dt_partida_prevista"])
+        .select(*R.FACT_COLUMNS)
+    )

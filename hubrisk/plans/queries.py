@@ -21,7 +21,7 @@ from hubrisk.operators import detours
 from hubrisk.operators import hub_load as H
 from hubrisk.operators import quality as Q
 from hubrisk.operators.band_join import PAIRS
-from hubrisk.operators.connections import fact_connections, pair_legs, too_tight_pairs
+from hubrisk.operators.connections import fact_connections, tightest_candidates, too_tight_pairs
 from hubrisk.operators.dimensions import dim_airports, dim_calendar, dim_carriers
 from hubrisk.operators.flights import silver, standardize
 from hubrisk.operators.forecast import daily_load, forecast_days
@@ -148,7 +148,7 @@ def connections_per_inbound(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tightest_per_carrier(spark: SparkSession, root: str) -> DataFrame:
-    return A.tightest_per_carrier(T.connections(spark, root, RULES), 3)
+    return A.tightest_per_carrier(tightest_candidates(T.silver_legs(spark, root), 3, RULES), 3)
 
 
 def realized_connection_misses(spark: SparkSession, root: str) -> DataFrame:
