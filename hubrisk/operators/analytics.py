@@ -49,35 +49,6 @@ def connections_per_inbound(counted: DataFrame) -> DataFrame:
     )
 
 
-def nearest_onward(pairs: DataFrame, inbound_id: str = "_inbound_id") -> DataFrame:
-    """Earliest onward departure per inbound row, with how many connection rows share it.
-
-    ``pairs`` carries a column identifying each inbound silver row, so repeated
-    inbound rows stay separate. The pairs are hash-partitioned once on that id;
-    both aggregations below then run without another shuffle.
-    """
-    keyed = pairs.repartition(inbound_id)
-    per_gap = keyed.groupBy(
-        inbound_id, "cd_icao_empresa", "nr_voo_chegada", "dt_chegada_real",
-        "janela_conexao_min", "dt_partida_prevista", "desc_status_risco",
-    ).agg(F.count(F.lit(1)).alias("n_opcoes"))
-    best = per_gap.groupBy(inbound_id, "cd_icao_empresa", "nr_voo_chegada", "dt_chegada_real").agg(
-        F.min_by(
-            F.struct("dt_partida_prevista", "janela_conexao_min", "desc_status_risco", "n_opcoes"),
-            "janela_conexao_min",
-        ).alias("b")
-    )
-    return best.select(
-        "cd_icao_empresa",
-        "nr_voo_chegada",
-        "dt_chegada_real",
-        "b.dt_partida_prevista",
-        "b.janela_conexao_min",
-        "b.desc_status_risco",
-        "b.n_opcoes",
-    )
-
-
 def top_per_group(df: DataFrame, group: str, order, k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under ``order`` (ascending, NULLs first), numbered 1..k.
 

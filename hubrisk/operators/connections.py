@@ -12,6 +12,7 @@ from hubrisk.functions.labels import risk_class
 from hubrisk.functions.times import epoch_seconds
 from hubrisk.operators.band_join import PAIRS, band_join, band_join_counts
 from hubrisk.operators.flights import arrivals, departures, operated
+from hubrisk.operators.next_event import next_event
 
 DEFAULT_RULES = R.ConnectionRules()
 
@@ -136,6 +137,24 @@ def too_tight_pairs(legs: DataFrame, rules: R.ConnectionRules = DEFAULT_RULES) -
     return pairs.filter((gap > 0) & (gap < rules.min_gap))
 
 
+def nearest_onward(legs: DataFrame, rules: R.ConnectionRules = DEFAULT_RULES) -> DataFrame:
+    """The earliest connection of every arrival that has one, with ``n_opcoes``, the departures that share its minute.
+
+    Each arrival looks up the carrier's next departure time, so no other
+    connection is built. Repeated arrivals stay separate rows.
+    """
+    arr, dep = _hub_sides(legs, legs, rules, {"nr_voo_chegada": "nr_voo"}, {})
+    first = F.make_dt_interval(secs=F.lit(max(int(rules.min_gap * 60), 1)))
+    times = dep.groupBy("cd_icao_empresa", "dt_partida_prevista", _T_OUT).agg(F.count("*").alias("n_opcoes"))
+    ready = arr.withColumn("_pronto", F.col("dt_chegada_real") + first)
+    found = next_event(ready, times, ["cd_icao_empresa"], "_pronto", "dt_partida_prevista", "dt_partida_prevista")
+    near = found.where(epoch_seconds("dt_partida_prevista") - F.col(_T_IN) <= int(rules.max_gap * 60))
+    options = near.join(times, ["cd_icao_empresa", "dt_partida_prevista"])
+    return grade(
+        options.select("cd_icao_empresa", "nr_voo_chegada", "dt_chegada_real", "dt_partida_prevista", _gap(), "n_opcoes"), rules
+    )
+
+
 def tightest_candidates(legs: DataFrame, k: int, rules: R.ConnectionRules = DEFAULT_RULES) -> DataFrame:
     """Connections among which each carrier's ``k`` tightest are, ties broken by flight numbers (NULLs first) and arrival.
 

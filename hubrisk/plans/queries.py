@@ -21,7 +21,7 @@ from hubrisk.operators import detours
 from hubrisk.operators import hub_load as H
 from hubrisk.operators import quality as Q
 from hubrisk.operators.band_join import PAIRS
-from hubrisk.operators.connections import fact_connections, tightest_candidates, too_tight_pairs
+from hubrisk.operators.connections import fact_connections, nearest_onward, tightest_candidates, too_tight_pairs
 from hubrisk.operators.dimensions import dim_airports, dim_calendar, dim_carriers
 from hubrisk.operators.flights import silver, standardize
 from hubrisk.operators.forecast import daily_load, forecast_days
@@ -138,9 +138,7 @@ def too_tight(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_onward_connection(spark: SparkSession, root: str) -> DataFrame:
     """Earliest onward departure of each connected arrival, with ties counted."""
-    legs = T.silver_legs(spark, root).withColumn("_inbound_id", F.monotonically_increasing_id())
-    pairs = fact_connections(legs, RULES, inbound={"_inbound_id": "_inbound_id"})
-    return A.nearest_onward(pairs)
+    return nearest_onward(T.silver_legs(spark, root), RULES).select(*R.FACT_COLUMNS[:2], *R.FACT_COLUMNS[3:], "n_opcoes")
 
 
 def connections_per_inbound(spark: SparkSession, root: str) -> DataFrame:

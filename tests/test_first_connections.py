@@ -1,10 +1,10 @@
-"""The tightest connections equal those picked from the whole fact, and need far fewer rows."""
+"""The next and the tightest connections equal those picked from the whole fact, and need far fewer rows."""
 
 from collections import Counter
 
 from hubrisk import rules as R
 from hubrisk.operators.analytics import tightest_per_carrier
-from hubrisk.operators.connections import fact_connections, tightest_candidates
+from hubrisk.operators.connections import fact_connections, nearest_onward, tightest_candidates
 
 SCHEMA = (
     "cd_icao_empresa string, nr_voo string, cd_icao_origem string, cd_icao_destino string, nm_situacao_voo string, "
@@ -27,6 +27,12 @@ def busy_minutes(spark, copies):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(values)} AS t({names})")
 
 
+def test_next_departure_is_looked_up_once_per_arrival(spark):
+    found = nearest_onward(busy_minutes(spark, 10))
+    got = Counter((r.cd_icao_empresa, r.dt_partida_prevista.strftime("%H:%M"), r.janela_conexao_min, r.n_opcoes) for r in found.collect())
+    assert got == {("AAA", "23:40", 40.0, 10): 10, ("AAA", "23:40", 30.0, 10): 10, ("BBB", "14:00", 240.0, 1): 1}
+
+
 def test_tightest_connections_come_from_few_candidates(spark):
     legs = busy_minutes(spark, 20)
     candidates = tightest_candidates(legs, 3)
