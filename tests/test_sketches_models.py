@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
-from hubrisk.operators.models import with_delay_history
+from hubrisk.operators.models import outcome_counts, with_delay_history
 from hubrisk.operators.sketches import sampled_connections
 from hubrisk.plans import duckdb_sql as S
 from hubrisk.plans import queries as Q
@@ -172,3 +172,16 @@ def test_each_copy_of_a_leg_is_drawn_on_its_own(spark):
     legs = legs.withColumns({name: F.lit(time).cast("timestamp_ntz") for name, time in at.items()})
     assert 800 < sampled_connections(legs, 0.1).count() < 1200
     assert sampled_connections(legs, 1.0).count() == 10_000
+
+
+def test_equal_outcomes_are_one_training_row(spark):
+    """Two copies of an arrival and three departures: one that left on time, one that left early, one whose outcome is unknown."""
+    names = "nr_voo string, cd_icao_origem string, cd_icao_destino string, dep string, left string, arr string"
+    rows = [("1", "SBRJ", "SBGR", None, None, "2025-01-01 10:00")] * 2 + [
+        ("2", "SBGR", "SBSP", "2025-01-01 11:00", left, None) for left in ("2025-01-01 11:00", "2025-01-01 10:10", None)
+    ]
+    times = {"dt_partida_prevista": "dep", "dt_partida_real": "left", "dt_chegada_real": "arr"}
+    legs = spark.createDataFrame(rows, names).withColumns({name: F.col(text).cast("timestamp_ntz") for name, text in times.items()})
+    legs = legs.withColumns({"cd_icao_empresa": F.lit("TAM"), "nm_situacao_voo": F.lit("REALIZADO")})
+    found = outcome_counts(legs.withColumn("level", F.lit("x")), legs, ["level"], "2025-04-01").collect()
+    assert sorted(map(tuple, found)) == [("x", 60.0, 0.0, 2), ("x", 60.0, 1.0, 2)]
