@@ -35,6 +35,7 @@ def band_join(
     right_ts: str,
     low: int,
     high: int,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Inner join of rows equal on ``on`` with ``low <= right_ts - left_ts <= high``.
 
@@ -43,6 +44,9 @@ def band_join(
     same names on both sides and appear once in the result; all other column
     names must differ between the sides. NULL keys and NULL times never match.
     Repeated rows multiply pairs exactly as in a plain join.
+
+    ``tasks`` deals the keys and bins over that many tasks. Left to itself,
+    Spark sizes tasks by the bytes they read, and few rows can make many pairs.
     """
     if high < low:
         raise ValueError("high must not be below low")
@@ -52,6 +56,8 @@ def band_join(
         BIN, F.explode(F.sequence(F.floor((lt + low) / width), F.floor((lt + high) / width)))
     )
     binned_right = right.withColumn(BIN, F.floor(rt / width))
+    if tasks is not None:
+        binned_left, binned_right = (side.repartition(tasks, *on, BIN) for side in (binned_left, binned_right))
     joined = binned_left.join(binned_right, [*on, BIN], "inner").drop(BIN)
     return joined.filter(within_band(rt - lt, low, high))
 

@@ -16,6 +16,9 @@ from hubrisk.operators.next_event import next_event
 
 DEFAULT_RULES = R.ConnectionRules()
 
+#: One task pairs about as many connections as this many legs have.
+LEGS_PER_TASK = 50_000
+
 _T_IN = "_t_chegada"
 _T_OUT = "_t_partida"
 
@@ -44,6 +47,16 @@ def _gap() -> Column:
     return ((F.col(_T_OUT) - F.col(_T_IN)) / 60).alias("janela_conexao_min")
 
 
+def _pairing_tasks(*legs: DataFrame) -> int | None:
+    """Into how many tasks to split the pairing of ``legs``; None leaves it to Spark, where one is enough.
+
+    Connections grow with the square of the traffic. With tasks in proportion
+    to the legs, each task's share grows only as fast as the legs do.
+    """
+    tasks = sum(side.count() for side in legs) // LEGS_PER_TASK
+    return tasks if tasks > 1 else None
+
+
 def pair_legs(
     legs: DataFrame,
     rules: R.ConnectionRules = DEFAULT_RULES,
@@ -74,7 +87,8 @@ def pair_legs(
         {"nr_voo_chegada": "nr_voo"} | inbound,
         {"nr_voo_partida": "nr_voo"} | outbound,
     )
-    pairs = band_join(arr, dep, ["cd_icao_empresa"], _T_IN, _T_OUT, int(low * 60), int(high * 60))
+    tasks = _pairing_tasks(legs) if outbound_legs is None else _pairing_tasks(legs, outbound_legs)
+    pairs = band_join(arr, dep, ["cd_icao_empresa"], _T_IN, _T_OUT, int(low * 60), int(high * 60), tasks)
     return pairs.filter(F.col(_T_OUT) > F.col(_T_IN)).select(
         "cd_icao_empresa",
         "nr_voo_chegada",

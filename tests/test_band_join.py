@@ -4,6 +4,7 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hubrisk.operators.band_join import band_join
 
@@ -29,3 +30,12 @@ def test_band_join_matches_nested_loop(spark, left, right, low, span):
     rdf = spark.createDataFrame(right, "k string, rt long")
     got = Counter((r.k, r.lt, r.rt) for r in band_join(ldf, rdf, ["k"], "lt", "rt", low, high).collect())
     assert got == nested_loop(left, right, low, high)
+
+
+def test_pairs_are_dealt_over_the_tasks_asked_for(spark):
+    left = spark.range(400).selectExpr("'a' as k", "id * 100 as lt")
+    right = spark.range(400).selectExpr("'a' as k", "id * 100 as rt")
+    pairs = band_join(left, right, ["k"], "lt", "rt", 0, 1000, tasks=16)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 * 11 - 55
+    assert len(per_task) > 8 and max(per_task) < sum(per_task) / 3

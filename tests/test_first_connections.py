@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from hubrisk import rules as R
+from hubrisk.operators import connections
 from hubrisk.operators.analytics import tightest_per_carrier
 from hubrisk.operators.connections import fact_connections, nearest_onward, tightest_candidates
 
@@ -39,3 +42,17 @@ def test_tightest_connections_come_from_few_candidates(spark):
     assert candidates.count() <= 3 * 3 + 1
     want = Counter(tuple(r) for r in tightest_per_carrier(fact_connections(legs), 3).collect())
     assert Counter(tuple(r) for r in tightest_per_carrier(candidates, 3).collect()) == want
+
+
+def test_pairing_takes_more_tasks_for_more_legs(spark, monkeypatch):
+    monkeypatch.setattr(connections, "LEGS_PER_TASK", 50)
+    at = "timestamp_ntz'2025-01-01 00:00' + make_dt_interval(0, int(id div 2))"
+    way = "if(id % 2 = 0, '{}', '{}')"
+    legs = spark.range(2000).selectExpr(
+        "'AAA' as cd_icao_empresa", "string(id) as nr_voo", f"{way.format('SBSP', R.HUB)} as cd_icao_origem",
+        f"{way.format(R.HUB, 'SBSP')} as cd_icao_destino", f"'{R.OPERATED}' as nm_situacao_voo",
+        f"{at} as dt_chegada_real", f"{at} as dt_partida_prevista",
+    )
+    per_task = [row["count"] for row in fact_connections(legs).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 999 + 998 + 997 + 996  # every arrival meets the departures of one to four hours later
+    assert len(per_task) > 8 and max(per_task) < sum(per_task) / 4
