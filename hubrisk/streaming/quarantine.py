@@ -15,13 +15,11 @@ def start_quarantine(lines: DataFrame, quarantine: str, clean_silver: str, check
     """Start the job; each batch writes quarantined lines (all fields, reasons) and silver from the clean hub lines."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        split = quarantine_split(batch).persist()
-        try:
-            write_batch(split.filter("quarentena").drop("quarentena"), quarantine, batch_id)
-            clean = touching_hub(split.filter(~F.col("quarentena")).drop("quarentena", "reasons"))
-            write_batch(standardize(clean, keep=["id_arquivo"]), clean_silver, batch_id)
-        finally:
-            split.unpersist()
+        # Checking a line again costs less than keeping all lines of a batch for the second write.
+        split = quarantine_split(batch)
+        write_batch(split.filter("quarentena").drop("quarentena"), quarantine, batch_id)
+        clean = touching_hub(split.filter(~F.col("quarentena")).drop("quarentena", "reasons"))
+        write_batch(standardize(clean, keep=["id_arquivo"]), clean_silver, batch_id)
 
     return lines.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).start()
 

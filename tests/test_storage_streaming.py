@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hubrisk import rules as R
+from hubrisk.functions.times import parse_time, valid_time_text
 from hubrisk.operators.connections import fact_connections
 from hubrisk.plans import tables as T
 from hubrisk.plans.incremental import update_fact_partitions, with_reference_date
@@ -182,6 +183,14 @@ def test_stream_without_bad_lines(spark, scratch):
     assert [r.nr_voo for r in read_layer(spark, f"{scratch}/clean").collect()] == ["1"]
 
 
+def test_lines_are_checked_without_building_their_times(spark):
+    texts = "'29/02/2024 23:59', '29/02/2023 10:00', '29/02/1900 10:00', '31/04/2025 10:00', '01/01/2025 24:00', '1/01/2025 10:00', '', NULL"
+    times = spark.sql(f"SELECT explode(array({texts})) AS text").select("text", valid_time_text("text").alias("valid"), parse_time("text").alias("time"))
+    assert [row.valid for row in times.collect()] == [row.time is not None for row in times.collect()] == [True] + [False] * 7
+    checked = times.select("valid")
+    assert "timestamp" not in checked._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_files_are_taken_once_whatever_their_dates(spark, scratch):
     landing, day = f"{scratch}/landing", 86400
     os.makedirs(landing)
