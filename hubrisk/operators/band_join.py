@@ -11,6 +11,9 @@ large key lands in one task. Here both sides also join on a time bin:
 with ``width = max(high - low, 1)``. Every right row within ``[t + low, t + high]``
 lies in one of the left row's bins, and each right row lies in exactly one bin,
 so no pair is produced twice. The exact band is applied after the join.
+
+The rows of one key and bin meet in one task. Where they make too many pairs
+for that, bins a fraction as wide split them, and left rows take more copies.
 """
 
 from __future__ import annotations
@@ -27,6 +30,32 @@ BIN = "_band_bin"
 PAIRS = "n_pares"
 
 
+def _binned(
+    left: DataFrame, right: DataFrame, left_ts: str, right_ts: str, low: int, high: int, splits: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the bins in which their rows meet."""
+    if high < low:
+        raise ValueError("high must not be below low")
+    width = max(int(high - low) // splits, 1)
+    lt, rt = F.col(left_ts), F.col(right_ts)
+    bins = F.sequence(F.floor((lt + low) / width), F.floor((lt + high) / width))
+    return left.withColumn(BIN, F.explode(bins)), right.withColumn(BIN, F.floor(rt / width))
+
+
+def pairing_load(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_ts: str, right_ts: str, low: int, high: int
+) -> tuple[int, int]:
+    """How many pairs of rows ``band_join`` compares in all, and how many under its fullest key and bin.
+
+    Rows are only counted per key and bin; no pair is built.
+    """
+    sides = _binned(left, right, left_ts, right_ts, low, high)
+    lefts, rights = (side.groupBy(*on, BIN).agg(F.count("*").alias(n)) for side, n in zip(sides, ("_lefts", "_rights"), strict=True))
+    pairs = F.col("_lefts") * F.col("_rights")
+    total, most = lefts.join(rights, [*on, BIN]).agg(F.sum(pairs), F.max(pairs)).first()
+    return total or 0, most or 0
+
+
 def band_join(
     left: DataFrame,
     right: DataFrame,
@@ -36,6 +65,7 @@ def band_join(
     low: int,
     high: int,
     tasks: int | None = None,
+    splits: int = 1,
 ) -> DataFrame:
     """Inner join of rows equal on ``on`` with ``low <= right_ts - left_ts <= high``.
 
@@ -47,15 +77,10 @@ def band_join(
 
     ``tasks`` deals the keys and bins over that many tasks. Left to itself,
     Spark sizes tasks by the bytes they read, and few rows can make many pairs.
+    ``splits`` makes the bins that many times narrower (see ``pairing_load``).
     """
-    if high < low:
-        raise ValueError("high must not be below low")
-    width = max(int(high - low), 1)
+    binned_left, binned_right = _binned(left, right, left_ts, right_ts, low, high, splits)
     lt, rt = F.col(left_ts), F.col(right_ts)
-    binned_left = left.withColumn(
-        BIN, F.explode(F.sequence(F.floor((lt + low) / width), F.floor((lt + high) / width)))
-    )
-    binned_right = right.withColumn(BIN, F.floor(rt / width))
     if tasks is not None:
         binned_left, binned_right = (side.repartition(tasks, *on, BIN) for side in (binned_left, binned_right))
     joined = binned_left.join(binned_right, [*on, BIN], "inner").drop(BIN)

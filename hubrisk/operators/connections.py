@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from hubrisk import rules as R
 from hubrisk.functions.labels import risk_class
 from hubrisk.functions.times import epoch_seconds
-from hubrisk.operators.band_join import PAIRS, band_join, band_join_counts
+from hubrisk.operators.band_join import PAIRS, band_join, band_join_counts, pairing_load
 from hubrisk.operators.flights import arrivals, departures, operated
 from hubrisk.operators.next_event import next_event
 
 DEFAULT_RULES = R.ConnectionRules()
 
-#: One task pairs about as many connections as this many legs have.
+#: One task pairs about as many connections as this many legs have,
 LEGS_PER_TASK = 50_000
+#: and compares about this many pairs of legs, twice as many at most under one carrier and time bin.
+PAIRS_PER_TASK = 10_000_000
 
 _T_IN = "_t_chegada"
 _T_OUT = "_t_partida"
@@ -47,14 +49,17 @@ def _gap() -> Column:
     return ((F.col(_T_OUT) - F.col(_T_IN)) / 60).alias("janela_conexao_min")
 
 
-def _pairing_tasks(*legs: DataFrame) -> int | None:
-    """Into how many tasks to split the pairing of ``legs``; None leaves it to Spark, where one is enough.
+def _pairing_tasks(legs: int, arr: DataFrame, dep: DataFrame, low: int, high: int) -> dict[str, int]:
+    """How ``band_join`` deals the pairing of so many legs over tasks; nothing leaves it to Spark, where one task is enough.
 
-    Connections grow with the square of the traffic. With tasks in proportion
-    to the legs, each task's share grows only as fast as the legs do.
+    Connections grow with the square of the traffic. Tasks in proportion to the
+    connections, and narrower time bins for the busiest hours, keep each task's
+    share the same.
     """
-    tasks = sum(side.count() for side in legs) // LEGS_PER_TASK
-    return tasks if tasks > 1 else None
+    if legs // LEGS_PER_TASK <= 1:
+        return {}
+    total, most = pairing_load(arr, dep, ["cd_icao_empresa"], _T_IN, _T_OUT, low, high)
+    return {"tasks": max(legs // LEGS_PER_TASK, total // PAIRS_PER_TASK), "splits": 1 + most // (2 * PAIRS_PER_TASK)}
 
 
 def pair_legs(
@@ -87,8 +92,10 @@ def pair_legs(
         {"nr_voo_chegada": "nr_voo"} | inbound,
         {"nr_voo_partida": "nr_voo"} | outbound,
     )
-    tasks = _pairing_tasks(legs) if outbound_legs is None else _pairing_tasks(legs, outbound_legs)
-    pairs = band_join(arr, dep, ["cd_icao_empresa"], _T_IN, _T_OUT, int(low * 60), int(high * 60), tasks)
+    n_legs = sum(side.count() for side in (legs, outbound_legs) if side is not None)
+    first, last = int(low * 60), int(high * 60)
+    dealt = _pairing_tasks(n_legs, arr, dep, first, last)
+    pairs = band_join(arr, dep, ["cd_icao_empresa"], _T_IN, _T_OUT, first, last, **dealt)
     return pairs.filter(F.col(_T_OUT) > F.col(_T_IN)).select(
         "cd_icao_empresa",
         "nr_voo_chegada",

@@ -56,3 +56,17 @@ def test_pairing_takes_more_tasks_for_more_legs(spark, monkeypatch):
     per_task = [row["count"] for row in fact_connections(legs).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 999 + 998 + 997 + 996  # every arrival meets the departures of one to four hours later
     assert len(per_task) > 8 and max(per_task) < sum(per_task) / 4
+
+
+def test_a_busy_hour_is_dealt_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(connections, "LEGS_PER_TASK", 200)
+    monkeypatch.setattr(connections, "PAIRS_PER_TASK", 500)
+    at = "timestamp_ntz'2025-01-01 {}' + make_dt_interval(0, 0, int(id % 60))"
+    flight = "'AAA' as cd_icao_empresa", "string(id) as nr_voo", f"'{R.OPERATED}' as nm_situacao_voo"
+    times = f"{at.format('10:00')} as dt_chegada_real", f"{at.format('12:00')} as dt_partida_prevista"
+    inbound = spark.range(300).selectExpr(*flight, "'SBSP' as cd_icao_origem", f"'{R.HUB}' as cd_icao_destino", *times)
+    outbound = spark.range(300).selectExpr(*flight, f"'{R.HUB}' as cd_icao_origem", "'SBSP' as cd_icao_destino", *times)
+    pairs = fact_connections(inbound.union(outbound))
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 * 300 and pairs.distinct().count() == 300 * 300
+    assert max(per_task) < sum(per_task) / 5
