@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from hubrisk import rules as R
+from hubrisk.operators import stored_tables
 from hubrisk.operators.forecast import MEASURES, forecast_days
 from hubrisk.operators.next_event import next_event
 from hubrisk.operators.repair import repair_lines
@@ -126,6 +128,23 @@ def test_gold_checks_count_failing_rows(spark):
     assert {row["n_linhas"] for row in check_gold({name: table.limit(0) for name, table in gold.items()}).collect()} == {0}
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_are_found_by_arrival_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(stored_tables, "ROWS_PER_TASK", 100)
+    at = dt.datetime(2025, 1, 1, 10)
+    known = spark.createDataFrame([("TAM",)], "cd_icao_empresa string"), spark.createDataFrame([(at.date(),)], "sk_data date")
+    kinds = [(60.0, "Risco Médio"), (60.0, None), (None, "Risco Médio"), (None, None), (61.0, "Risco Médio")]  # only the first is right
+    rows = [("TAM", str(i % 50), None, at, at + dt.timedelta(hours=1), *kinds[i % 5]) for i in range(500)]
+    found = stored_tables.check_fact(spark.createDataFrame(rows, SEVEN), *known)
+    assert {row["teste"]: row["n_falhas"] for row in found.collect()} == {
+        "carrier_unmatched": 0, "date_unmatched": 0, "gap_wrong": 300, "label_wrong": 300, "row_repeated": 450,
+    }
+    assert re.search(r"hashpartitioning\(cd_icao_empresa#\d+, nr_voo_chegada#\d+, dt_chegada_real#\d+, 6\)", plan_of(found))
+
+
 def test_forecast_follows_weekdays_only_if_they_differ(spark):
     first, last = dt.date(2025, 1, 6), dt.date(2025, 3, 2)  # eight whole weeks
     days = [first + dt.timedelta(days=i) for i in range(56)]
