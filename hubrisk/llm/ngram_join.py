@@ -53,6 +53,8 @@ OUTLINE_WORDS = 8
 NEIGHBOURS = 4
 #: Where a set's partners stand under an n-gram.
 PARTNERS = ("first", "before")
+#: The index rows of about this many sets are held in memory at once.
+INDEXED_AT_ONCE = 500
 #: The sets under one n-gram are gathered in parts of about this many.
 LANE_ROWS = 10_000
 
@@ -126,9 +128,10 @@ def _index(docs: DataFrame, frequent: dict[int, int], size: int, percent: int) -
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, times = shared.value
-        for batch in batches:
+        texts = (part for batch in batches for part in np.array_split(batch["text"].to_numpy(), 1 + len(batch) // INDEXED_AT_ONCE))
+        for part in texts:
             rows = []
-            for value in batch["text"]:
+            for value in part:
                 grams = shingles(value, size)
                 if not len(grams):
                     continue

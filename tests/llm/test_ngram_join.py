@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 
 from hubrisk.llm import ngram_join
@@ -73,3 +74,17 @@ def test_missing_ids_and_long_texts(spark):
     assert sorted((row["doc_id"] or 0, row["n_shingles"], row["component_id"] or 0) for row in found) == [
         (0, 0, 0), (0, 1, 3), (3, 1, 3), (7, 49_996, 7), (8, 49_997, 7),
     ]
+
+
+def test_few_sets_are_indexed_at_once(spark):
+    class OneBatch:
+        """Stands for a table whose rows come to a task in one batch."""
+
+        sparkSession = spark
+
+        def mapInPandas(self, rows_of, schema):
+            return list(rows_of(iter([pd.DataFrame({"text": [f"one two three four five {n}" for n in range(3000)] + [None]})])))
+
+    parts = ngram_join._index(OneBatch(), {}, 5, 75)
+    assert pd.concat(parts)["node"].nunique() == 3000
+    assert max(part["node"].nunique() for part in parts) <= ngram_join.INDEXED_AT_ONCE
