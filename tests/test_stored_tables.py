@@ -145,6 +145,10 @@ def test_copies_are_found_by_arrival_in_more_tasks_for_more_rows(spark, monkeypa
     assert re.search(r"hashpartitioning\(cd_icao_empresa#\d+, nr_voo_chegada#\d+, dt_chegada_real#\d+, 6\)", plan_of(found))
 
 
+def test_describing_columns_does_not_multiply_rows(spark):
+    assert "Generate" not in plan_of(describe_columns(spark.range(9).selectExpr("id", "id % 2 as b"), "t"))
+
+
 def test_forecast_follows_weekdays_only_if_they_differ(spark):
     first, last = dt.date(2025, 1, 6), dt.date(2025, 3, 2)  # eight whole weeks
     days = [first + dt.timedelta(days=i) for i in range(56)]
